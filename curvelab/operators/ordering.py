@@ -23,9 +23,13 @@ DEFAULT_SPAN = 4096
 _BUCKET = "_bucket"
 
 
+_LAST_BUCKET = 1 << 62
+
+
 def _bucket_of(col_name: str, span: int) -> Column:
-    # Truncating division is monotone, which is all the bucketing needs.
-    return F.expr(f"`{col_name}` div {int(span)}")
+    # Truncating division is monotone, which is all the bucketing needs;
+    # NULL order values form the last bucket.
+    return F.coalesce(F.expr(f"`{col_name}` div {int(span)}"), F.lit(_LAST_BUCKET))
 
 
 def with_ordinal(
@@ -39,7 +43,7 @@ def with_ordinal(
     """Add ``out``: the row number of each row within ``keys`` in ``order``.
 
     Equal to ``row_number() over (partition by keys order by order)`` (plus
-    ``start - 1``) when ``order`` is a total order, but computed per bucket
+    ``start - 1``, NULLs last) when ``order`` is a total order, but computed per bucket
     of ``span`` consecutive values of ``order[0]``: local row numbers, then
     an offset from the counts of the earlier buckets.
     """
@@ -47,7 +51,9 @@ def with_ordinal(
     tmp = df.withColumn(_BUCKET, _bucket_of(order[0], span))
     local = tmp.withColumn(
         "_local",
-        F.row_number().over(Window.partitionBy(*keys, _BUCKET).orderBy(*order)),
+        F.row_number().over(
+            Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        ),
     )
     counts = local.groupBy(*keys, _BUCKET).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(

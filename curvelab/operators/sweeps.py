@@ -14,9 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvelab.functions.schedule import scheduled_lr
 from curvelab.operators.ordering import with_ordinal, with_prefix
 from curvelab.sources.run_configs import ARCHITECTURE, valid_runs
-from curvelab.sources.train_log import TRAIN, VAL
+from curvelab.sources.train_log import METRICS, TRAIN, VAL, null_nan, sides_of
 
 GROUP = [*ARCHITECTURE, "train_data_pct"]
 
@@ -423,3 +424,84 @@ def generalization_delay(
             (F.col("_gen.epoch") - F.col("_fit.epoch")).alias("delay_epochs"),
         )
     )
+
+
+def metric_log_quality(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the dirt in the raw log: copies, re-logged epochs, late rows,
+    NaN values, and whether the run is known."""
+    present = [m for m in METRICS if m in raw.columns]
+    has_nan = F.lit(False)
+    for m in present:
+        has_nan = has_nan | F.coalesce(F.isnan(F.col(m)), F.lit(False))
+    counts = raw.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(has_nan, 1)).alias("n_nan"),
+    )
+    distinct = raw.distinct()
+    n_distinct = distinct.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nd"))
+    relogged = (
+        distinct.select(
+            "run_id", "epoch",
+            F.explode(sides_of(null_nan(F.col("train_loss")), null_nan(F.col("val_loss")))).alias("side"),
+        )
+        .groupBy("run_id", "epoch", "side")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("n_relogged"))
+    )
+    late = (
+        with_prefix(
+            raw.select("run_id", "epoch", "logged_at"),
+            ["run_id"], "epoch", F.col("logged_at"), "max", "_seen", strict=True,
+        )
+        .filter(F.col("logged_at") < F.col("_seen"))
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("n_late"))
+    )
+    known = runs.select("run_id").distinct().withColumn("known", F.lit(True))
+    return (
+        counts.join(n_distinct, "run_id")
+        .join(relogged, "run_id", "left")
+        .join(late, "run_id", "left")
+        .join(known, "run_id", "left")
+        .select(
+            "run_id",
+            "n_rows",
+            (F.col("n_rows") - F.col("_nd")).alias("n_exact_duplicates"),
+            F.coalesce("n_relogged", F.lit(0)).alias("n_relogged"),
+            F.coalesce("n_late", F.lit(0)).alias("n_late"),
+            "n_nan",
+            F.coalesce("known", F.lit(False)).alias("known"),
+        )
+    )
+
+
+SCHEDULE_DEFAULTS = {
+    "max_lr": 1e-3,
+    "warmup_steps": 10,
+    "anneal_lr": False,
+    "anneal_lr_steps": 100000,
+}
+
+
+def learning_rate_column(clean: DataFrame, configs: DataFrame) -> DataFrame:
+    """The scheduled learning rate at each train row beside the logged one."""
+    runs = valid_runs(configs).select(
+        "run_id",
+        *[
+            F.coalesce(F.col(k), F.lit(v)).alias(k)
+            for k, v in SCHEDULE_DEFAULTS.items()
+        ],
+    )
+    rows = clean.filter(F.col("side") == TRAIN).join(runs, "run_id")
+    lr = scheduled_lr(
+        F.col("step"), F.col("max_lr"), F.col("warmup_steps"),
+        F.col("anneal_lr"), F.col("anneal_lr_steps"),
+    )
+    return rows.select(
+        "run_id", "epoch", "step",
+        lr.alias("scheduled_lr"),
+        F.col("learning_rate").alias("logged_lr"),
+        (lr - F.col("learning_rate")).alias("difference"),
+    )
