@@ -78,17 +78,18 @@ def read_dense_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_output_store(scored: DataFrame, path: str) -> None:
-    """Store scored predictions partitioned by split and epoch.
+    """Store scored predictions partitioned by split, epoch and run.
 
-    Dynamic partition overwrite replaces only the (split, epoch) folders
-    present in ``scored``; see :func:`replace_slice` to rewrite one run's
-    slice without touching other runs in the same folders.
+    Readers of one epoch and split prune to its folders.  Dynamic partition
+    overwrite replaces only the (split, epoch, run) folders present in
+    ``scored``, so rewriting one run's epoch leaves every other slice as it
+    was.
     """
     (
-        scored.repartition("split", "epoch")
-        .sortWithinPartitions("run_id", "example_id", "pos")
+        scored.repartition("split", "epoch", "run_id")
+        .sortWithinPartitions("example_id", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("split", "epoch")
+        .partitionBy("split", "epoch", "run_id")
         .parquet(path)
     )
