@@ -149,3 +149,27 @@ SELECT run_name, CAST(bin AS INTEGER) AS bin, CAST(count(*) AS INTEGER) AS n_row
        arg_min(epoch, pos) AS first_epoch, arg_max(epoch, pos) AS last_epoch,
        avg(phdim_0) AS mean_phdim_0, avg(val_accuracy) AS mean_val_accuracy
 FROM binned GROUP BY run_name, bin"""
+
+STREAM_METRIC_UPSERT = f"WITH {CLEAN_LOG_CTE}\nSELECT * FROM clean"
+
+STREAM_RUN_MONITOR = f"""WITH {CLEAN_LOG_CTE},
+v AS (SELECT * FROM clean WHERE side = 'val'),
+base AS (SELECT run_id, count(*) AS n_val_rows, max(epoch) AS latest_epoch,
+                arg_max(accuracy, epoch) AS latest_val_accuracy, max(accuracy) AS best_val_accuracy
+         FROM v GROUP BY run_id),
+be AS (SELECT v.run_id, min(v.epoch) AS best_epoch FROM v JOIN base b USING (run_id)
+       WHERE v.accuracy = b.best_val_accuracy GROUP BY v.run_id),
+s AS (SELECT run_id, epoch, accuracy,
+             row_number() OVER (PARTITION BY run_id ORDER BY epoch) - 1 AS pos,
+             max(accuracy) OVER (PARTITION BY run_id ORDER BY epoch
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+      FROM v WHERE accuracy IS NOT NULL),
+i AS (SELECT *, max(CASE WHEN prev_best IS NULL OR accuracy > prev_best THEN pos END)
+                  OVER (PARTITION BY run_id ORDER BY pos) AS last_imp FROM s),
+st AS (SELECT run_id, min(epoch) FILTER (WHERE accuracy > 98) AS te,
+              min(epoch) FILTER (WHERE pos - last_imp >= 50000) AS pe
+       FROM i GROUP BY run_id)
+SELECT base.run_id, n_val_rows, latest_epoch, latest_val_accuracy, best_val_accuracy, best_epoch,
+       coalesce(te, pe) AS stop_epoch,
+       CASE WHEN te IS NOT NULL THEN 'threshold' WHEN pe IS NOT NULL THEN 'patience' END AS stop_reason
+FROM base LEFT JOIN be USING (run_id) LEFT JOIN st USING (run_id)"""
