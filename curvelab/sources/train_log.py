@@ -66,9 +66,12 @@ def null_nan(c: Column) -> Column:
 
 
 def with_nulls_for_nan(raw: DataFrame) -> DataFrame:
+    """NaN metrics become NULL; metric columns a log lacks are added as NULL."""
     present = [m for m in METRICS if m in raw.columns]
+    missing = [F.lit(None).cast("double").alias(m) for m in METRICS if m not in raw.columns]
     return raw.select(
-        *[null_nan(F.col(c)).alias(c) if c in present else F.col(c) for c in raw.columns]
+        *[null_nan(F.col(c)).alias(c) if c in present else F.col(c) for c in raw.columns],
+        *missing,
     )
 
 

@@ -1,8 +1,8 @@
 """Trailing-window topology of weight snapshots as they stream in.
 
 Chunks are stored per micro-batch id.  A snapshot counts once it has as
-many chunks as the run's snapshots have (the largest chunk index seen plus
-one); windows are only formed over each run's leading run of complete
+many chunks as the run's snapshots have (known once some snapshot's short
+last chunk has arrived); windows are only formed over each run's leading run of complete
 snapshots, so a window never changes after it is emitted.  After each
 micro-batch the runs it touched get their not-yet-emitted complete
 windows measured and written under the batch id, so a replay rewrites the
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvelab.operators.topology import snapshot_positions, trailing_windows, window_measures
+from curvelab.session import cut_lineage
 
 OUT_SCHEMA = "run_id bigint, end_snap bigint, n_points int, e_alpha double, batch_id bigint"
 
@@ -27,15 +28,26 @@ def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFram
         return spark.createDataFrame([], schema) if schema else None
 
 
-def complete_prefix(chunks: DataFrame) -> DataFrame:
+def complete_prefix(chunks: DataFrame, chunk_size: int = 1024) -> DataFrame:
     """Chunks of each run's snapshots up to (not including) its first
-    incomplete snapshot."""
+    incomplete snapshot.
+
+    A snapshot's last chunk is the one shorter than ``chunk_size``; the
+    run's chunk count is taken from any snapshot whose last chunk has
+    arrived, and a snapshot is complete when it holds that many chunks.
+    Until some snapshot of a run shows its last chunk, nothing of the run
+    counts as complete.
+    """
     chunks = chunks.dropDuplicates(["run_id", "snap_idx", "chunk"])
     per_snap = chunks.groupBy("run_id", "snap_idx").agg(F.count(F.lit(1)).alias("_n"))
-    expected = chunks.groupBy("run_id").agg((F.max("chunk") + 1).alias("_want"))
-    status = per_snap.join(expected, "run_id")
+    expected = (
+        chunks.filter(F.size("vals") < chunk_size)
+        .groupBy("run_id")
+        .agg((F.max("chunk") + 1).alias("_want"))
+    )
+    status = per_snap.join(expected, "run_id", "left")
     first_gap = (
-        status.filter(F.col("_n") < F.col("_want"))
+        status.filter(F.col("_want").isNull() | (F.col("_n") < F.col("_want")))
         .groupBy("run_id")
         .agg(F.min("snap_idx").alias("_gap"))
     )
@@ -52,16 +64,23 @@ def process_batch(batch: DataFrame, batch_id: int, store: str, w: int, alpha: fl
     touched = batch.select("run_id").distinct()
     chunks = spark.read.parquet(f"{store}/chunks").drop("batch_id").join(touched, "run_id", "left_semi")
     ready = complete_prefix(chunks)
+    # Small tables (one row per snapshot or window) are checkpointed so the
+    # plans built on them stay small.
+    pos = cut_lineage(snapshot_positions(ready))
     emitted = _read(spark, f"{store}/windows", OUT_SCHEMA).filter(F.col("batch_id") != int(batch_id))
     done = emitted.select("run_id", "end_snap")
-    pending = trailing_windows(ready, w).join(done, ["run_id", "end_snap"], "left_anti")
-    needed = pending.select("run_id", F.explode("members").alias("snap_idx")).distinct()
-    # The members of pending windows are a contiguous stretch of each run;
-    # start it W - 1 snapshots earlier so positions inside it are exact.
-    pos = snapshot_positions(ready)
-    lo = needed.join(pos, ["run_id", "snap_idx"]).groupBy("run_id").agg(F.min("pos").alias("_lo"))
-    keep = pos.join(lo, "run_id").filter(F.col("pos") >= F.col("_lo")).select("run_id", "snap_idx")
-    subset = ready.join(keep, ["run_id", "snap_idx"], "left_semi")
+    pending = cut_lineage(
+        trailing_windows(ready, w, pos=pos).join(done, ["run_id", "end_snap"], "left_anti")
+    )
+    # The members of pending windows are a contiguous stretch of each run.
+    first = (
+        pending.select("run_id", F.explode("members").alias("snap_idx"))
+        .join(pos, ["run_id", "snap_idx"])
+        .groupBy("run_id")
+        .agg(F.min("pos").alias("_lo"))
+    )
+    keep = pos.join(first, "run_id").filter(F.col("pos") >= F.col("_lo")).select("run_id", "snap_idx")
+    subset = cut_lineage(ready.join(keep, ["run_id", "snap_idx"], "left_semi"))
     measured = window_measures(subset, w, alpha).select("run_id", "end_snap", "n_points", "e_alpha")
     new = measured.join(pending.select("run_id", "end_snap"), ["run_id", "end_snap"], "left_semi")
     new.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -11,7 +12,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="curvelab-tests-")
+    session = build_session(
+        master="local[4]",
+        shuffle_partitions=8,
+        conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "8g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -25,3 +31,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def tmp_dir():
+    return tempfile.mkdtemp(prefix="curvelab-case-")
