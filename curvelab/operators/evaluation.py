@@ -28,13 +28,13 @@ def first_argmax(values: Column) -> Column:
     )
 
 
-def token_loss(logits: Column, target: Column) -> Column:
+def token_loss(logits: Column, target: Column, top: Column | None = None) -> Column:
     """log-sum-exp of the logits minus the target's logit (nats), with the
-    maximum subtracted first; NULL if any logit is NaN."""
-    xs = F.transform(logits, lambda x: x.cast("double"))
-    m = F.array_max(xs)
-    lse = m + F.log(F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
-    return F.when(~_has_nan(logits), lse - F.try_element_at(xs, target + 1))
+    maximum subtracted first; NULL if any logit is NaN.  ``top`` may pass
+    the row's maximum logit, computed once outside the element loop."""
+    m = (top if top is not None else F.array_max(logits)).cast("double")
+    lse = m + F.log(F.aggregate(logits, F.lit(0.0), lambda acc, x: acc + F.exp(x.cast("double") - m)))
+    return F.when(~_has_nan(logits), lse - F.try_element_at(logits, target + 1).cast("double"))
 
 
 def token_scores(predictions: DataFrame) -> DataFrame:
@@ -43,16 +43,21 @@ def token_scores(predictions: DataFrame) -> DataFrame:
     Rows repeated with the same key are copies; they are kept once by
     taking the first row of each key after the reduction to small rows.
     """
-    logits, target = F.col("logits"), F.col("target")
-    pred = first_argmax(logits)
+    logits, target, top = F.col("logits"), F.col("target"), F.col("_top")
+    pred = F.when(~F.col("_nan"), (F.array_position(logits, top) - 1).cast("int"))
     others = F.filter(logits, lambda x, i: i != target)
     margin = F.when(
-        ~_has_nan(logits),
+        ~F.col("_nan"),
         F.try_element_at(logits, target + 1).cast("double") - F.array_max(others).cast("double"),
     )
-    small = predictions.select(
+    prepared = predictions.select(
+        *EXAMPLE_KEYS, "pos", "target", "logits",
+        F.array_max("logits").alias("_top"),
+        _has_nan(F.col("logits")).alias("_nan"),
+    )
+    small = prepared.select(
         *EXAMPLE_KEYS, "pos", "target",
-        token_loss(logits, target).alias("loss"),
+        token_loss(logits, target, top).alias("loss"),
         F.coalesce(pred == target, F.lit(False)).alias("right"),
         pred.alias("predicted_id"),
         margin.alias("margin"),
