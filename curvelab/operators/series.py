@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvelab.operators.ordering import framed, with_ordinal, with_prefix
+from curvelab.session import cut_lineage
 from curvelab.sources.train_log import TRAIN, VAL
 
 SERIES_METRICS = {
@@ -82,7 +83,9 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
     point is the first minimum of the raw series if dir[B[i-2] + 1] < 0,
     else the first maximum.
     """
-    series = metric_series(clean, metric)
+    # The series and the breakpoints feed several branches; they are written
+    # once to the checkpoint folder instead of being recomputed per branch.
+    series = cut_lineage(metric_series(clean, metric))
     avg = _moving(series, k).select("run_id", "pos", "avg")
     m = avg.groupBy("run_id").agg(F.max("pos").alias("_last"))
     dirs = framed(
@@ -101,9 +104,11 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
     dir_j = F.when(F.col("pos") == 0, F.signum(_rounded(F.col("_n1") - F.col("avg")))).otherwise(step)
     dir_prev = F.signum(_rounded(F.col("_p1") - F.col("_p2")))
     change = (F.col("pos") >= 2) & (dir_j != dir_prev)
-    dirs = dirs.select(
-        "run_id", "pos", "_last", dir_j.alias("dir"), change.alias("_change")
-    ).filter(F.col("_last") >= 1)
+    dirs = cut_lineage(
+        dirs.select("run_id", "pos", "_last", dir_j.alias("dir"), change.alias("_change")).filter(
+            F.col("_last") >= 1
+        )
+    )
     # Breakpoint entries in list order: (pos, 0) for 0 and changes, (pos, 1) for m - 1.
     entries = dirs.select(
         "run_id",
@@ -117,7 +122,7 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
             )
         ).alias("_sub"),
     )
-    bps = with_ordinal(entries, ["run_id"], ["pos", "_sub"], out="b", start=0)
+    bps = cut_lineage(with_ordinal(entries, ["run_id"], ["pos", "_sub"], out="b", start=0))
     n_bps = bps.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"))
     lo = bps.select("run_id", (F.col("b") + 2).alias("i"), F.col("pos").alias("low"))
     hi = bps.select("run_id", F.col("b").alias("i"), F.col("pos").alias("high"))

@@ -63,6 +63,31 @@ def budget_ladder(max_budget: float) -> list[tuple[int, int]]:
     return [(i, b) for b, i in seen.items()]
 
 
+def _ladder_value(i: Column) -> Column:
+    """round(2^(i/10)), half away from zero, as bigint."""
+    return F.floor(F.pow(F.lit(2.0), i / 10.0) + 0.5).cast("bigint")
+
+
+def covering_budget(x: Column, max_budget: float) -> Column:
+    """The smallest ladder budget >= x, or NULL when x lies beyond the ladder.
+
+    round(2^(i/10)) >= x exactly when 2^(i/10) >= x - 0.5, so the first
+    step is ceil(10 log2(x - 0.5)); one step either side is checked to
+    absorb rounding in the logarithm.
+    """
+    guess = F.when(x <= 1, F.lit(0)).otherwise(
+        F.ceil(F.lit(10.0) * F.log2(x.cast("double") - 0.5))
+    ).cast("int")
+    lower = F.greatest(guess - 1, F.lit(0))
+    step = (
+        F.when(_ladder_value(lower) >= x, lower)
+        .when(_ladder_value(guess) >= x, guess)
+        .otherwise(guess + 1)
+    )
+    ok = (step <= 166) & (F.pow(F.lit(2.0), step / 10.0) <= F.lit(float(max_budget)))
+    return F.when(ok, _ladder_value(step))
+
+
 def budget_sweep(
     clean: DataFrame, configs: DataFrame, by: str = "epoch", max_budget: float = 100000
 ) -> DataFrame:
@@ -77,8 +102,7 @@ def budget_sweep(
     if not budgets:
         raise ValueError("max_budget must be at least 1")
     arr = F.array(*[F.lit(b).cast("bigint") for b in budgets])
-    x = _x(by)
-    covering = F.try_element_at(F.filter(arr, lambda b: b >= x), F.lit(1))
+    covering = covering_budget(_x(by), max_budget)
     tagged = clean.select(
         "run_id",
         "side",
