@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curvelab.functions.catalog import vocabulary_array
+from curvelab.operators.ordering import group_quantiles
 
 EXAMPLE_KEYS = ["run_id", "epoch", "split", "example_id"]
 GROUP_KEYS = ["run_id", "epoch", "split"]
@@ -94,17 +95,16 @@ def answer_cross_entropy(predictions: DataFrame) -> DataFrame:
 def margin_percentile(predictions: DataFrame) -> DataFrame:
     """5th percentile, minimum and median of the true-token logit margin."""
     tokens = token_scores(predictions).filter(F.col("margin").isNotNull())
-    q = F.percentile("margin", F.array(F.lit(0.05), F.lit(0.5)))
-    out = tokens.groupBy(*GROUP_KEYS).agg(
-        F.count(F.lit(1)).alias("n_tokens"),
-        q.alias("_q"),
-        F.min("margin").alias("margin_min"),
+    q = group_quantiles(
+        tokens, GROUP_KEYS, "margin", {"margin_p05": 0.05, "margin_median": 0.5}
     )
-    return out.select(
-        *GROUP_KEYS, "n_tokens",
-        F.col("_q")[0].alias("margin_p05"),
+    low = tokens.groupBy(*GROUP_KEYS).agg(F.min("margin").alias("margin_min"))
+    return q.join(low, list(GROUP_KEYS)).select(
+        *GROUP_KEYS,
+        F.col("n").alias("n_tokens"),
+        "margin_p05",
         "margin_min",
-        F.col("_q")[1].alias("margin_median"),
+        "margin_median",
     )
 
 

@@ -154,3 +154,89 @@ def framed(
     for name, make in columns.items():
         halo = halo.withColumn(name, make(spec))
     return halo.filter(F.col("_shift") == 0).drop("_home", "_shift", _BUCKET)
+
+
+_PART = "_part"
+
+
+def with_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    out: str = "position",
+) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within ``keys`` in
+    ``order`` (ascending, NULLs last), for order columns of any sortable type.
+
+    The rows are range-partitioned on ``keys`` and ``order`` together, so a
+    large group spreads over many partitions and partition ids increase
+    along the order.  Row numbers are taken inside each (group, partition);
+    a table with one row per (group, partition) carries the counts of the
+    partitions before.  Ties in ``order`` get distinct, arbitrary positions;
+    callers that need reproducible positions end ``order`` with a unique
+    column.
+    """
+    keys = list(keys)
+    order = list(order)
+    sort_cols = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
+    ranged = df.repartitionByRange(*sort_cols).withColumn(_PART, F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local",
+        F.row_number().over(
+            Window.partitionBy(*keys, _PART).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        ),
+    )
+    counts = local.groupBy(*keys, _PART).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *keys, _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    return (
+        local.join(offsets, [*keys, _PART])
+        .withColumn(out, (F.col("_off") + F.col("_local") - 1).cast("bigint"))
+        .drop(_PART, "_local", "_off")
+    )
+
+
+def group_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: dict[str, float],
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group with linear interpolation
+    between order statistics (position q * (n - 1)), NULL values ignored.
+
+    Unlike ``percentile``, no group's values are held in one buffer: each
+    row gets its position from :func:`with_position`, and only the two rows
+    around each wanted position are kept.  Returns one row per group with
+    ``n`` and one column per name in ``quantiles``.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, value).filter(F.col(value).isNotNull())
+    ranked = with_position(rows, keys, [value], out="_pos")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    wanted = []
+    for name, q in quantiles.items():
+        h = F.lit(float(q)) * (F.col("n") - 1)
+        lo = F.floor(h).cast("bigint")
+        hi = F.least(lo + 1, F.col("n") - 1)
+        wanted.append(
+            F.struct(F.lit(name).alias("_q"), lo.alias("_lo"), hi.alias("_hi"), (h - lo).alias("_frac"))
+        )
+    marks = sizes.select(*keys, "n", F.explode(F.array(*wanted)).alias("_w")).select(
+        *keys, "n", "_w.*"
+    )
+    at = marks.select(*keys, "n", "_q", "_frac", F.col("_lo").alias("_pos"), F.lit(0).alias("_side"))
+    at = at.unionByName(
+        marks.select(*keys, "n", "_q", "_frac", F.col("_hi").alias("_pos"), F.lit(1).alias("_side"))
+    )
+    picked = at.join(ranked, [*keys, "_pos"]).groupBy(*keys, "n", "_q", "_frac").agg(
+        F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_vhi"),
+    )
+    interp = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
+    interp = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(interp)
+    return picked.groupBy(*keys, "n").agg(
+        *[F.max(F.when(F.col("_q") == name, interp)).alias(name) for name in quantiles]
+    )

@@ -12,12 +12,19 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from curvelab.operators.ordering import framed, with_ordinal, with_prefix
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+
+from curvelab.operators.ordering import (
+    framed,
+    group_quantiles,
+    with_ordinal,
+    with_position,
+    with_prefix,
+)
 from curvelab.session import cut_lineage
 from curvelab.sources.train_log import TRAIN, VAL
 
@@ -220,10 +227,7 @@ def iqr_filter(dense: DataFrame, column: str = "phdim_0") -> DataFrame:
     """Rows whose value lies within 1.5 interquartile ranges of the run's
     quartiles (linear interpolation)."""
     rows = dense.filter(F.col(column).isNotNull())
-    quart = rows.groupBy("run_name").agg(
-        F.percentile(column, F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
-    )
-    q = quart.select("run_name", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q75"))
+    q = group_quantiles(rows, ["run_name"], column, {"q25": 0.25, "q75": 0.75}).drop("n")
     iqr = F.col("q75") - F.col("q25")
     return (
         rows.join(q, "run_name")
@@ -282,97 +286,130 @@ def equal_count_bins(
     )
 
 
-def _tau_b(x: np.ndarray, y: np.ndarray) -> tuple[float | None, float | None]:
-    """Kendall's tau-b and a two-sided normal-approximation p-value, in
-    O(n log n): ties are counted from sorted runs and discordant pairs as
-    inversions by merge sort."""
-    n = len(x)
-    if n < 2:
-        return None, None
-    order = np.lexsort((y, x))
-    xs, ys = x[order], y[order]
-
-    def tie_pairs(v: np.ndarray) -> tuple[int, list[int]]:
-        _, counts = np.unique(v, return_counts=True)
-        counts = counts[counts > 1]
-        return int((counts * (counts - 1) // 2).sum()), counts.tolist()
-
-    n0 = n * (n - 1) // 2
-    n1, tx = tie_pairs(xs)
-    n2, ty = tie_pairs(ys)
-    # pairs tied in both x and y
-    both = pd.DataFrame({"x": xs, "y": ys}).value_counts().to_numpy()
-    n3 = int((both * (both - 1) // 2).sum())
-
-    def inversions(a: np.ndarray) -> int:
-        a = a.copy()
-        tmp = np.empty_like(a)
-        count = 0
-        width = 1
-        size = len(a)
-        while width < size:
-            for lo in range(0, size, 2 * width):
-                mid = min(lo + width, size)
-                hi = min(lo + 2 * width, size)
-                left, right = a[lo:mid], a[mid:hi]
-                if len(right) == 0:
-                    tmp[lo:hi] = left
-                    continue
-                # elements of left strictly greater than each right element
-                idx = np.searchsorted(left, right, side="right")
-                count += int((len(left) - idx).sum())
-                merged = np.concatenate([left, right])
-                merged.sort(kind="mergesort")
-                tmp[lo:hi] = merged
-            a, tmp = tmp, a
-            width *= 2
-        return count
-
-    swaps = inversions(ys)
-    s = n0 - n1 - n2 + n3 - 2 * swaps
-    denom = math.sqrt(float(n0 - n1) * float(n0 - n2))
-    if denom == 0:
-        return None, None
-    tau = s / denom
-    v0 = n * (n - 1) * (2 * n + 5)
-    vt = sum(t * (t - 1) * (2 * t + 5) for t in tx)
-    vu = sum(u * (u - 1) * (2 * u + 5) for u in ty)
-    v1 = sum(t * (t - 1) for t in tx) * sum(u * (u - 1) for u in ty)
-    v2 = sum(t * (t - 1) * (t - 2) for t in tx) * sum(u * (u - 1) * (u - 2) for u in ty)
-    var = (v0 - vt - vu) / 18.0
-    if n > 1:
-        var += v1 / (2.0 * n * (n - 1))
-    if n > 2:
-        var += v2 / (9.0 * n * (n - 1) * (n - 2))
-    p = math.erfc(abs(s) / math.sqrt(2 * var)) if var > 0 else None
-    return float(tau), p
+@pandas_udf(DoubleType())
+def _two_sided_normal_p(s: pd.Series, var: pd.Series) -> pd.Series:
+    """P(|Z| >= |s| / sqrt(var)) for a standard normal Z; NULL without a positive variance."""
+    out = [
+        math.erfc(abs(a) / math.sqrt(2.0 * v)) if v == v and v > 0 and a == a else None
+        for a, v in zip(s, var)
+    ]
+    return pd.Series(out, dtype="float64")
+
+
+def _pairs(c):
+    return F.expr(f"cast({c} as bigint) * ({c} - 1) div 2")
 
 
 def kendall_tau(bins: DataFrame, target: str = "val_accuracy", column: str = "phdim_0") -> DataFrame:
     """Kendall's tau-b between the bin means of ``column`` and ``target``,
-    per run, with a two-sided asymptotic p-value.
-
-    Bin means are already a tenth of a run's rows; each run's bins go to
-    one Arrow batch where tau-b is computed in O(n log n).
+    per run, with a two-sided tie-corrected normal-approximation p-value.
+
+    Bin means are compared after rounding to ``SIGN_DIGITS`` decimals.  The
+    concordance sum is built like a merge-sort inversion count, but as
+    Spark aggregations: bins are numbered by (x, y) order, and at level l
+    each block of 2^(l+1) consecutive bins splits into a left and a right
+    half; every pair of bins meets in exactly one such block.  For a bin in
+    a right half, running counts of the left half's bins in y order give
+    how many have a smaller and how many a larger y.  Each level is one
+    bucketed running sum, so no run's bins ever sit in one task; the work
+    is O(n log n) rows per run.  Pairs tied in x were counted by their y
+    order and are taken back out with the tie counts.
     """
     xcol, ycol = f"mean_{column}", f"mean_{target}"
-    digits = SIGN_DIGITS
-
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[xcol].round(digits).to_numpy(dtype=float)
-        y = pdf[ycol].round(digits).to_numpy(dtype=float)
-        tau, p = _tau_b(x, y)
-        return pd.DataFrame(
-            {
-                "run_name": [pdf["run_name"].iloc[0]],
-                "target": [target],
-                "n_bins": [len(pdf)],
-                "tau": [tau],
-                "p_value": [p],
-            }
+    keys = ["run_name"]
+    pts = bins.select(
+        "run_name",
+        "bin",
+        F.bround(xcol, SIGN_DIGITS).alias("_x"),
+        F.bround(ycol, SIGN_DIGITS).alias("_y"),
+    )
+    # The points feed a dozen branches and two range samplings; they are a
+    # tenth of the log, so they are materialized once instead of re-derived
+    # from the raw lines by each branch.
+    pts = cut_lineage(pts)
+    px = with_position(pts, keys, ["_x", "_y", "bin"], out="_px")
+    both = cut_lineage(with_position(px, keys, ["_y", "_x", "bin"], out="_py"))
+    y_ties = both.groupBy("run_name", "_y").agg(
+        F.min("_py").alias("_ylo"), F.max("_py").alias("_yhi"), F.count(F.lit(1)).alias("_t")
+    )
+    sizes = pts.groupBy("run_name").agg(F.count(F.lit(1)).alias("n_bins"))
+
+    levels = F.when(
+        F.col("n_bins") >= 2,
+        F.sequence(F.lit(0), F.length(F.bin(F.col("n_bins") - 1)) - 1),
+    )
+    per_level = (
+        both.join(y_ties.drop("_t"), ["run_name", "_y"])
+        .join(sizes, "run_name")
+        .select("run_name", "_px", "_py", "_ylo", "_yhi", F.explode(levels).alias("_lvl"))
+        .withColumn("_block", F.expr("shiftright(_px, _lvl + 1)"))
+        .withColumn("_half", F.expr("shiftright(_px, _lvl) & 1"))
+    )
+    block_keys = ["run_name", "_lvl", "_block"]
+    one = F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    left = per_level.filter(F.col("_half") == 0).select(
+        *block_keys, (2 * F.col("_py")).alias("_o"), one.alias("_w"), F.lit(False).alias("_ask")
+    )
+    right = per_level.filter(F.col("_half") == 1)
+    # A right-half bin asks for the left-half bins with y below its own
+    # (order < 2*ylo) and with y at most its own (order <= 2*yhi).
+    asks = right.select(
+        *block_keys, (2 * F.col("_ylo") - 1).alias("_o"), zero.alias("_w"), F.lit(True).alias("_ask")
+    ).unionByName(
+        right.select(*block_keys, (2 * F.col("_yhi")).alias("_o"), zero.alias("_w"), F.lit(True).alias("_ask"))
+    )
+    counted = with_prefix(left.unionByName(asks), block_keys, "_o", F.col("_w"), "sum", "_below")
+    hits = counted.groupBy("run_name").agg(
+        F.sum(F.when(F.col("_ask"), F.col("_below"))).alias("_hits")
+    )
+    halves = per_level.groupBy(*block_keys).agg(
+        F.sum(1 - F.col("_half")).alias("_l"), F.sum("_half").alias("_r")
+    )
+    cross = halves.groupBy("run_name").agg(F.sum(F.col("_l") * F.col("_r")).alias("_cross"))
+
+    def tie_terms(groups: DataFrame, t: str, tag: str) -> DataFrame:
+        td = F.col(t).cast("double")
+        return groups.groupBy("run_name").agg(
+            F.sum(_pairs(t)).alias(f"_n{tag}"),
+            F.sum(td * (td - 1) * (2 * td + 5)).alias(f"_v{tag}"),
+            F.sum(td * (td - 1)).alias(f"_a{tag}"),
+            F.sum(td * (td - 1) * (td - 2)).alias(f"_b{tag}"),
         )
 
-    return bins.select("run_name", xcol, ycol).groupBy("run_name").applyInPandas(
-        per_run,
-        "run_name string, target string, n_bins int, tau double, p_value double",
+    x_ties = pts.groupBy("run_name", "_x").agg(F.count(F.lit(1)).alias("_t"))
+    xy_ties = pts.groupBy("run_name", "_x", "_y").agg(F.count(F.lit(1)).alias("_t"))
+    stats = (
+        sizes.join(tie_terms(x_ties, "_t", "x"), "run_name", "left")
+        .join(tie_terms(y_ties, "_t", "y"), "run_name", "left")
+        .join(xy_ties.groupBy("run_name").agg(F.sum(_pairs("_t")).alias("_nxy")), "run_name", "left")
+        .join(hits, "run_name", "left")
+        .join(cross, "run_name", "left")
+        .na.fill(0)
+    )
+    n = F.col("n_bins").cast("double")
+    n0 = _pairs("n_bins")
+    s = F.col("_hits") - F.col("_cross") - (F.col("_nx") - F.col("_nxy"))
+    fx, fy = n0 - F.col("_nx"), n0 - F.col("_ny")
+    defined = (F.col("n_bins") >= 2) & (fx > 0) & (fy > 0)
+    tau = F.when(defined, s / F.sqrt(fx.cast("double") * fy.cast("double")))
+    var = (n * (n - 1) * (2 * n + 5) - F.col("_vx") - F.col("_vy")) / 18.0
+    var = var + F.when(n > 1, F.col("_ax") * F.col("_ay") / (2.0 * n * (n - 1))).otherwise(0.0)
+    var = var + F.when(
+        n > 2, F.col("_bx") * F.col("_by") / (9.0 * n * (n - 1) * (n - 2))
+    ).otherwise(0.0)
+    out = stats.select(
+        "run_name",
+        F.lit(target).alias("target"),
+        F.col("n_bins").cast("int").alias("n_bins"),
+        tau.alias("tau"),
+        F.when(defined, s.cast("double")).alias("_s"),
+        F.when(defined, var).alias("_var"),
+    )
+    return out.select(
+        "run_name",
+        "target",
+        "n_bins",
+        "tau",
+        F.when(F.col("tau").isNotNull(), _two_sided_normal_p("_s", "_var")).alias("p_value"),
     )

@@ -165,3 +165,80 @@ def test_stopping_point_patience(spark):
     got = {r["run_id"]: r for r in series.stopping_point(clean, 98.0, patience=3).collect()}
     assert got[1]["reason"] == "patience" and got[1]["stop_epoch"] == 4 * 3
     assert got[2]["reason"] == "threshold" and got[2]["stop_epoch"] == 3
+
+
+def test_positions_follow_order_across_partitions(spark):
+    # One group holds most rows, with many equal values, so it spreads over
+    # several range partitions and ties fall on partition edges.
+    rng = np.random.default_rng(7)
+    rows = [("hot", int(i), float(v)) for i, v in enumerate(rng.integers(0, 20, 3000))]
+    rows += [("cold", int(i), float(v)) for i, v in enumerate(rng.normal(size=25))]
+    df = spark.createDataFrame(rows, "g string, id int, v double").repartition(6)
+    got = ordering.with_position(df, ["g"], ["v", "id"], out="pos").collect()
+    for g in ("hot", "cold"):
+        mine = sorted((r["pos"], r["v"], r["id"]) for r in got if r["g"] == g)
+        want = sorted(((r[2], r[1]) for r in rows if r[0] == g))
+        assert [(v, i) for _, v, i in mine] == want
+        assert [p for p, _, _ in mine] == list(range(len(want)))
+
+
+def test_group_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    hot = [float(v) for v in rng.integers(0, 7, 2001)]
+    small = [2.5]
+    pair = [1.0, 4.0]
+    rows = [("hot", v) for v in hot] + [("one", v) for v in small] + [("two", v) for v in pair]
+    rows.append(("two", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p05": 0.05, "q25": 0.25, "med": 0.5, "q75": 0.75, "top": 1.0}
+    got = {r["g"]: r for r in ordering.group_quantiles(df, ["g"], "v", qs).collect()}
+    for g, vals in (("hot", hot), ("one", small), ("two", pair)):
+        assert got[g]["n"] == len(vals)
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(vals, q)))
+
+
+def brute_tau_p(x, y):
+    n = len(x)
+    s = sum(
+        np.sign(x[i] - x[j]) * np.sign(y[i] - y[j]) for i in range(n) for j in range(i + 1, n)
+    )
+    tx = pd.Series(x).value_counts().to_numpy()
+    ty = pd.Series(y).value_counts().to_numpy()
+    n0 = n * (n - 1) / 2
+    n1 = (tx * (tx - 1) / 2).sum()
+    n2 = (ty * (ty - 1) / 2).sum()
+    var = (n * (n - 1) * (2 * n + 5) - (tx * (tx - 1) * (2 * tx + 5)).sum()
+           - (ty * (ty - 1) * (2 * ty + 5)).sum()) / 18
+    var += (tx * (tx - 1)).sum() * (ty * (ty - 1)).sum() / (2 * n * (n - 1))
+    var += (tx * (tx - 1) * (tx - 2)).sum() * (ty * (ty - 1) * (ty - 2)).sum() / (9 * n * (n - 1) * (n - 2))
+    return s / math.sqrt((n0 - n1) * (n0 - n2)), math.erfc(abs(s) / math.sqrt(2 * var))
+
+
+def test_kendall_tau_many_levels_and_runs(spark):
+    rng = np.random.default_rng(11)
+    runs = {
+        "long": (rng.integers(0, 40, 301).astype(float), None),
+        "tied": (np.repeat([1.0, 2.0, 3.0], 5), None),
+        "flat": (np.ones(6), None),
+        "single": (np.array([1.0]), None),
+    }
+    rows = []
+    expect = {}
+    for name, (x, _) in runs.items():
+        y = x * 0.5 + rng.integers(0, 10, len(x)) if name != "flat" else rng.normal(size=len(x))
+        rows += [(name, i, 10, i, i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))]
+        expect[name] = (x, y)
+    bins = spark.createDataFrame(
+        rows,
+        "run_name string, bin int, n_rows int, first_epoch bigint, last_epoch bigint, "
+        "mean_phdim_0 double, mean_val_accuracy double",
+    )
+    got = {r["run_name"]: r for r in series.kendall_tau(bins).collect()}
+    for name in ("long", "tied"):
+        tau, p = brute_tau_p(*expect[name])
+        assert got[name]["n_bins"] == len(expect[name][0])
+        assert got[name]["tau"] == pytest.approx(tau)
+        assert got[name]["p_value"] == pytest.approx(p)
+    assert got["flat"]["tau"] is None and got["flat"]["p_value"] is None
+    assert got["single"]["n_bins"] == 1 and got["single"]["tau"] is None
