@@ -29,15 +29,25 @@ def _x(by: str) -> Column:
 
 
 def best_within_budget(
-    clean: DataFrame, configs: DataFrame, by: str = "epoch", budget: int = 50
+    clean: DataFrame,
+    configs: DataFrame,
+    by: str = "epoch",
+    budget: int = 50,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Best train and validation accuracy per architecture and train share
-    over rows with ``by <= budget`` (no limit when ``budget <= 0``)."""
+    over rows with ``by <= budget`` (no limit when ``budget <= 0``).
+
+    ``seen`` (one row per run with clean rows) lets a caller pass a clean
+    log already cut to the budget: runs are then counted from ``seen``.
+    """
     within = _x(by) <= F.lit(budget) if budget > 0 else F.lit(True)
     per_run = clean.groupBy("run_id").agg(
         F.max(F.when(within & (F.col("side") == TRAIN), F.col("accuracy"))).alias("bt"),
         F.max(F.when(within & (F.col("side") == VAL), F.col("accuracy"))).alias("bv"),
     )
+    if seen is not None:
+        per_run = seen.join(per_run, "run_id", "left")
     runs = valid_runs(configs).select("run_id", *GROUP)
     return (
         per_run.join(runs, "run_id")
@@ -109,16 +119,15 @@ def budget_sweep(
         "accuracy",
         covering.alias("budget"),
     )
-    per_run_budget = (
-        tagged.filter(F.col("budget").isNotNull())
-        .groupBy("run_id", "budget")
-        .agg(
-            F.max(F.when(F.col("side") == TRAIN, F.col("accuracy"))).alias("bt"),
-            F.max(F.when(F.col("side") == VAL, F.col("accuracy"))).alias("bv"),
-        )
+    # Rows beyond the ladder keep a NULL budget here so that the same
+    # aggregate also lists every run with clean rows.
+    all_budgets = tagged.groupBy("run_id", "budget").agg(
+        F.max(F.when(F.col("side") == TRAIN, F.col("accuracy"))).alias("bt"),
+        F.max(F.when(F.col("side") == VAL, F.col("accuracy"))).alias("bv"),
     )
+    per_run_budget = all_budgets.filter(F.col("budget").isNotNull())
     runs = valid_runs(configs).select("run_id", *GROUP)
-    groups = clean.select("run_id").distinct().join(runs, "run_id").select(*GROUP).distinct()
+    groups = all_budgets.select("run_id").distinct().join(runs, "run_id").select(*GROUP).distinct()
     grid = groups.select(*GROUP, F.explode(arr).alias("budget"))
     cells = (
         per_run_budget.join(runs, "run_id")

@@ -68,6 +68,14 @@ def best_within_budget(
     spark: SparkSession, data_dir: str, by: str = "epoch", budget: int = 50
 ) -> DataFrame:
     """Best accuracy per architecture and train share within a budget."""
+    if by == "epoch" and budget > 0:
+        # Epoch is a key of the clean log, so raw rows past the budget
+        # cannot change any clean row within it; the cut reaches the scan.
+        raw = raw_log(spark, data_dir)
+        clean = train_log.clean_train_log(raw.filter(F.col("epoch") <= budget))
+        return sweeps.best_within_budget(
+            clean, configs(spark, data_dir), by, budget, seen=train_log.logged_runs(raw)
+        )
     return sweeps.best_within_budget(
         clean_log(spark, data_dir), configs(spark, data_dir), by, budget
     )

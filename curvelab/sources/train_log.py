@@ -105,20 +105,40 @@ def clean_train_log(raw: DataFrame) -> DataFrame:
     largest non-NULL value.  ``n_copies`` counts every input row for the
     key, exact copies included.  Exact copies need no separate distinct:
     they cannot change a maximum.
-    """
-    sides = explode_sides(raw)
-
-    def latest(c: str) -> Column:
-        return F.max(F.struct(F.col("logged_at"), F.col(c)))[c]
 
-    return sides.groupBy("run_id", "epoch", "side").agg(
-        latest("step").alias("step"),
+    The rows are shuffled once, on the output key; both aggregations then
+    run as hash aggregations inside those partitions.  The first takes the
+    maximum of every value per ``logged_at``, which makes ``logged_at``
+    unique per key, so ``max_by`` picks exactly the latest row's values.
+    A key is (almost) unique per raw row, so combining before the shuffle
+    would save little, while a struct maximum would force sorts on both
+    sides of it.
+    """
+    keys = ["run_id", "epoch", "side"]
+    names = ["step", *SIDE_COLUMNS]
+    sides = explode_sides(raw).repartition(*keys)
+    per_time = sides.groupBy(*keys, "logged_at").agg(
+        *[F.max(c).alias(c) for c in names],
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return per_time.groupBy(*keys).agg(
+        F.max_by("step", "logged_at").alias("step"),
         F.max("logged_at").alias("logged_at"),
-        *[latest(name).alias(name) for name in SIDE_COLUMNS],
-        F.count(F.lit(1)).cast("int").alias("n_copies"),
+        *[F.max_by(name, "logged_at").alias(name) for name in SIDE_COLUMNS],
+        F.sum("_rows").cast("int").alias("n_copies"),
     )
 
 
+def logged_runs(raw: DataFrame) -> DataFrame:
+    """One row per run_id having at least one train or validation row.
+
+    Reads three columns of the raw log, so it is far cheaper than taking
+    the distinct runs of the clean log.
+    """
+    has_side = null_nan(F.col("train_loss")).isNotNull() | null_nan(F.col("val_loss")).isNotNull()
+    return raw.filter(has_side).select("run_id").distinct()
+
+
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that are neither train nor validation rows."""
     df = with_nulls_for_nan(raw)
