@@ -278,8 +278,8 @@ def equal_count_bins(
         .groupBy("run_name", "bin")
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_rows"),
-            F.min(F.struct("pos", "epoch"))["epoch"].alias("first_epoch"),
-            F.max(F.struct("pos", "epoch"))["epoch"].alias("last_epoch"),
+            F.min_by("epoch", "pos").alias("first_epoch"),
+            F.max_by("epoch", "pos").alias("last_epoch"),
             F.avg(column).alias(f"mean_{column}"),
             F.avg(target).alias(f"mean_{target}"),
         )

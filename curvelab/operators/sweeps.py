@@ -228,9 +228,9 @@ def metric_curves(clean: DataFrame, by: str = "epoch", budget: int = 0) -> DataF
     long = _long_metrics(clean, CURVE_METRICS).withColumn("x", _x(by))
     if budget > 0:
         long = long.filter(F.col("x") <= budget)
-    return long.groupBy("run_id", "metric", "x").agg(
-        F.max(F.struct("epoch", "value"))["value"].alias("y")
-    )
+    # A metric has one clean row per epoch, so the epoch is unique in each
+    # group and max_by is exact (and hash-aggregatable).
+    return long.groupBy("run_id", "metric", "x").agg(F.max_by("value", "epoch").alias("y"))
 
 
 def side_ordinals(clean: DataFrame, which: str) -> DataFrame:
