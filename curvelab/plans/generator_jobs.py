@@ -6,18 +6,25 @@ so a sweep's datasets can be regenerated from its run table alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curvelab.functions.catalog import (
     LIST_TOKENS,
     MIX_TOKEN,
     MODULAR_TOKENS,
+    OPERATORS,
     PARITY_TOKENS,
     POLYNOMIAL_TOKENS,
     POWER_TOKENS,
+    operator_names,
 )
 from curvelab.operators import generators as G
 from curvelab.plans.sweep_jobs import configs
+from curvelab.session import scratch_path
+from curvelab.sources.equations import vocabulary
 
 
 def modular_arithmetic_table(spark: SparkSession, data_dir: str, p: int = 97) -> DataFrame:
@@ -90,3 +97,69 @@ def list_tasks(
     """sort, reverse and copy equations for the named list tasks."""
     table = G.list_tasks(spark, LIST_TOKENS, m, ks)
     return G.keep_named(table, configs(spark, data_dir), LIST_TOKENS)
+
+
+def named_equations(spark: SparkSession, data_dir: str, p: int = 97, degree: int = 5) -> DataFrame:
+    """(dataset, eq_id, text) for every task some run trains on.
+
+    List datasets hold the lists of every size, shorter lists first.
+    """
+    names = operator_names()
+    sizes = (2, 3)
+    list_offset = F.lit(0).cast("bigint")
+    start = 0
+    for k in sizes:
+        list_offset = F.when(F.col("k") == k, F.lit(start).cast("bigint")).otherwise(list_offset)
+        start += math.perm(p, k)
+    parts = [
+        modular_arithmetic_table(spark, data_dir, p).select(names[F.col("op")].alias("dataset"), "eq_id", "text"),
+        modular_division_table(spark, data_dir, p).select(F.lit(OPERATORS["/"]).alias("dataset"), "eq_id", "text"),
+        power_sum_table(spark, data_dir, p).select(names[F.col("op")].alias("dataset"), "eq_id", "text"),
+        polynomial_table(spark, data_dir, p).select(names[F.col("op")].alias("dataset"), "eq_id", "text"),
+        parity_table(spark, data_dir, p).select(names[F.col("op")].alias("dataset"), "eq_id", "text"),
+        mixed_division_table(spark, data_dir, p).select(F.lit(OPERATORS[MIX_TOKEN]).alias("dataset"), "eq_id", "text"),
+        *[
+            _permutations(spark, data_dir, op, degree).select(F.lit(OPERATORS[op]).alias("dataset"), "eq_id", "text")
+            for op in ("s5", "s5conj", "s5aba")
+        ],
+        list_tasks(spark, data_dir, p, sizes).select(
+            names[F.col("op")].alias("dataset"), (F.col("eq_id") + list_offset).alias("eq_id"), "text"
+        ),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def export_equation_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, p: int = 97, degree: int = 5
+) -> DataFrame:
+    """Write the equation data files of every task the sweep trains on.
+
+    Lines go to ``{out}/data/dataset=<name>/`` as text, one equation per
+    line in enumeration order (part files follow that order), and the
+    vocabulary, one token per line in id order, to ``{out}/tokens``.  Rows
+    are range-partitioned on (dataset, eq_id), so a large table is written
+    by many tasks.  Returns the written lines as (dataset, line_no, text),
+    line numbers from 1.
+    """
+    out = out or scratch_path(spark, "equation_files")
+    lines = named_equations(spark, data_dir, p, degree)
+    (
+        lines.repartitionByRange("dataset", "eq_id")
+        .sortWithinPartitions("dataset", "eq_id")
+        .select("dataset", "text")
+        .write.mode("overwrite")
+        .partitionBy("dataset")
+        .text(f"{out}/data")
+    )
+    (
+        vocabulary(spark, p, degree)
+        .repartitionByRange("token_id")
+        .sortWithinPartitions("token_id")
+        .select("token")
+        .write.mode("overwrite")
+        .text(f"{out}/tokens")
+    )
+    return lines.select("dataset", (F.col("eq_id") + 1).alias("line_no"), "text")
