@@ -91,6 +91,11 @@ def binary_answer(op: str, a: Column, b: Column, p: int) -> Column:
     raise ValueError(f"not a residue operator: {op!r}")
 
 
+# Lists up to this length are decoded with unrolled comparisons; longer
+# ones (whose unrolled expressions would grow too large) with array_except.
+SHORT_LIST = 4
+
+
 def k_permutation_of_rank(rank: Column, m: int, k: int) -> Column:
     """The ``rank``-th (0-based, lexicographic) ordered list of k distinct
     values from 0..m-1, as array<int>.
@@ -106,6 +111,18 @@ def k_permutation_of_rank(rank: Column, m: int, k: int) -> Column:
     for i in range(k):
         rem = r if i == 0 else F.pmod(r, F.lit(weights[i - 1]))
         parts.append(F.floor(rem / F.lit(weights[i])).cast("int"))
+    if k <= SHORT_LIST:
+        # The d-th smallest unused value: start at d and step past every
+        # used value at or below it, taking used values in ascending order.
+        chosen: list[Column] = []
+        for d in parts:
+            v = d
+            if chosen:
+                used = F.array_sort(F.array(*chosen))
+                for j in range(len(chosen)):
+                    v = v + F.when(F.element_at(used, j + 1) <= v, 1).otherwise(0)
+            chosen.append(v)
+        return F.array(*chosen)
     values = F.sequence(F.lit(0), F.lit(m - 1))
     return F.aggregate(
         F.array(*parts),

@@ -23,7 +23,7 @@ from curvelab.functions.catalog import (
 )
 from curvelab.operators import generators as G
 from curvelab.plans.sweep_jobs import configs
-from curvelab.session import scratch_path
+from curvelab.session import cut_lineage, scratch_path
 from curvelab.sources.equations import vocabulary
 
 
@@ -145,7 +145,9 @@ def export_equation_files(
     line numbers from 1.
     """
     out = out or scratch_path(spark, "equation_files")
-    lines = named_equations(spark, data_dir, p, degree)
+    # Sampling for the range partitioning, the write and the returned frame
+    # would each regenerate every table; they read one materialized copy.
+    lines = cut_lineage(named_equations(spark, data_dir, p, degree))
     (
         lines.repartitionByRange("dataset", "eq_id")
         .sortWithinPartitions("dataset", "eq_id")
