@@ -203,3 +203,27 @@ def test_moving_average_and_bins(spark):
     clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
     got = sorted(r["value"] for r in series.moving_average(clean, "val_accuracy", 2).collect())
     assert got == [1.5, 2.5, 3.5]
+
+
+def test_label_noise_properties(spark, sf001):
+    from curvelab.plans import equation_jobs
+    from curvelab.operators import datasets
+
+    clean = equation_jobs.parsed(spark, sf001, "addition")
+    n = clean.count()
+    answers = {r["answer"] for r in clean.select("answer").collect()}
+    for k in (0, 5, n + 3):
+        out = datasets.label_noise(clean, k, seed=3)
+        rows = out.collect()
+        assert len(rows) == n
+        noisy = [r for r in rows if r["noisy"]]
+        assert len(noisy) == min(k, n)
+        assert sorted(r["rank"] for r in noisy) == list(range(min(k, n)))
+        assert all(r["answer"] in answers for r in noisy)
+        assert all(r["text"].split(" ")[-2] == r["answer"] for r in rows)
+        assert all(None not in r["ids"] for r in rows)
+        again = {(r["line_no"], r["answer"]) for r in datasets.label_noise(clean, k, seed=3).collect()}
+        assert again == {(r["line_no"], r["answer"]) for r in rows}
+    kept = {r["line_no"]: r["answer"] for r in clean.collect()}
+    out = {r["line_no"]: r for r in datasets.label_noise(clean, 5, seed=3).collect()}
+    assert all(out[x]["answer"] == a for x, a in kept.items() if not out[x]["noisy"])
