@@ -18,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvelab.session import cut_lineage
+
 DEFAULT_SPAN = 4096
 
 _BUCKET = "_bucket"
@@ -172,14 +174,21 @@ def with_position(
     large group spreads over many partitions and partition ids increase
     along the order.  Row numbers are taken inside each (group, partition);
     a table with one row per (group, partition) carries the counts of the
-    partitions before.  Ties in ``order`` get distinct, arbitrary positions;
+    partitions before.  The partition assignment is checkpointed, so the
+    rows are written once.  Ties in ``order`` get distinct, arbitrary positions;
     callers that need reproducible positions end ``order`` with a unique
     column.
     """
     keys = list(keys)
     order = list(order)
     sort_cols = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
-    ranged = df.repartitionByRange(*sort_cols).withColumn(_PART, F.spark_partition_id())
+    # The row numbers and the partition counts are two branches of the plan;
+    # each would rerun the range exchange, whose sampled bounds need not
+    # repeat.  The assignment is written once to the checkpoint folder, so
+    # both branches, and any recomputation after a lost executor, see it.
+    ranged = cut_lineage(
+        df.repartitionByRange(*sort_cols).withColumn(_PART, F.spark_partition_id())
+    )
     local = ranged.withColumn(
         "_local",
         F.row_number().over(
