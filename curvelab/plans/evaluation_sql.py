@@ -109,8 +109,11 @@ IMAGE_FEATURES = """SELECT image_id,
 FROM images
 WHERE len(pixels) = 28 AND list_bool_and(list_transform(pixels, lambda r: len(r) = 28))"""
 
-SHARPNESS_SCORES = """WITH d AS (SELECT DISTINCT * FROM probe_losses),
-pp AS (SELECT checkpoint, probe_id, avg(loss) AS l FROM d WHERE NOT isnan(loss) GROUP BY ALL),
+# NaN is tested on the text form: under some scan filters DuckDB's isnan
+# misses a NaN loss of the probe table.
+SHARPNESS_SCORES = """WITH d AS (SELECT DISTINCT * FROM probe_losses
+                   WHERE CAST(loss AS VARCHAR) NOT IN ('nan', '-nan')),
+pp AS (SELECT checkpoint, probe_id, avg(loss) AS l FROM d GROUP BY ALL),
 c AS (SELECT checkpoint, CAST(count(*) FILTER (WHERE probe_id <> 0) AS INTEGER) AS n_probes,
              max(l) FILTER (WHERE probe_id = 0) AS l0,
              max(l) FILTER (WHERE probe_id <> 0) AS lmax,

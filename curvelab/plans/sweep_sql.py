@@ -208,7 +208,8 @@ FROM clean t WHERE t.side = 'train'"""
 SAMPLE_EPOCHS = f"""WITH RECURSIVE grid(e) AS (
   SELECT CAST(0 AS BIGINT)
   UNION ALL
-  SELECT greatest(CAST(floor(1.02e0 * e) AS BIGINT), e + 1) FROM grid WHERE e < 100000000),
+  SELECT greatest(CAST(floor(1.02e0 * e) AS BIGINT), e + 1) FROM grid
+  WHERE e <= (SELECT max(epoch) FROM train_log)),
 {CLEAN_LOG_CTE}
 SELECT run_id, epoch, side, loss, accuracy FROM clean WHERE epoch IN (SELECT e FROM grid)"""
 
