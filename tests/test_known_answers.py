@@ -1,6 +1,7 @@
 """Known answers of the generators, vocabulary, encoders and measures."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -227,3 +228,116 @@ def test_label_noise_properties(spark, sf001):
     kept = {r["line_no"]: r["answer"] for r in clean.collect()}
     out = {r["line_no"]: r for r in datasets.label_noise(clean, 5, seed=3).collect()}
     assert all(out[x]["answer"] == a for x, a in kept.items() if not out[x]["noisy"])
+
+
+def _py_expected(op, left, right, p=97):
+    """Plain-Python answers of every equation task, or None off the domain."""
+    mix = "(x._value//y)if(y._value%2==1)else(x-y)_mod_97"
+    if op in ("sort", "reverse", "copy"):
+        vals = left.split(" ")
+        if op == "sort":
+            return " ".join(str(v) for v in sorted(int(x) for x in vals))
+        return " ".join(reversed(vals)) if op == "reverse" else " ".join(vals)
+    if op in ("s5", "s5conj", "s5aba"):
+        a, b = [int(ch) for ch in left], [int(ch) for ch in right]
+        if sorted(a) != list(range(5)) or sorted(b) != list(range(5)):
+            return None
+        inv = [a.index(i) for i in range(5)]
+        c = {"s5": [b[a[i]] for i in range(5)],
+             "s5conj": [inv[b[a[i]]] for i in range(5)],
+             "s5aba": [a[b[a[i]]] for i in range(5)]}[op]
+        return "".join(str(v) for v in c)
+    x, y = int(left), int(right)
+    if not (0 <= x < p and 0 <= y < p):
+        return None
+    rules = {
+        "+": lambda: x + y, "-": lambda: x - y, "*": lambda: x * y,
+        "/": lambda: x * pow(y, p - 2, p) if y else None,
+        "**2+": lambda: x ** 2 + y, "**3+": lambda: x ** 3 + y,
+        "x**2+y**2_mod_97": lambda: x ** 2 + y ** 2,
+        "x**2+y**2+x*y_mod_97": lambda: x ** 2 + y ** 2 + x * y,
+        "x**2+y**2+x*y+x_mod_97": lambda: x ** 2 + y ** 2 + x * y + x,
+        "x**3+x*y_mod_97": lambda: x ** 3 + x * y,
+        "x**3+x*y**2+y_mod_97": lambda: x ** 3 + x * y ** 2 + y,
+        "+*": lambda: x + y if x % 2 == 0 else x * y,
+        "+-": lambda: x + y if x % 2 == 0 else x - y,
+        mix: lambda: x * pow(y, p - 2, p) if y % 2 == 1 else x - y,
+    }
+    v = rules[op]()
+    return None if v is None else str(v % p)
+
+
+def test_verify_answers_against_python(spark, sf001):
+    import pandas as pd
+
+    from curvelab.plans import equation_jobs
+
+    got = equation_jobs.verify_equation_answers(spark, sf001).toPandas()
+    raw = pd.read_parquet(os.path.join(sf001, "equation_lines.parquet")).drop_duplicates(["dataset", "line_no"])
+    merged = got.merge(raw, on=["dataset", "line_no"])
+    assert len(merged) == len(got) > 0
+    checked = 0
+    for r in merged.itertuples():
+        toks = r.text.split()
+        eq = toks.index("=")
+        body, answer = toks[1:eq], " ".join(toks[eq + 1:-1])
+        if r.op in ("sort", "reverse", "copy"):
+            want = _py_expected(r.op, " ".join(body[1:]), None)
+            if len(answer.split(" ")) != len(body) - 1:
+                assert not r.is_correct
+                continue
+        else:
+            want = _py_expected(r.op, body[0], body[2])
+        if want is None:
+            assert not r.is_correct
+            continue
+        assert r.expected == want, r.text
+        assert r.is_correct == (answer == want), r.text
+        checked += 1
+    assert checked > 0.9 * len(merged)
+
+
+def test_dataset_profile_agrees_with_verification(spark, sf001):
+    from curvelab.plans import equation_jobs
+
+    prof = {r["dataset"]: r for r in equation_jobs.equation_dataset_profile(spark, sf001).collect()}
+    ver = equation_jobs.verify_equation_answers(spark, sf001)
+    wrong = {r["dataset"]: r["n"] for r in ver.filter("not is_correct").groupBy("dataset").count().withColumnRenamed("count", "n").collect()}
+    valid = {r["dataset"]: r["count"] for r in ver.groupBy("dataset").count().collect()}
+    for d, r in prof.items():
+        assert r["n_valid"] + r["n_invalid"] == r["n_lines"]
+        assert r["n_valid"] >= valid.get(d, 0)
+        assert r["n_repeated"] == r["n_valid"] - r["n_distinct_valid"]
+        assert r["n_wrong"] == wrong.get(d, 0)
+
+
+def test_project_trajectories_match_numpy_pca(spark):
+    from curvelab.operators.projection import project_trajectories
+
+    rng = np.random.default_rng(4)
+    rows = []
+    # Group (1, train): 30 examples over 6 epochs, epoch 50 missing one loss.
+    for ex in range(30):
+        for e in (0, 10, 20, 30, 40, 50):
+            loss = None if (e == 50 and ex == 3) else float(rng.gamma(2.0) * (1 + ex % 4) / (1 + e / 10))
+            rows.append((1, e, "train", ex, loss))
+    # Group (2, val): one epoch only, so y is NULL.
+    rows += [(2, 0, "val", ex, float(ex)) for ex in range(5)]
+    scores = spark.createDataFrame(rows, "run_id bigint, epoch bigint, split string, example_id bigint, loss double")
+    got = {(r["run_id"], r["split"], r["example_id"]): (r["x"], r["y"]) for r in project_trajectories(scores).collect()}
+
+    mat = np.array([[r[4] for r in rows if r[0] == 1 and r[3] == ex and r[1] != 50] for ex in range(30)])
+    centred = mat - mat.mean(axis=0)
+    vals, vecs = np.linalg.eigh(np.cov(centred, rowvar=False))
+    axes = []
+    for k in np.argsort(vals)[::-1][:2]:
+        v = vecs[:, k]
+        axes.append(v if v[np.argmax(np.abs(v))] > 0 else -v)
+    proj = centred @ np.array(axes).T
+    for ex in range(30):
+        gx, gy = got[(1, "train", ex)]
+        assert gx == pytest.approx(proj[ex, 0], rel=1e-6, abs=1e-9)
+        assert gy == pytest.approx(proj[ex, 1], rel=1e-6, abs=1e-9)
+    for ex in range(5):
+        gx, gy = got[(2, "val", ex)]
+        assert gx == pytest.approx(ex - 2.0) and gy is None
