@@ -341,3 +341,68 @@ def test_project_trajectories_match_numpy_pca(spark):
     for ex in range(5):
         gx, gy = got[(2, "val", ex)]
         assert gx == pytest.approx(ex - 2.0) and gy is None
+
+
+def _weight_rows(mats: dict):
+    rows = []
+    for (run, step), layers in mats.items():
+        for idx, (name, m) in enumerate(layers.items()):
+            for r, vals in enumerate(m):
+                rows.append((run, step, name, idx, "linear", r, [float(v) for v in vals]))
+    return rows
+
+
+def test_scaled_distance_matches_numpy(spark):
+    rng = np.random.default_rng(9)
+    shapes = {"transformer.a.weight": (4, 3), "transformer.b.weight": (2, 4)}
+    init = {n: rng.normal(size=s).astype(np.float32) for n, s in shapes.items()}
+    later = {n: (m + rng.normal(scale=0.3, size=m.shape)).astype(np.float32) for n, m in init.items()}
+    rows = _weight_rows({(1, 0): init, (1, 100): later})
+    df = spark.createDataFrame(
+        rows, "run_id bigint, step bigint, param string, param_idx int, kind string, row_idx int, vals array<float>"
+    )
+    for p, q, p_op in ((2.0, 2.0, math.inf), (1.0, math.inf, 1.0), (3.0, 1.5, 2.0)):
+        got = {(r["step"], r["name"]): r for r in weights.scaled_distance(df, p, q, p_op).collect()}
+        for name in shapes:
+            w0 = init[name].astype(np.float64)
+            w = later[name].astype(np.float64)
+            rows_p = np.abs(w - w0).max(axis=1) if p == math.inf else (np.abs(w - w0) ** p).sum(axis=1) ** (1 / p)
+            dist = rows_p.max() if q == math.inf else (rows_p ** q).sum() ** (1 / q)
+            h = w.shape[0] ** (1 - (0 if q == math.inf else 1 / q)) * dist
+            sv = np.linalg.svd(w, compute_uv=False)
+            op = sv.max() if p_op == math.inf else (sv ** p_op).sum() ** (1 / p_op)
+            key = [k for k in got if k[0] == 100 and k[1].endswith(name.split(".")[1] + ".weight")]
+            assert len(key) == 1
+            r = got[key[0]]
+            assert r["h_dist"] == pytest.approx(h, rel=1e-6)
+            assert r["op_norm"] == pytest.approx(op, rel=1e-6)
+            assert r["ratio"] == pytest.approx(h / op, rel=1e-6)
+
+
+def test_generalization_bounds_follow_their_parts(spark, sf001):
+    from curvelab.plans import weight_jobs
+
+    n, input_dim = 4704, 239
+    bounds = {(r["run_id"], r["step"]): r for r in weight_jobs.generalization_bounds(spark, sf001, n, input_dim).collect()}
+    shape = {(r["run_id"], r["step"]): r for r in weight_jobs.model_shape(spark, sf001).collect()}
+    prods = {(r["run_id"], r["step"]): r for r in weight_jobs.complexity_measures(spark, sf001).collect()}
+    r1_parts, r2_parts = {}, {}
+    for r in weight_jobs.scaled_distance(spark, sf001, 2.0, 1.0, math.inf).collect():
+        r1_parts.setdefault((r["run_id"], r["step"]), []).append(r["ratio"])
+    for r in weight_jobs.scaled_distance(spark, sf001, 2.0, 2.0, math.inf).collect():
+        r2_parts.setdefault((r["run_id"], r["step"]), []).append(r["ratio"])
+    assert bounds
+    for key, b in bounds.items():
+        d, big_p = shape[key]["depth"], shape[key]["n_linear_weights"]
+        alpha = math.sqrt(d + math.log(input_dim ** 2))
+        beta = math.log(n) * math.log(big_p)
+        pr = prods[key]
+        assert b["b_l1_inf"] == pytest.approx(alpha * pr["l1_inf"] / math.sqrt(n), rel=1e-9)
+        assert b["b_frobenius"] == pytest.approx(alpha * pr["frobenius"] / math.sqrt(n), rel=1e-9)
+        assert b["b_l3_1p5"] == pytest.approx(alpha * pr["l3_1p5"] / n ** (1 / 3), rel=1e-9)
+        if None in r1_parts[key] or None in r2_parts[key]:
+            continue
+        r1 = sum(x ** (2 / 3) for x in r1_parts[key]) ** 1.5
+        r2 = math.sqrt(sum(x ** 2 for x in r2_parts[key]))
+        assert b["b_spec_l1"] == pytest.approx(beta * pr["spectral"] * r1 / math.sqrt(n), rel=1e-6)
+        assert b["b_spec_fro"] == pytest.approx(d * pr["spectral"] * r2 / math.sqrt(n), rel=1e-6)
