@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvelab.operators import sweeps
-from curvelab.session import scratch_path
+from curvelab.session import cut_lineage, scratch_path
 from curvelab.sources import run_configs, train_log
 from curvelab.sources.tables import read_table
 
@@ -24,7 +24,13 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_configs.parse_run_configs(read_table(spark, data_dir, "runs"))
+    """Parsed run configurations, one row per run, materialized once.
+
+    A filter on ``valid`` would otherwise be pushed below the projection and
+    repeat the text parse once per required setting; every job that joins
+    configurations also reads them from several branches.
+    """
+    return cut_lineage(run_configs.parse_run_configs(read_table(spark, data_dir, "runs")))
 
 
 def ingest_train_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
