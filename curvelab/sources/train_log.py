@@ -106,26 +106,22 @@ def clean_train_log(raw: DataFrame) -> DataFrame:
     key, exact copies included.  Exact copies need no separate distinct:
     they cannot change a maximum.
 
-    The rows are shuffled once, on the output key; both aggregations then
-    run as hash aggregations inside those partitions.  The first takes the
-    maximum of every value per ``logged_at``, which makes ``logged_at``
-    unique per key, so ``max_by`` picks exactly the latest row's values.
-    A key is (almost) unique per raw row, so combining before the shuffle
-    would save little, while a struct maximum would force sorts on both
-    sides of it.
+    Each value is the maximum of a (logged_at, value) pair, which states
+    the rule in one aggregation; Spark runs it sort-based.  Splitting it
+    into per-time maxima and ``max_by`` (hash-based) was measured slower,
+    since a key holds about one row and a hash map of near-unique keys
+    spills to the same sort.
     """
-    keys = ["run_id", "epoch", "side"]
-    names = ["step", *SIDE_COLUMNS]
-    sides = explode_sides(raw).repartition(*keys)
-    per_time = sides.groupBy(*keys, "logged_at").agg(
-        *[F.max(c).alias(c) for c in names],
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    return per_time.groupBy(*keys).agg(
-        F.max_by("step", "logged_at").alias("step"),
+    sides = explode_sides(raw)
+
+    def latest(c: str) -> Column:
+        return F.max(F.struct(F.col("logged_at"), F.col(c)))[c]
+
+    return sides.groupBy("run_id", "epoch", "side").agg(
+        latest("step").alias("step"),
         F.max("logged_at").alias("logged_at"),
-        *[F.max_by(name, "logged_at").alias(name) for name in SIDE_COLUMNS],
-        F.sum("_rows").cast("int").alias("n_copies"),
+        *[latest(name).alias(name) for name in SIDE_COLUMNS],
+        F.count(F.lit(1)).cast("int").alias("n_copies"),
     )
 
 
