@@ -242,3 +242,18 @@ def test_kendall_tau_many_levels_and_runs(spark):
         assert got[name]["p_value"] == pytest.approx(p)
     assert got["flat"]["tau"] is None and got["flat"]["p_value"] is None
     assert got["single"]["n_bins"] == 1 and got["single"]["tau"] is None
+
+
+def test_positions_put_null_values_last(spark):
+    # Odd rows: NULL order values spread through a group over several partitions.
+    rows = [("g", i, None if i % 7 == 0 else float(i % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, id int, v double").repartition(5)
+    got = sorted(
+        (r["pos"], r["v"], r["id"])
+        for r in ordering.with_position(df, ["g"], ["v", "id"], out="pos").collect()
+    )
+    assert [p for p, _, _ in got] == list(range(200))
+    values = [v for _, v, _ in got]
+    n_null = sum(1 for r in rows if r[2] is None)
+    assert values[-n_null:] == [None] * n_null
+    assert values[:-n_null] == sorted(v for v in values if v is not None)
