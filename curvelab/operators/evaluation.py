@@ -95,11 +95,14 @@ def answer_cross_entropy(predictions: DataFrame) -> DataFrame:
 def margin_percentile(predictions: DataFrame) -> DataFrame:
     """5th percentile, minimum and median of the true-token logit margin."""
     tokens = token_scores(predictions).filter(F.col("margin").isNotNull())
+    # The 0-quantile is the minimum (position 0, nothing to interpolate).
     q = group_quantiles(
-        tokens, GROUP_KEYS, "margin", {"margin_p05": 0.05, "margin_median": 0.5}
+        tokens,
+        GROUP_KEYS,
+        "margin",
+        {"margin_p05": 0.05, "margin_min": 0.0, "margin_median": 0.5},
     )
-    low = tokens.groupBy(*GROUP_KEYS).agg(F.min("margin").alias("margin_min"))
-    return q.join(low, list(GROUP_KEYS)).select(
+    return q.select(
         *GROUP_KEYS,
         F.col("n").alias("n_tokens"),
         "margin_p05",
