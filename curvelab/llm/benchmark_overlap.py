@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curvelab.llm.blocks import block_count, byte_column, without
+from curvelab.llm.blocks import block_count, byte_column, small_batches, without
 from curvelab.llm.words import HASH_FACTOR, word_hashes
 from curvelab.session import cut_lineage
 
@@ -159,7 +159,7 @@ def find_benchmark_text(
 
 def _searched(ids: list[str | None], benchmark: Benchmark, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             (row, number, length, item), count = benchmark.occurrences(*byte_column(batch[text_col]))
             spans = [x or [] for x in batch["hit_words"].to_pylist()]
             found = [set(x or ()) for x in batch["item_ids"].to_pylist()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,18 @@ def byte_column(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches with at most ``limit`` bytes in
+    ``column``, or one row; work on a text takes many times its size."""
+    for batch in batches:
+        _, offsets = byte_column(batch[column])
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`byte_column`."""
     return pa.LargeBinaryArray.from_buffers(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvelab.llm.blocks import byte_column, without
+from curvelab.llm.blocks import byte_column, small_batches, without
 
 SLOTS = 4096
 UNKNOWN = "und"
@@ -108,7 +108,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             shares = trigram_shares(*byte_column(batch["_text"]))
             for r, lang in enumerate(batch["_lang"].to_pylist()):
                 sums.setdefault(lang, np.zeros(SLOTS))
@@ -141,7 +141,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     kinds = dict(docs.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             known = np.array([bool(model.languages) and t.is_valid and bool(_LETTER.search(t.as_py())) for t in batch[text_col]], bool)
             names, score = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():

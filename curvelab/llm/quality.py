@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curvelab.llm.blocks import byte_column, without
+from curvelab.llm.blocks import byte_column, small_batches, without
 from curvelab.llm.words import HASH_FACTOR, word_hashes
 
 #: Labelled texts that the model learns from, at most.
@@ -180,7 +180,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             x = text_features(*byte_column(batch["_text"]))
             yield pa.record_batch([batch["doc_id"], batch["_quality"], pa.array(list(x), pa.list_(pa.float64()))], names=["doc_id", "_quality", "x"])
 
@@ -202,7 +202,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text",
     kinds = dict(docs.dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             score = model.scores(text_features(*byte_column(batch[text_col])))
             yield pa.record_batch([*[batch[c] for c in kept], pa.array(score)], names=[*kept, "score"])
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
+from curvelab.llm.blocks import small_batches
+
 #: Shorter payloads are stored again each time.
 REVISIT_BYTES = 100
 SEGMENT_BYTES = 32 << 10
@@ -92,7 +94,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, row = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches, "payload", 1 << 22):
             records = []
             for page in batch.to_pylist():
                 row += 1
@@ -185,7 +187,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     records = parts(False).select(*names, "content", F.lit(True).alias("complete")).union(joined.select(*names, "content", "complete"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "content", 1 << 22):
             found = [http_payload(x.as_py()) for x in batch["content"]]
             complete = [a and b[2] for a, b in zip(batch["complete"].to_pylist(), found)]
             yield pa.record_batch(
