@@ -35,10 +35,14 @@ def equation_text(*parts: Column) -> Column:
 def _pairs(spark: SparkSession, p: int, partitions: int | None = None) -> DataFrame:
     """All ordered residue pairs (a, b), eq_id = a * p + b."""
     algebra.check_modulus(p)
-    df = spark.range(0, p * p, numPartitions=partitions) if partitions else spark.range(p * p)
-    return df.select(
+    return residue_pairs(spark.range(0, p * p, numPartitions=partitions) if partitions else spark.range(p * p), p)
+
+
+def residue_pairs(ids: DataFrame, p: int) -> DataFrame:
+    """The operands that each ``id`` stands for, by exact integer division."""
+    return ids.select(
         F.col("id").alias("eq_id"),
-        F.floor(F.col("id") / p).cast("bigint").alias("a"),
+        F.expr(f"id div {p}").alias("a"),
         F.pmod(F.col("id"), F.lit(p).cast("bigint")).alias("b"),
     )
 
@@ -105,7 +109,7 @@ def modular_division_table(spark: SparkSession, p: int = 97) -> DataFrame:
     """(b * c mod p) / b = c for every c and nonzero b; eq_id = c*(p-1) + (b-1)."""
     algebra.check_modulus(p)
     ids = spark.range(p * (p - 1))
-    c = F.floor(F.col("id") / (p - 1)).cast("bigint")
+    c = F.expr(f"id div {p - 1}")
     b = F.pmod(F.col("id"), F.lit(p - 1).cast("bigint")) + 1
     df = ids.select(F.col("id").alias("eq_id"), c.alias("answer"), b.alias("b"))
     df = df.withColumn("a", algebra.mulmod(F.col("b"), F.col("answer"), p))
@@ -125,7 +129,7 @@ def permutation_table(spark: SparkSession, op: str, degree: int = 5) -> DataFram
         raise ValueError("degree must be between 1 and 10")
     n = math.factorial(degree)
     ids = spark.range(n * n)
-    a = algebra.k_permutation_of_rank(F.floor(F.col("id") / n), degree, degree)
+    a = algebra.k_permutation_of_rank(F.expr(f"id div {n}"), degree, degree)
     b = algebra.k_permutation_of_rank(F.pmod(F.col("id"), F.lit(n).cast("bigint")), degree, degree)
     df = ids.select(F.col("id").alias("eq_id"), a.alias("_a"), b.alias("_b"))
     df = df.withColumn("_c", algebra.PERMUTATION_OPS[op](F.col("_a"), F.col("_b")))

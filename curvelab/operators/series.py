@@ -35,10 +35,6 @@ SERIES_METRICS = {
     "val_accuracy": (VAL, "accuracy"),
 }
 
-# Precision used before sign and tie tests, so that summation order cannot
-# change which rows come out.
-SIGN_DIGITS = 10
-
 
 def metric_series(clean: DataFrame, metric: str) -> DataFrame:
     """(run_id, pos, epoch, y): one side's non-NULL metric, positions 0.. by epoch."""
@@ -76,108 +72,69 @@ def moving_average(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
     )
 
 
-def _rounded(c):
-    return F.round(c, SIGN_DIGITS)
-
-
 def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -> DataFrame:
     """Local minima and maxima of the raw series between direction changes of
     its moving average.
 
-    With avg the moving average (length m) and dir[j] the sign of its step
-    at j (dir[0] = dir[1]), breakpoints are 0, every j where dir changes and
-    m - 1.  For consecutive breakpoint pairs two apart, [B[i-2], B[i]), the
-    point is the first minimum of the raw series if dir[B[i-2] + 1] < 0,
-    else the first maximum.
+    The average of ``k`` values steps in the direction of Y[j+k-1] - Y[j-1],
+    so the raw values give the direction exactly.  Breakpoints are the first
+    position, every change of direction and the last position; a point is the
+    extremum between a breakpoint and the one after the next: the first
+    minimum if the average falls after the breakpoint, else the first maximum.
+
+    Each stretch between neighbouring breakpoints is reduced to its extrema
+    before two stretches are put together, so a long stretch is never joined
+    row by row.
     """
-    # The series and the breakpoints feed several branches; they are written
-    # once to the checkpoint folder instead of being recomputed per branch.
-    series = cut_lineage(metric_series(clean, metric))
-    avg = _moving(series, k).select("run_id", "pos", "avg")
-    m = avg.groupBy("run_id").agg(F.max("pos").alias("_last"))
-    dirs = framed(
-        avg,
-        ["run_id"],
-        "pos",
-        2,
-        1,
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    series = metric_series(clean, metric)
+    ahead, behind = (lambda w, n: F.lead("y", n).over(w)), (lambda w, n: F.lag("y", n).over(w))
+    steps = framed(
+        series, ["run_id"], "pos", 2, k,
         {
-            "_p1": lambda w: F.lag("avg", 1).over(w),
-            "_p2": lambda w: F.lag("avg", 2).over(w),
-            "_n1": lambda w: F.lead("avg", 1).over(w),
+            "_next": lambda w: F.signum(ahead(w, k) - F.col("y")),
+            "_own": lambda w: F.signum((ahead(w, k - 1) if k > 1 else F.col("y")) - behind(w, 1)),
+            "_last": lambda w: F.signum((ahead(w, k - 2) if k > 2 else F.col("y") if k == 2 else behind(w, 1)) - behind(w, 2)),
         },
-    ).join(m, "run_id")
-    step = F.signum(_rounded(F.col("avg") - F.col("_p1")))
-    dir_j = F.when(F.col("pos") == 0, F.signum(_rounded(F.col("_n1") - F.col("avg")))).otherwise(step)
-    dir_prev = F.signum(_rounded(F.col("_p1") - F.col("_p2")))
-    change = (F.col("pos") >= 2) & (dir_j != dir_prev)
-    dirs = cut_lineage(
-        dirs.select("run_id", "pos", "_last", dir_j.alias("dir"), change.alias("_change")).filter(
-            F.col("_last") >= 1
-        )
-    )
-    # Breakpoint entries in list order: (pos, 0) for 0 and changes, (pos, 1) for m - 1.
-    entries = dirs.select(
-        "run_id",
-        "pos",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when((F.col("pos") == 0) | F.col("_change"), F.lit(0)),
-                    F.when(F.col("pos") == F.col("_last"), F.lit(1)),
-                )
-            )
-        ).alias("_sub"),
     )
-    bps = cut_lineage(with_ordinal(entries, ["run_id"], ["pos", "_sub"], out="b", start=0))
-    n_bps = bps.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"))
-    lo = bps.select("run_id", (F.col("b") + 2).alias("i"), F.col("pos").alias("low"))
-    hi = bps.select("run_id", F.col("b").alias("i"), F.col("pos").alias("high"))
-    dir_at = dirs.select("run_id", (F.col("pos") - 1).alias("low"), F.col("dir").alias("_d"))
-    spans = (
-        lo.join(hi, ["run_id", "i"])
-        .filter(F.col("low") < F.col("high"))
-        .join(dir_at, ["run_id", "low"], "left")
-        .select("run_id", "i", "low", "high", (F.col("_d") < 0).alias("_min"))
-    )
-    # Segment s of a raw position: B[s] <= pos < B[s+1]; it lies in spans s+1, s+2.
-    per_pos = bps.groupBy("run_id", "pos").agg(F.count(F.lit(1)).alias("_k"))
-    seg = with_prefix(
-        series.join(per_pos, ["run_id", "pos"], "left").withColumn(
-            "_k", F.coalesce("_k", F.lit(0))
-        ),
-        ["run_id"],
-        "pos",
-        F.col("_k"),
-        "sum",
-        "_cnt",
-    ).join(n_bps, "run_id")
-    member = seg.select(
-        "run_id", "pos", "epoch", "y",
-        F.explode(F.array(F.col("_cnt"), F.col("_cnt") + 1)).alias("i"),
-        "_nb",
-    ).filter((F.col("i") >= 2) & (F.col("i") <= F.col("_nb") - 1))
-    joined = member.join(spans, ["run_id", "i"]).filter(
-        (F.col("pos") >= F.col("low")) & (F.col("pos") < F.col("high"))
+    change = F.coalesce((F.col("pos") >= 2) & (F.col("_own") != F.col("_last")), F.lit(False))
+    placed = with_prefix(steps, ["run_id"], "pos", change.cast("bigint"), "sum", "seg")
+    parts = cut_lineage(
+        placed.groupBy("run_id", "seg").agg(
+            F.max("pos").alias("_end"),
+            F.min_by("_next", "pos").alias("_dir"),
+            F.min(F.struct("y", "pos", "epoch")).alias("_lo"),
+            F.max(F.struct("y", (-F.col("pos")).alias("npos"), "epoch")).alias("_hi"),
+        )
     )
-    best = joined.groupBy("run_id", "i").agg(
-        F.first("_min").alias("_min"),
-        F.min(F.struct("y", "pos", "epoch")).alias("_lo"),
-        F.max(F.struct(F.col("y"), (-F.col("pos")).alias("npos"), F.col("epoch"))).alias("_hi"),
+    # The last position ends the last stretch without belonging to it.
+    ends = parts.groupBy("run_id").agg(F.max("seg").alias("_segs"), F.max("_end").alias("_n"))
+    tail = (
+        placed.join(ends.withColumnRenamed("_segs", "seg"), ["run_id", "seg"]).filter(F.col("pos") < F.col("_n"))
+        .groupBy("run_id", "seg").agg(
+            F.min(F.struct("y", "pos", "epoch")).alias("_lo"),
+            F.max(F.struct("y", (-F.col("pos")).alias("npos"), "epoch")).alias("_hi"),
+        )
     )
-    points = best.select(
-        "run_id",
-        "i",
-        F.when(F.col("_min"), F.col("_lo.epoch")).otherwise(F.col("_hi.epoch")).alias("epoch"),
-        F.when(F.col("_min"), F.col("_lo.y")).otherwise(F.col("_hi.y")).alias("value"),
-        F.when(F.col("_min"), F.lit("min")).otherwise(F.lit("max")).alias("kind"),
+    inner = parts.join(ends, "run_id").filter(F.col("seg") < F.col("_segs"))
+    after = inner.select("run_id", "seg", "_lo", "_hi").union(tail.select("run_id", "seg", "_lo", "_hi")).select(
+        "run_id", (F.col("seg") - 1).alias("seg"), F.col("_lo").alias("_lo2"), F.col("_hi").alias("_hi2")
     )
-    first = points.groupBy("run_id", "epoch").agg(
-        F.min(F.struct("i", "value", "kind")).alias("_p")
+    point = F.when(
+        F.col("_dir") < 0, F.struct(F.least("_lo", "_lo2").alias("p"), F.lit("min").alias("kind"))
+    ).otherwise(
+        F.struct(
+            F.greatest("_hi", "_hi2").alias("p").cast("struct<y:double,pos:bigint,epoch:bigint>").alias("p"),
+            F.lit("max").alias("kind"),
+        )
     )
-    return first.select(
-        "run_id", F.lit(metric).alias("metric"), "epoch",
-        F.col("_p.value").alias("value"), F.col("_p.kind").alias("kind"),
+    return (
+        inner.join(after, ["run_id", "seg"], "left").select("run_id", point.alias("_p"))
+        .select(
+            "run_id", F.lit(metric).alias("metric"), F.col("_p.p.epoch").alias("epoch"),
+            F.col("_p.p.y").alias("value"), F.col("_p.kind").alias("kind"),
+        ).distinct()
     )
 
 
@@ -256,6 +213,13 @@ def rolling_median(kept: DataFrame, k: int = 5, column: str = "phdim_0") -> Data
     return out.select("run_name", "file_path", "line_no", "epoch", column, "median")
 
 
+def _ordered_mean(column: str):
+    """Mean of a bin's 10 to 19 values, added in position order, so that equal
+    bins have equal means whatever order their rows arrive in."""
+    values = F.array_sort(F.collect_list(F.struct("pos", F.col(column).alias("v"))))
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x["v"]) / F.count(F.lit(1))
+
+
 def equal_count_bins(
     dense: DataFrame, target: str = "val_accuracy", column: str = "phdim_0"
 ) -> DataFrame:
@@ -280,8 +244,8 @@ def equal_count_bins(
             F.count(F.lit(1)).cast("int").alias("n_rows"),
             F.min_by("epoch", "pos").alias("first_epoch"),
             F.max_by("epoch", "pos").alias("last_epoch"),
-            F.avg(column).alias(f"mean_{column}"),
-            F.avg(target).alias(f"mean_{target}"),
+            _ordered_mean(column).alias(f"mean_{column}"),
+            _ordered_mean(target).alias(f"mean_{target}"),
         )
     )
 
@@ -300,11 +264,13 @@ def _pairs(c):
     return F.expr(f"cast({c} as bigint) * ({c} - 1) div 2")
 
 
-def kendall_tau(bins: DataFrame, target: str = "val_accuracy", column: str = "phdim_0") -> DataFrame:
+def kendall_tau(
+    bins: DataFrame, target: str = "val_accuracy", column: str = "phdim_0", runs: DataFrame | None = None
+) -> DataFrame:
     """Kendall's tau-b between the bin means of ``column`` and ``target``,
     per run, with a two-sided tie-corrected normal-approximation p-value.
 
-    Bin means are compared after rounding to ``SIGN_DIGITS`` decimals.  The
+    ``runs`` lists runs (``run_name``) that get a row even without bins.  The
     concordance sum is built like a merge-sort inversion count, but as
     Spark aggregations: bins are numbered by (x, y) order, and at level l
     each block of 2^(l+1) consecutive bins splits into a left and a right
@@ -320,8 +286,8 @@ def kendall_tau(bins: DataFrame, target: str = "val_accuracy", column: str = "ph
     pts = bins.select(
         "run_name",
         "bin",
-        F.bround(xcol, SIGN_DIGITS).alias("_x"),
-        F.bround(ycol, SIGN_DIGITS).alias("_y"),
+        F.col(xcol).alias("_x"),
+        F.col(ycol).alias("_y"),
     )
     # The points feed a dozen branches and two range samplings; they are a
     # tenth of the log, so they are materialized once instead of re-derived
@@ -333,6 +299,8 @@ def kendall_tau(bins: DataFrame, target: str = "val_accuracy", column: str = "ph
         F.min("_py").alias("_ylo"), F.max("_py").alias("_yhi"), F.count(F.lit(1)).alias("_t")
     )
     sizes = pts.groupBy("run_name").agg(F.count(F.lit(1)).alias("n_bins"))
+    if runs is not None:
+        sizes = runs.select("run_name").distinct().join(sizes, "run_name", "left").na.fill(0, ["n_bins"])
 
     levels = F.when(
         F.col("n_bins") >= 2,

@@ -67,16 +67,14 @@ def output_store(spark: SparkSession, data_dir: str, out: str | None = None) ->
     epoch and run so epoch and split queries prune and one run's epoch can
     be replaced alone; returns the stored table."""
     out = out or scratch_path(spark, "outputs")
-    preds = predictions(spark, data_dir).dropDuplicates(
-        ["run_id", "epoch", "split", "example_id", "pos"]
-    )
+    preds = predictions(spark, data_dir)
     scores = E.example_scores(preds).select(*E.EXAMPLE_KEYS, "loss", "accuracy")
     write_output_store(preds.join(scores, E.EXAMPLE_KEYS), out)
     return read_output_store(spark, out)
 
 
 def read_output_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return spark.read.parquet(path).filter("example_id is not null").select(
         F.col("run_id").cast("bigint"), F.col("epoch").cast("bigint"), "split",
         "example_id", "pos", "target", "logits", "loss", "accuracy",
     )
@@ -99,9 +97,12 @@ def image_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.classifier_report(classifier_metrics(spark, data_dir))
 
 
-def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat scaled pixels and one-hot labels of well-formed images."""
-    return E.image_features(read_table(spark, data_dir, "images"))
+def image_features(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Flat scaled pixels and one-hot labels of well-formed images; the others
+    are written to ``quarantine`` with a reason."""
+    images = read_table(spark, data_dir, "images")
+    E.malformed_images(images).write.mode("overwrite").parquet(quarantine or scratch_path(spark, "image_quarantine"))
+    return E.image_features(images)
 
 
 def sharpness_scores(spark: SparkSession, data_dir: str) -> DataFrame:

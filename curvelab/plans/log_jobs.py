@@ -121,5 +121,6 @@ def kendall_tau(spark: SparkSession, data_dir: str, target: str = "val_accuracy"
     """Kendall's tau-b between binned dimension and a validation metric."""
     if target not in ("val_accuracy", "val_loss"):
         raise ValueError("target must be 'val_accuracy' or 'val_loss'")
-    bins = series.equal_count_bins(parsed_dense_logs(spark, data_dir), target)
-    return series.kendall_tau(bins, target)
+    dense = parsed_dense_logs(spark, data_dir)
+    runs = dense.filter(F.col("phdim_0").isNotNull() & (F.col("phdim_0") >= 0) & F.col(target).isNotNull())
+    return series.kendall_tau(series.equal_count_bins(dense, target), target, runs=runs)

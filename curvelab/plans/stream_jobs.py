@@ -17,13 +17,15 @@ from curvelab.streaming import metric_store, monitor, topology
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` (or folder of files) as a file stream."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    """The table ``<data_dir>/<name>.parquet``, one file or a folder of files,
+    as a file stream.  A missing table fails here."""
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    # A pattern, because a stream takes a plain path for a folder.
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
 
@@ -66,4 +68,5 @@ def stream_trajectory_topology(
     checkpoint = checkpoint or f"{store}/_checkpoint"
     stream = table_stream(spark, data_dir, "snapshots")
     _run(topology.topology_stream(stream, store, checkpoint, w, alpha))
+    topology.finish_windows(spark, store, w, alpha)
     return topology.emitted_windows(spark, store)

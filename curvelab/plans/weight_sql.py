@@ -71,7 +71,8 @@ SNAPSHOT_DISTANCES = f"""WITH {_POS},
 c AS (SELECT DISTINCT ON (run_id, snap_idx, chunk) run_id, snap_idx, chunk, vals FROM snapshots),
 v AS (SELECT run_id, snap_idx, flatten(list(vals ORDER BY chunk)) AS vec FROM c GROUP BY ALL),
 pairs AS (SELECT a.run_id, a.snap_idx AS snap_i, b.snap_idx AS snap_j
-          FROM p a JOIN p b ON a.run_id = b.run_id AND b.pos > a.pos AND b.pos - a.pos < 50)
+          FROM p a JOIN p b ON a.run_id = b.run_id AND b.pos > a.pos AND b.pos - a.pos < 50
+          WHERE a.run_id IN (SELECT run_id FROM p GROUP BY run_id HAVING count(*) >= 50))
 SELECT pairs.run_id, snap_i, snap_j,
        sqrt(list_sum(list_transform(list_zip(vi.vec, vj.vec),
             lambda t: (coalesce(CAST(t[1] AS DOUBLE), 0) - coalesce(CAST(t[2] AS DOUBLE), 0)) ** 2))) AS dist

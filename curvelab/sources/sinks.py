@@ -3,10 +3,12 @@ partitioned store of scored predictions."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curvelab.session import cut_lineage
 from curvelab.sources.train_log import TRAIN, VAL
 
 DENSE_HEADER = [
@@ -77,19 +79,31 @@ def read_dense_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+STORE_SLICE = ["split", "epoch", "run_id"]
+
+
 def write_output_store(scored: DataFrame, path: str) -> None:
     """Store scored predictions partitioned by split, epoch and run.
 
-    Readers of one epoch and split prune to its folders.  Dynamic partition
-    overwrite replaces only the (split, epoch, run) folders present in
-    ``scored``, so rewriting one run's epoch leaves every other slice as it
-    was.
+    Readers of one epoch and split prune to its folders.  Writing a run's epoch
+    replaces all of it: a split that it had before and that ``scored`` lacks
+    is overwritten by one row without an example, which reading leaves out.
+    Other runs and epochs stay as they were.  Rows are dealt by example too, so
+    one large slice is written by several tasks.
     """
+    try:
+        stored = scored.sparkSession.read.parquet(path).select(*STORE_SLICE).distinct()
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        slices = cut_lineage(scored.select(*STORE_SLICE).distinct())
+        gone = stored.join(slices, ["epoch", "run_id"], "left_semi").join(slices, STORE_SLICE, "left_anti")
+        scored = scored.unionByName(cut_lineage(gone), allowMissingColumns=True)
     (
-        scored.repartition("split", "epoch", "run_id")
-        .sortWithinPartitions("example_id", "pos")
+        scored.repartitionByRange(*STORE_SLICE, "example_id")
+        .sortWithinPartitions(*STORE_SLICE, "example_id", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("split", "epoch", "run_id")
+        .partitionBy(*STORE_SLICE)
         .parquet(path)
     )

@@ -6,7 +6,9 @@ last chunk has arrived); windows are only formed over each run's leading run of
 snapshots, so a window never changes after it is emitted.  After each
 micro-batch the runs it touched get their not-yet-emitted complete
 windows measured and written under the batch id, so a replay rewrites the
-same windows and every window is emitted once.
+same windows and every window is emitted once.  When the input has ended,
+``finish_windows`` emits what could not count as complete before: runs whose
+last chunks are all full, and what follows a missing chunk.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from curvelab.operators.topology import snapshot_positions, trailing_windows, window_measures
 from curvelab.session import cut_lineage
 
+#: Batch id of the windows emitted after the end of the input.
+FINAL = -1
 OUT_SCHEMA = "run_id bigint, end_snap bigint, n_points int, e_alpha double, batch_id bigint"
 
 
@@ -63,7 +67,19 @@ def process_batch(batch: DataFrame, batch_id: int, store: str, w: int, alpha: fl
     batch.write.mode("overwrite").parquet(f"{store}/chunks/batch_id={int(batch_id)}")
     touched = batch.select("run_id").distinct()
     chunks = spark.read.parquet(f"{store}/chunks").drop("batch_id").join(touched, "run_id", "left_semi")
-    ready = complete_prefix(chunks)
+    _emit(complete_prefix(chunks), batch_id, store, w, alpha)
+
+
+def finish_windows(spark: SparkSession, store: str, w: int = 50, alpha: float = 1.0) -> None:
+    """Emit the windows that are left, taking all stored snapshots as complete."""
+    chunks = _read(spark, f"{store}/chunks")
+    if chunks is not None:
+        _emit(chunks.drop("batch_id").dropDuplicates(["run_id", "snap_idx", "chunk"]), FINAL, store, w, alpha)
+
+
+def _emit(ready: DataFrame, batch_id: int, store: str, w: int, alpha: float) -> None:
+    """Measure the windows of ``ready`` that no other batch has emitted."""
+    spark = ready.sparkSession
     # Small tables (one row per snapshot or window) are checkpointed so the
     # plans built on them stay small.
     pos = cut_lineage(snapshot_positions(ready))

@@ -22,34 +22,25 @@ def clean_rows(spark, runs: dict[int, list]):
 
 
 def py_turning_points(y, k):
+    """{(position, kind)} from the definition, directions from raw values."""
     n = len(y)
+    m = n - k + 1
     if n <= k:
-        return {}
-    avg = [sum(y[i:i + k]) / k for i in range(n - k + 1)]
-    m = len(avg)
-    d = [0] * m
-    for j in range(1, m):
-        d[j] = int(np.sign(round(avg[j] - avg[j - 1], 10)))
+        return set()
+    d = [0] + [int(np.sign(y[j + k - 1] - y[j - 1])) for j in range(1, m)]
     d[0] = d[1]
-    bps = [0] + [j for j in range(1, m) if d[j] != d[j - 1]] + [m - 1]
-    out = {}
+    bps = [0] + [j for j in range(1, m) if d[j] != d[j - 1]] + [n - 1]
+    out = set()
     for i in range(2, len(bps)):
         low, high = bps[i - 2], bps[i]
-        if low >= high:
-            continue
-        seg = y[low:high]
-        if d[low + 1] < 0:
-            idx = low + int(np.argmin(seg))
-            kind = "min"
-        else:
-            idx = low + int(np.argmax(seg))
-            kind = "max"
-        out.setdefault(idx, (y[idx], kind))
+        falling = d[low + 1] < 0
+        out.add((low + int((np.argmin if falling else np.argmax)(y[low:high])), "min" if falling else "max"))
     return out
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e-12])
 @pytest.mark.parametrize("k", [1, 2, 3, 5])
-def test_turning_points(spark, k):
+def test_turning_points(spark, k, scale):
     rng = random.Random(k)
     runs = {
         1: [rng.choice([1.0, 2.0, 3.0]) for _ in range(40)],
@@ -58,12 +49,13 @@ def test_turning_points(spark, k):
         4: [1.0, 2.0, 3.0, 2.0, 1.0, 2.0, 3.0],
         5: [1.0, 2.0],
     }
-    df = series.turning_points(clean_rows(spark, runs), "val_accuracy", k)
+    runs = {run: [v * scale for v in y] for run, y in runs.items()}
     got = {}
-    for r in df.collect():
-        got.setdefault(r["run_id"], {})[r["epoch"] // 3] = (r["value"], r["kind"])
+    for r in series.turning_points(clean_rows(spark, runs), "val_accuracy", k).collect():
+        assert r["value"] == runs[r["run_id"]][r["epoch"] // 3]
+        got.setdefault(r["run_id"], set()).add((r["epoch"] // 3, r["kind"]))
     for run, y in runs.items():
-        assert got.get(run, {}) == py_turning_points(y, k), run
+        assert got.get(run, set()) == py_turning_points(y, k), run
 
 
 def test_ordinal_and_prefix_cross_buckets(spark):
@@ -257,3 +249,12 @@ def test_positions_put_null_values_last(spark):
     n_null = sum(1 for r in rows if r[2] is None)
     assert values[-n_null:] == [None] * n_null
     assert values[:-n_null] == sorted(v for v in values if v is not None)
+
+
+def test_kendall_tau_of_small_values_and_short_runs(spark):
+    values = [(e, (e * 7 % 31) * 1e-12, float(e % 13) * 1e-12) for e in range(200)]
+    large = [(e, x * 1e12, y * 1e12) for e, x, y in values]
+    dense = dense_rows(spark, {"small": values, "large": large, "short": values[:6]})
+    got = {r["run_name"]: r for r in series.kendall_tau(series.equal_count_bins(dense), runs=dense).collect()}
+    assert got["small"]["tau"] == pytest.approx(got["large"]["tau"], abs=0.05) and got["small"]["tau"] is not None
+    assert (got["short"]["n_bins"], got["short"]["tau"], got["short"]["p_value"]) == (0, None, None)

@@ -6,6 +6,7 @@ import os
 import pyspark.sql.functions as F
 
 from curvelab.operators import topology
+from curvelab.plans import stream_jobs
 from curvelab.sources.train_log import clean_train_log
 from curvelab.streaming import metric_store, monitor
 from curvelab.streaming import topology as stream_topology
@@ -73,3 +74,30 @@ def test_topology_stream_equals_batch(spark, sf001, tmp_dir):
     want = topology.lifetime_sum(snaps, w)
     assert got.count() == got.select("run_id", "end_snap").distinct().count()
     assert spark_rows(got, digits=8) == spark_rows(want.select(*got.columns), digits=8)
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf001, tmp_dir):
+    for name, order in (("train_log", "logged_at"), ("snapshots", "snap_idx")):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        table.repartitionByRange(3, order).write.parquet(os.path.join(tmp_dir, f"{name}.parquet"))
+    raw = spark.read.parquet(os.path.join(tmp_dir, "train_log.parquet"))
+    for folder in (tmp_dir, sf001):
+        got = stream_jobs.stream_metric_upsert(spark, folder)
+        assert spark_rows(got) == spark_rows(clean_train_log(raw).select(*got.columns))
+    got = stream_jobs.stream_run_monitor(spark, tmp_dir)
+    assert got.count() and spark_rows(got) == spark_rows(monitor.monitor_table(clean_train_log(raw)))
+    got = stream_jobs.stream_trajectory_topology(spark, tmp_dir)
+    want = topology.lifetime_sum(spark.read.parquet(os.path.join(tmp_dir, "snapshots.parquet")))
+    assert got.count() and spark_rows(got, digits=8) == spark_rows(want.select(*got.columns), digits=8)
+
+
+def test_windows_of_full_chunks_and_after_a_gap(spark, tmp_dir):
+    # Run 1 has vectors of exactly one full chunk; run 2 lacks a chunk early on.
+    vals = lambda r, s, n: [float((r * 7 + s * s * 3 + k) % 11) for k in range(n)]
+    rows = [(1, s, 0, vals(1, s, 1024)) for s in range(9)]
+    rows += [(2, s, c, vals(2, s, 1024 if c == 0 else 5)) for s in range(9) for c in (0, 1) if (s, c) != (2, 1)]
+    snaps = spark.createDataFrame(rows, "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
+    snaps.repartitionByRange(3, "snap_idx").write.parquet(os.path.join(tmp_dir, "snapshots.parquet"))
+    got = stream_jobs.stream_trajectory_topology(spark, tmp_dir, w=5)
+    want = topology.lifetime_sum(snaps, 5)
+    assert got.count() == 10 and spark_rows(got, digits=6) == spark_rows(want.select(*got.columns), digits=6)
