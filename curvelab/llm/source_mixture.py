@@ -109,7 +109,7 @@ def mix_sources(
     own, NULL is a source like any other, and a source that has more weight
     than words gives ``repeats`` times its size.
     """
-    docs = without(docs, "source_size", "target", "taken")
+    docs = cut_lineage(without(docs, "source_size", "target", "taken"))
     targets = cut_lineage(source_targets(docs, weights, budget, repeats))
     buckets = max(1, docs.count() // 4096)
     # A source can hold a third of all documents: positions are summed inside
