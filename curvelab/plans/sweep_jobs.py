@@ -165,10 +165,3 @@ def generalization_delay(
         raw, train_log.clean_train_log(raw), configs(spark, data_dir),
         train_threshold, val_threshold,
     )
-
-
-def quarantined_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log rows with neither loss."""
-    return train_log.quarantined_rows(raw_log(spark, data_dir)).select(
-        "run_id", "epoch", "step", "logged_at", "reason"
-    ).withColumn("reason", F.col("reason"))
