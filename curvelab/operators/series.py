@@ -99,7 +99,11 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
         },
     )
     change = F.coalesce((F.col("pos") >= 2) & (F.col("_own") != F.col("_last")), F.lit(False))
-    placed = with_prefix(steps, ["run_id"], "pos", change.cast("bigint"), "sum", "seg")
+    # Written once: the stretches and the shortened last one both start here.
+    placed = cut_lineage(
+        with_prefix(steps, ["run_id"], "pos", change.cast("bigint"), "sum", "seg")
+        .select("run_id", "seg", "pos", "epoch", "y", "_next")
+    )
     parts = cut_lineage(
         placed.groupBy("run_id", "seg").agg(
             F.max("pos").alias("_end"),
