@@ -64,14 +64,3 @@ def vocabulary_tokens(p: int = 97, degree: int = 5) -> list[str]:
 def operator_names() -> Column:
     """A map literal operator token -> dataset name."""
     return F.create_map(*[F.lit(x) for kv in OPERATORS.items() for x in kv])
-
-
-def vocabulary_map(p: int = 97, degree: int = 5) -> Column:
-    """A map literal token -> id for the default-size vocabulary."""
-    tokens = vocabulary_tokens(p, degree)
-    return F.create_map(*[F.lit(x) for i, t in enumerate(tokens) for x in (t, i)])
-
-
-def vocabulary_array(p: int = 97, degree: int = 5) -> Column:
-    """An array literal of the tokens, indexed by id."""
-    return F.array(*[F.lit(t) for t in vocabulary_tokens(p, degree)])

@@ -8,10 +8,10 @@ only small rows cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curvelab.functions.catalog import vocabulary_array
+from curvelab.functions.vocabulary import token_of_id
 from curvelab.operators.ordering import group_quantiles
 
 EXAMPLE_KEYS = ["run_id", "epoch", "split", "example_id"]
@@ -39,11 +39,7 @@ def token_loss(logits: Column, target: Column, top: Column | None = None) -> Col
 
 
 def token_scores(predictions: DataFrame) -> DataFrame:
-    """One small row per prediction row: loss, right, predicted id, margin.
-
-    Rows repeated with the same key are copies; they are kept once by
-    taking the first row of each key after the reduction to small rows.
-    """
+    """One small row per prediction row: loss, right, predicted id, margin."""
     logits, target, top = F.col("logits"), F.col("target"), F.col("_top")
     pred = F.when(~F.col("_nan"), (F.array_position(logits, top) - 1).cast("int"))
     others = F.filter(logits, lambda x, i: i != target)
@@ -56,14 +52,13 @@ def token_scores(predictions: DataFrame) -> DataFrame:
         F.array_max("logits").alias("_top"),
         _has_nan(F.col("logits")).alias("_nan"),
     )
-    small = prepared.select(
+    return prepared.select(
         *EXAMPLE_KEYS, "pos", "target",
         token_loss(logits, target, top).alias("loss"),
         F.coalesce(pred == target, F.lit(False)).alias("right"),
         pred.alias("predicted_id"),
         margin.alias("margin"),
     )
-    return small.dropDuplicates([*EXAMPLE_KEYS, "pos"])
 
 
 def example_scores(predictions: DataFrame) -> DataFrame:
@@ -76,6 +71,27 @@ def example_scores(predictions: DataFrame) -> DataFrame:
     )
 
 
+def scored_predictions(predictions: DataFrame) -> DataFrame:
+    """Every prediction row with its example's loss and accuracy.
+
+    Rows are range-partitioned in the order a partitioned writer wants, which
+    also keeps an example together, so logits are shuffled once.
+    """
+    order = ["split", "epoch", "run_id", "example_id"]
+    logits = F.col("logits")
+    rows = predictions.repartitionByRange(*order).withColumn("_top", F.array_max(logits))
+    example = Window.partitionBy(*order)
+    loss = token_loss(logits, F.col("target"), F.col("_top"))
+    right = F.coalesce(first_argmax(logits) == F.col("target"), F.lit(False))
+    rows = rows.withColumn("_loss", loss).withColumn("_right", right)
+    whole = F.count("_loss").over(example) == F.count(F.lit(1)).over(example)
+    return (
+        rows.withColumn("loss", F.when(whole, F.avg("_loss").over(example)))
+        .withColumn("accuracy", F.when(F.bool_and("_right").over(example), F.lit(100.0)).otherwise(F.lit(0.0)))
+        .drop("_top", "_loss", "_right")
+    )
+
+
 def exact_match_accuracy(scores: DataFrame) -> DataFrame:
     return scores.groupBy(*GROUP_KEYS).agg(
         F.count(F.lit(1)).alias("n_examples"),
@@ -113,7 +129,6 @@ def margin_percentile(predictions: DataFrame) -> DataFrame:
 
 def decode_predictions(predictions: DataFrame, p: int = 97, degree: int = 5) -> DataFrame:
     """Predicted answer tokens as text beside the true answer text."""
-    vocab = vocabulary_array(p, degree)
     tokens = token_scores(predictions)
     per_example = tokens.groupBy(*EXAMPLE_KEYS).agg(
         F.array_sort(F.collect_list(F.struct("pos", "predicted_id", "target"))).alias("_t")
@@ -122,7 +137,7 @@ def decode_predictions(predictions: DataFrame, p: int = 97, degree: int = 5) ->
     true_ids = F.transform(F.col("_t"), lambda s: s["target"])
 
     def word(i: Column) -> Column:
-        return F.try_element_at(vocab, i + 1)
+        return token_of_id(i, p, degree)
 
     predicted = F.when(
         F.forall(pred_ids, lambda i: i.isNotNull()),
@@ -213,7 +228,7 @@ def classifier_metrics(outputs: DataFrame, images: DataFrame) -> DataFrame:
     labels = images.select("image_id", "label").filter(
         F.col("label").between(0, N_CLASSES - 1)
     )
-    rows = outputs.dropDuplicates(["run_id", "epoch", "image_id"]).join(labels, "image_id")
+    rows = outputs.join(labels, "image_id")
     out = F.transform(F.col("outputs"), lambda x: x.cast("double"))
     sq = F.aggregate(
         F.transform(out, lambda x, i: F.pow(x - F.when(i == F.col("label"), 1.0).otherwise(0.0), 2)),

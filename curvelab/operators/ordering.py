@@ -57,7 +57,7 @@ def with_ordinal(
             Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c).asc_nulls_last() for c in order])
         ),
     )
-    counts = local.groupBy(*keys, _BUCKET).agg(F.max("_local").alias("_n"))
+    counts = tmp.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -195,7 +195,7 @@ def with_position(
             Window.partitionBy(*keys, _PART).orderBy(*[F.col(c).asc_nulls_last() for c in order])
         ),
     )
-    counts = local.groupBy(*keys, _PART).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy(*keys, _PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
@@ -216,33 +216,49 @@ def group_quantiles(
     """Exact quantiles of ``value`` per group with linear interpolation
     between order statistics (position q * (n - 1)), NULL values ignored.
 
-    Unlike ``percentile``, no group's values are held in one buffer: each
-    row gets its position from :func:`with_position`, and only the two rows
+    Unlike ``percentile``, no group's values are held in one buffer.  Rows
+    are first counted per distinct value, so ties cost one row however many
+    they are; the distinct values are range-partitioned, and only the two
     around each wanted position are kept.  Returns one row per group with
     ``n`` and one column per name in ``quantiles``.
     """
     keys = list(keys)
-    rows = df.select(*keys, value).filter(F.col(value).isNotNull())
-    ranked = with_position(rows, keys, [value], out="_pos")
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    # Written once, because the sampled range bounds need not repeat.
+    ranged = cut_lineage(
+        counted.repartitionByRange(*keys, value).withColumn(_PART, F.spark_partition_id())
+    )
+    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    parts = (
+        ranged.groupBy(*keys, _PART).agg(F.sum("_w").alias("_in_part"))
+        .withColumn("_off", F.coalesce(F.sum("_in_part").over(before), F.lit(0)))
+        .withColumn("n", F.sum("_in_part").over(whole))
+    )
     wanted = []
     for name, q in quantiles.items():
         h = F.lit(float(q)) * (F.col("n") - 1)
         lo = F.floor(h).cast("bigint")
         hi = F.least(lo + 1, F.col("n") - 1)
-        wanted.append(
-            F.struct(F.lit(name).alias("_q"), lo.alias("_lo"), hi.alias("_hi"), (h - lo).alias("_frac"))
+        for side, at in enumerate((lo, hi)):
+            wanted.append(
+                F.struct(
+                    F.lit(name).alias("_q"), F.lit(side).alias("_side"),
+                    (at - F.col("_off")).alias("_pos"), (h - lo).alias("_frac"),
+                )
+            )
+    marks = parts.select(*keys, _PART, "n", "_in_part", F.explode(F.array(*wanted)).alias("_m")).select(
+        *keys, _PART, "n", "_in_part", "_m.*"
+    ).filter((F.col("_pos") >= 0) & (F.col("_pos") < F.col("_in_part")))
+    upto = F.sum("_w").over(Window.partitionBy(*keys, _PART).orderBy(value))
+    picked = (
+        ranged.withColumn("_end", upto).join(marks, [*keys, _PART])
+        .filter((F.col("_pos") < F.col("_end")) & (F.col("_pos") >= F.col("_end") - F.col("_w")))
+        .groupBy(*keys, "n", "_q", "_frac")
+        .agg(
+            F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_vlo"),
+            F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_vhi"),
         )
-    marks = sizes.select(*keys, "n", F.explode(F.array(*wanted)).alias("_w")).select(
-        *keys, "n", "_w.*"
-    )
-    at = marks.select(*keys, "n", "_q", "_frac", F.col("_lo").alias("_pos"), F.lit(0).alias("_side"))
-    at = at.unionByName(
-        marks.select(*keys, "n", "_q", "_frac", F.col("_hi").alias("_pos"), F.lit(1).alias("_side"))
-    )
-    picked = at.join(ranked, [*keys, "_pos"]).groupBy(*keys, "n", "_q", "_frac").agg(
-        F.max(F.when(F.col("_side") == 0, F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == 1, F.col(value))).alias("_vhi"),
     )
     interp = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
     interp = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(interp)

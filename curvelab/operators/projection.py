@@ -2,19 +2,22 @@
 
 For each (run, split) the examples' loss vectors over the epochs that
 every example has are centred per epoch; the covariance over epochs is
-summed from per-example outer products (partially aggregated, so it costs
-one small row per epoch pair per partition), its top two eigenvectors are
-found from that E x E matrix, and every example is projected by a join on
+summed from one matrix product per batch of examples, its top two eigenvectors
+are found from that E x E matrix, and every example is projected by a join on
 epoch.  No step holds a group's examples together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curvelab.session import cut_lineage
+
 GROUP = ["run_id", "split"]
 
 
@@ -32,6 +35,17 @@ def _kept_values(scores: DataFrame) -> DataFrame:
     return scores.select(*GROUP, "example_id", "epoch", "loss").join(kept, [*GROUP, "epoch"])
 
 
+def _batch_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per group and batch of examples, the products of all pairs of epochs
+    summed over the examples.  All examples of a group have the same epochs."""
+    for batch in batches:
+        for (run_id, split), part in batch.groupby(GROUP, dropna=False):
+            epochs = np.asarray(part["epochs"].iloc[0])
+            c = np.stack(part["c"].to_numpy())
+            i, j = np.meshgrid(epochs, epochs, indexing="ij")
+            yield pd.DataFrame({"run_id": run_id, "split": split, "i": i.ravel(), "j": j.ravel(), "v": (c.T @ c).ravel()})
+
+
 def _top_axes(pdf: pd.DataFrame) -> pd.DataFrame:
     """Top-two unit eigenvectors of one group's covariance, sign-fixed so the
     entry of largest magnitude is positive (first such on ties)."""
@@ -56,31 +70,18 @@ def _top_axes(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def project_trajectories(scores: DataFrame) -> DataFrame:
     """Two principal-component coordinates of each example's loss trajectory."""
+    # Scores are read by every step below.
+    scores = cut_lineage(scores.select(*GROUP, "example_id", "epoch", "loss"))
     values = _kept_values(scores)
     means = values.groupBy(*GROUP, "epoch").agg(F.avg("loss").alias("_mu"))
     centred = values.join(means, [*GROUP, "epoch"]).select(
         *GROUP, "example_id", "epoch", (F.col("loss") - F.col("_mu")).alias("c")
     )
     per_example = centred.groupBy(*GROUP, "example_id").agg(
-        F.collect_list(F.struct("epoch", "c")).alias("_v")
-    )
-    outer = per_example.select(
-        *GROUP,
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "_v",
-                    lambda a: F.transform(
-                        F.col("_v"),
-                        lambda b: F.struct(
-                            a["epoch"].alias("i"), b["epoch"].alias("j"), (a["c"] * b["c"]).alias("v")
-                        ),
-                    ),
-                )
-            )
-        ).alias("_p"),
-    ).select(*GROUP, "_p.i", "_p.j", "_p.v")
-    cov = outer.groupBy(*GROUP, "i", "j").agg(F.sum("v").alias("v"))
+        F.array_sort(F.collect_list(F.struct("epoch", "c"))).alias("_v")
+    ).select(*GROUP, F.col("_v.epoch").alias("epochs"), F.col("_v.c").alias("c"))
+    products = per_example.mapInPandas(_batch_products, "run_id bigint, split string, i bigint, j bigint, v double")
+    cov = products.groupBy(*GROUP, "i", "j").agg(F.sum("v").alias("v"))
     axes = cov.groupBy(*GROUP).applyInPandas(
         _top_axes, "run_id bigint, split string, epoch bigint, axis int, w double"
     )

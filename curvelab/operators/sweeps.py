@@ -228,8 +228,10 @@ def metric_curves(clean: DataFrame, by: str = "epoch", budget: int = 0) -> DataF
     long = _long_metrics(clean, CURVE_METRICS).withColumn("x", _x(by))
     if budget > 0:
         long = long.filter(F.col("x") <= budget)
-    # A metric has one clean row per epoch, so the epoch is unique in each
-    # group and max_by is exact (and hash-aggregatable).
+    # A metric has one clean row per epoch: by epoch there is nothing to merge,
+    # and by step max_by is exact (and hash-aggregatable).
+    if by == "epoch":
+        return long.select("run_id", "metric", "x", F.col("value").alias("y"))
     return long.groupBy("run_id", "metric", "x").agg(F.max_by("value", "epoch").alias("y"))
 
 
@@ -272,22 +274,21 @@ def complete_runs(raw: DataFrame, clean: DataFrame, required: int = 50) -> DataF
 
 
 def align_train_val(clean: DataFrame) -> DataFrame:
-    """The i-th train row of a run beside its i-th validation row."""
-    t = side_ordinals(clean, TRAIN).select(
-        "run_id", "ordinal",
-        F.col("epoch").alias("train_epoch"),
-        F.col("loss").alias("train_loss"),
-        F.col("accuracy").alias("train_accuracy"),
-    )
-    v = side_ordinals(clean, VAL).select(
-        "run_id", "ordinal",
-        F.col("epoch").alias("val_epoch"),
-        F.col("loss").alias("val_loss"),
-        F.col("accuracy").alias("val_accuracy"),
-    )
-    return t.join(v, ["run_id", "ordinal"]).select(
-        "run_id", "ordinal", "train_epoch", "val_epoch",
-        "train_loss", "train_accuracy", "val_loss", "val_accuracy",
+    """The i-th train row of a run beside its i-th validation row.
+
+    Both sides are numbered in one pass and meet in an aggregation.
+    """
+    rows = clean.select("run_id", "side", "epoch", "loss", "accuracy")
+    numbered = with_ordinal(rows, ["run_id", "side"], ["epoch"], out="ordinal")
+    row = F.struct("epoch", "loss", "accuracy")
+    both = numbered.groupBy("run_id", "ordinal").agg(
+        F.max(F.when(F.col("side") == TRAIN, row)).alias("t"),
+        F.max(F.when(F.col("side") == VAL, row)).alias("v"),
+    )
+    return both.filter(F.col("t").isNotNull() & F.col("v").isNotNull()).select(
+        "run_id", "ordinal", F.col("t.epoch").alias("train_epoch"), F.col("v.epoch").alias("val_epoch"),
+        F.col("t.loss").alias("train_loss"), F.col("t.accuracy").alias("train_accuracy"),
+        F.col("v.loss").alias("val_loss"), F.col("v.accuracy").alias("val_accuracy"),
     )
 
 

@@ -67,9 +67,7 @@ def output_store(spark: SparkSession, data_dir: str, out: str | None = None) ->
     epoch and run so epoch and split queries prune and one run's epoch can
     be replaced alone; returns the stored table."""
     out = out or scratch_path(spark, "outputs")
-    preds = predictions(spark, data_dir)
-    scores = E.example_scores(preds).select(*E.EXAMPLE_KEYS, "loss", "accuracy")
-    write_output_store(preds.join(scores, E.EXAMPLE_KEYS), out)
+    write_output_store(E.scored_predictions(predictions(spark, data_dir)), out, arranged=True)
     return read_output_store(spark, out)
 
 

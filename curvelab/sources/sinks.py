@@ -82,14 +82,15 @@ def read_dense_csv(spark: SparkSession, path: str) -> DataFrame:
 STORE_SLICE = ["split", "epoch", "run_id"]
 
 
-def write_output_store(scored: DataFrame, path: str) -> None:
+def write_output_store(scored: DataFrame, path: str, arranged: bool = False) -> None:
     """Store scored predictions partitioned by split, epoch and run.
 
     Readers of one epoch and split prune to its folders.  Writing a run's epoch
     replaces all of it: a split that it had before and that ``scored`` lacks
     is overwritten by one row without an example, which reading leaves out.
     Other runs and epochs stay as they were.  Rows are dealt by example too, so
-    one large slice is written by several tasks.
+    one large slice is written by several tasks; ``arranged`` says that they
+    are already range-partitioned in that order.
     """
     try:
         stored = scored.sparkSession.read.parquet(path).select(*STORE_SLICE).distinct()
@@ -100,7 +101,7 @@ def write_output_store(scored: DataFrame, path: str) -> None:
         gone = stored.join(slices, ["epoch", "run_id"], "left_semi").join(slices, STORE_SLICE, "left_anti")
         scored = scored.unionByName(cut_lineage(gone), allowMissingColumns=True)
     (
-        scored.repartitionByRange(*STORE_SLICE, "example_id")
+        (scored if arranged else scored.repartitionByRange(*STORE_SLICE, "example_id"))
         .sortWithinPartitions(*STORE_SLICE, "example_id", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

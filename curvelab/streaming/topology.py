@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvelab.operators.topology import snapshot_positions, trailing_windows, window_measures
+from curvelab.operators.topology import lifetime_sum, snapshot_positions, trailing_windows
 from curvelab.session import cut_lineage
 
 #: Batch id of the windows emitted after the end of the input.
@@ -97,7 +97,7 @@ def _emit(ready: DataFrame, batch_id: int, store: str, w: int, alpha: float) ->
     )
     keep = pos.join(first, "run_id").filter(F.col("pos") >= F.col("_lo")).select("run_id", "snap_idx")
     subset = cut_lineage(ready.join(keep, ["run_id", "snap_idx"], "left_semi"))
-    measured = window_measures(subset, w, alpha).select("run_id", "end_snap", "n_points", "e_alpha")
+    measured = lifetime_sum(subset, w, alpha)
     new = measured.join(pending.select("run_id", "end_snap"), ["run_id", "end_snap"], "left_semi")
     new.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
         f"{store}/windows/batch_id={int(batch_id)}"
