@@ -66,7 +66,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     spark = batch.sparkSession
     metric_store.write_batch(batch, batch_id, store)
     touched = batch.select("run_id").distinct()
-    clean = metric_store.current_table(spark, store).join(touched, "run_id", "left_semi")
+    clean = metric_store.current_table(spark, store, touched)
     stopped = monitor_table(clean).filter(F.col("stop_epoch").isNotNull())
     seen = _events(spark, store, batch_id).select("run_id")
     new = stopped.join(seen, "run_id", "left_anti").select(

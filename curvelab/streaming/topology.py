@@ -2,11 +2,12 @@
 
 Chunks are stored per micro-batch id.  A snapshot counts once it has as
 many chunks as the run's snapshots have (known once some snapshot's short
-last chunk has arrived); windows are only formed over each run's leading run of complete
-snapshots, so a window never changes after it is emitted.  After each
-micro-batch the runs it touched get their not-yet-emitted complete
-windows measured and written under the batch id, so a replay rewrites the
-same windows and every window is emitted once.  When the input has ended,
+last chunk has arrived); windows are only formed over each run's leading run of
+complete snapshots.  After each micro-batch the runs it touched get their
+not-yet-emitted complete windows measured and written under the batch id, so a
+replay rewrites the same windows.  Snapshots that arrive in order give each
+window once.  One that arrives after later snapshots changes the members of
+windows around it; those are measured again and replace what was emitted.  When the input has ended,
 ``finish_windows`` emits what could not count as complete before: runs whose
 last chunks are all full, and what follows a missing chunk.
 """
@@ -22,7 +23,7 @@ from curvelab.session import cut_lineage
 
 #: Batch id of the windows emitted after the end of the input.
 FINAL = -1
-OUT_SCHEMA = "run_id bigint, end_snap bigint, n_points int, e_alpha double, batch_id bigint"
+OUT_SCHEMA = "run_id bigint, end_snap bigint, n_points int, e_alpha double, members_hash bigint, batch_id bigint"
 
 
 def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -84,10 +85,9 @@ def _emit(ready: DataFrame, batch_id: int, store: str, w: int, alpha: float) ->
     # plans built on them stay small.
     pos = cut_lineage(snapshot_positions(ready))
     emitted = _read(spark, f"{store}/windows", OUT_SCHEMA).filter(F.col("batch_id") != int(batch_id))
-    done = emitted.select("run_id", "end_snap")
-    pending = cut_lineage(
-        trailing_windows(ready, w, pos=pos).join(done, ["run_id", "end_snap"], "left_anti")
-    )
+    made_of = ["run_id", "end_snap", "members_hash"]
+    windows = trailing_windows(ready, w, pos=pos).withColumn("members_hash", F.xxhash64("members"))
+    pending = cut_lineage(windows.join(emitted.select(*made_of), made_of, "left_anti"))
     # The members of pending windows are a contiguous stretch of each run.
     first = (
         pending.select("run_id", F.explode("members").alias("snap_idx"))
@@ -98,7 +98,7 @@ def _emit(ready: DataFrame, batch_id: int, store: str, w: int, alpha: float) ->
     keep = pos.join(first, "run_id").filter(F.col("pos") >= F.col("_lo")).select("run_id", "snap_idx")
     subset = cut_lineage(ready.join(keep, ["run_id", "snap_idx"], "left_semi"))
     measured = lifetime_sum(subset, w, alpha)
-    new = measured.join(pending.select("run_id", "end_snap"), ["run_id", "end_snap"], "left_semi")
+    new = measured.join(pending.select(*made_of), ["run_id", "end_snap"])
     new.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
         f"{store}/windows/batch_id={int(batch_id)}"
     )
@@ -117,5 +117,8 @@ def topology_stream(
 
 
 def emitted_windows(spark: SparkSession, store: str) -> DataFrame:
+    """The latest measure of every window."""
     out = _read(spark, f"{store}/windows", OUT_SCHEMA)
-    return out.select("run_id", "end_snap", "n_points", "e_alpha")
+    order = F.struct(F.col("batch_id") == FINAL, "batch_id")
+    latest = out.groupBy("run_id", "end_snap").agg(F.max_by(F.struct("n_points", "e_alpha"), order).alias("_m"))
+    return latest.select("run_id", "end_snap", "_m.n_points", "_m.e_alpha")

@@ -101,3 +101,31 @@ def test_windows_of_full_chunks_and_after_a_gap(spark, tmp_dir):
     got = stream_jobs.stream_trajectory_topology(spark, tmp_dir, w=5)
     want = topology.lifetime_sum(snaps, 5)
     assert got.count() == 10 and spark_rows(got, digits=6) == spark_rows(want.select(*got.columns), digits=6)
+
+
+def test_store_folds_old_batches(spark, sf001, tmp_dir, monkeypatch):
+    monkeypatch.setattr(metric_store, "FOLD", 2)
+    raw = spark.read.parquet(os.path.join(sf001, "train_log.parquet"))
+    store = os.path.join(tmp_dir, "store")
+    part = lambda k: raw.filter(F.pmod(F.xxhash64("run_id", "epoch", "logged_at"), F.lit(5)) == k)
+    for k in (0, 1, 2, 3, 4, 4):  # the last batch comes twice, as after a restart
+        metric_store.write_batch(part(k), k, store)
+    files = metric_store.read_partials(spark, store).inputFiles()
+    assert {f.split("/")[-2] for f in files} == {"batch_id=4", "upto=4"}
+    want = clean_train_log(raw)
+    got = metric_store.current_table(spark, store)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    some = want.select("run_id").distinct().orderBy("run_id").limit(2)
+    got = metric_store.current_table(spark, store, some)
+    assert spark_rows(got) == spark_rows(want.join(some, "run_id", "left_semi").select(*got.columns))
+
+
+def test_a_late_snapshot_corrects_emitted_windows(spark, tmp_dir):
+    rows = [(1, s, 0, [float((s * s) % 17), float(s % 5)]) for s in range(18)]
+    snaps = spark.createDataFrame(rows, "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
+    store = os.path.join(tmp_dir, "store")
+    for batch_id, (low, high) in enumerate([(0, 6), (12, 18), (6, 12)]):
+        stream_topology.process_batch(snaps.filter(F.col("snap_idx").between(low, high - 1)), batch_id, store, 5, 1.0)
+    got = stream_topology.emitted_windows(spark, store)
+    assert got.count() == 14
+    assert spark_rows(got, digits=8) == spark_rows(topology.lifetime_sum(snaps, 5).select(*got.columns), digits=8)
