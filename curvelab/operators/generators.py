@@ -21,7 +21,6 @@ from curvelab.functions.catalog import (
     MIX_TOKEN,
     MODULAR_TOKENS,
     PARITY_TOKENS,
-    PERMUTATION_TOKENS,
     POLYNOMIAL_TOKENS,
     POWER_TOKENS,
 )
