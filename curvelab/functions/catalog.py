@@ -50,7 +50,6 @@ MIX_TOKEN = "(x._value//y)if(y._value%2==1)else(x-y)_mod_97"
 MODULAR_TOKENS = ["+", "-", "*"]
 POWER_TOKENS = ["**2+", "**3+"]
 PARITY_TOKENS = ["+*", "+-"]
-PERMUTATION_TOKENS = ["s5", "s5conj", "s5aba"]
 LIST_TOKENS = ["sort", "reverse", "copy"]
 
 

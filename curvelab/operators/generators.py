@@ -220,5 +220,4 @@ __all__ = [
     "k_permutations",
     "list_tasks",
     "keep_named",
-    "PERMUTATION_TOKENS",
 ]
