@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curvelab.functions.schedule import scheduled_lr
-from curvelab.operators.ordering import with_ordinal, with_prefix
-from curvelab.sources.run_configs import ARCHITECTURE, valid_runs
+from curvelab.functions.text import entry_value
+from curvelab.operators.ordering import group_quantiles, with_ordinal, with_prefix
+from curvelab.session import cut_lineage
+from curvelab.sources.run_configs import ARCHITECTURE, parse_run_configs, raw_config_values, valid_runs
 from curvelab.sources.train_log import METRICS, TRAIN, VAL, null_nan, sides_of
 
 GROUP = [*ARCHITECTURE, "train_data_pct"]
@@ -539,3 +541,65 @@ def learning_rate_column(clean: DataFrame, configs: DataFrame) -> DataFrame:
         F.col("learning_rate").alias("logged_lr"),
         (lr - F.col("learning_rate")).alias("difference"),
     )
+
+
+def sweep_status(clean: DataFrame, runs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Where every launched run stands.
+
+    ``stops`` is the result of ``stopping_point``.  A run without clean rows is
+    ``not started``; one that stopped has the reason; one that reached its
+    limit of epochs or steps is at its ``limit``, any other ``unfinished``.
+    """
+    entries = F.col("entries")
+    limits = raw_config_values(runs).select(
+        "run_id",
+        F.coalesce(entry_value(entries, "max_epochs").try_cast("bigint"), F.lit(100_000)).alias("_epochs"),
+        F.coalesce(entry_value(entries, "max_steps").try_cast("bigint"), F.lit(1_000_000)).alias("_steps"),
+    )
+    last = clean.groupBy("run_id").agg(
+        F.max("epoch").alias("last_epoch"), F.max("step").alias("last_step"), F.max("logged_at").alias("last_logged_at")
+    )
+    at_limit = (F.col("last_epoch") + 1 >= F.col("_epochs")) | (F.col("last_step") >= F.col("_steps"))
+    state = (
+        F.when(F.col("last_epoch").isNull(), "not started")
+        .when(F.col("reason") == "threshold", "generalized")
+        .when(F.col("reason") == "patience", "patience")
+        .when(at_limit, "limit")
+        .otherwise("unfinished")
+    )
+    return (
+        parse_run_configs(runs).select("run_id", "run_name", "valid")
+        .join(limits, "run_id", "left").join(last, "run_id", "left")
+        .join(stops.select("run_id", "reason"), "run_id", "left")
+        .select("run_id", "run_name", "valid", state.alias("state"), "last_epoch", "last_step", "last_logged_at")
+    )
+
+
+def setting_effects(runs: DataFrame, stops: DataFrame) -> DataFrame:
+    """How many runs with each value of each setting generalized, and when.
+
+    ``stops`` is the result of ``stopping_point``; runs outside it do not
+    count.  Values are compared as text, true and false in lower case.
+    """
+    value = F.col("_e.value")
+    settings = raw_config_values(runs).select("run_id", F.explode("entries").alias("_e")).select(
+        "run_id", F.col("_e.key").alias("setting"),
+        F.when(F.lower(value).isin("true", "false"), F.lower(value)).otherwise(value).alias("value"),
+    ).filter(F.col("value").isNotNull())
+    keys = ["setting", "value"]
+    counted = cut_lineage(settings.join(stops, "run_id"))
+    generalized = F.col("reason") == "threshold"
+    totals = counted.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count(F.when(generalized, 1)).alias("n_generalized")
+    )
+    stopped = counted.filter(generalized).select(
+        *keys, F.explode(F.create_map(F.lit("epoch"), "stop_epoch", F.lit("step"), "stop_step")).alias("_axis", "_at")
+    ).withColumn("_at", F.col("_at").cast("double"))
+    middle = group_quantiles(stopped, [*keys, "_axis"], "_at", {"median": 0.5}).groupBy(*keys).agg(
+        F.max(F.when(F.col("_axis") == "epoch", F.col("median"))).alias("median_epoch"),
+        F.max(F.when(F.col("_axis") == "step", F.col("median"))).alias("median_step"),
+    )
+    return totals.join(middle, keys, "left").select(
+        *keys, "n_runs", "n_generalized", (100.0 * F.col("n_generalized") / F.col("n_runs")).alias("generalized_pct"),
+        "median_epoch", "median_step",
+    )

@@ -22,6 +22,7 @@ from curvelab.functions.catalog import (
     operator_names,
 )
 from curvelab.operators import generators as G
+from curvelab.operators import training_sets
 from curvelab.plans.sweep_jobs import configs
 from curvelab.session import cut_lineage, scratch_path
 from curvelab.sources.equations import vocabulary
@@ -165,3 +166,18 @@ def export_equation_files(
         .text(f"{out}/tokens")
     )
     return lines.select("dataset", (F.col("eq_id") + 1).alias("line_no"), "text")
+
+
+def sweep_training_sets(
+    spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0, p: int = 97, degree: int = 5
+) -> DataFrame:
+    """The training and validation equations of every run of the sweep.
+
+    Runs whose configuration gives none go to ``{out}/quarantine`` with the
+    reason.
+    """
+    out = out or scratch_path(spark, "training_sets")
+    runs = configs(spark, data_dir)
+    unusable = runs.withColumn("reason", training_sets.unusable_reason()).filter(F.col("reason").isNotNull())
+    unusable.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return training_sets.training_sets(runs, seed, p, degree)

@@ -35,6 +35,18 @@ def stopping_point(
     return series.stopping_point(clean_log(spark, data_dir), threshold, patience)
 
 
+def sweep_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which launched runs are finished and why, and which are left to run."""
+    clean = clean_log(spark, data_dir)
+    return sweeps.sweep_status(clean, read_table(spark, data_dir, "runs"), series.stopping_point(clean))
+
+
+def setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each value of each setting, how many runs generalized and how fast."""
+    stops = series.stopping_point(clean_log(spark, data_dir))
+    return sweeps.setting_effects(read_table(spark, data_dir, "runs"), stops)
+
+
 def metric_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of duplicates, re-logged epochs, late rows and NaN per run."""
     return sweeps.metric_log_quality(raw_log(spark, data_dir), read_table(spark, data_dir, "runs"))
