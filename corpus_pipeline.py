@@ -32,7 +32,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of smallest id of each near-duplicate group."""
-    return near_duplicates.one_per_group(docs, near_duplicates.near_duplicate_groups(docs)).select(*COLUMNS)
+    return near_duplicates.one_per_group(docs.select(*COLUMNS))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,10 +50,14 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mixture takes, once for each time: ``copy``
-    counts from 1, and the last copy of a source's last document may be cut."""
-    sized = docs.select("doc_id", "source", source_mixture.word_count(F.col("text")).alias("size"))
-    taken = source_mixture.mix_sources(sized)[0].where("taken > 0").groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    copies = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    counts from 1, and the last copy of a source's last document may be cut.
+    Equal rows share evenly what is taken of them."""
+    # A document is known by 96 bits of hash, as ids may be missing or repeat.
+    row = {"_row_hash": F.xxhash64("doc_id", "source", "text"), "_row_hash2": F.hash("doc_id", "source", "text")}
+    marked = docs.select(*COLUMNS).withColumns(row)
+    sized = marked.select("doc_id", "source", *row, source_mixture.word_count(F.col("text")).alias("size"))
+    each = source_mixture.mix_sources(sized)[0].groupBy(*row).agg(F.max("size").alias("size"), F.floor(F.avg("taken")).alias("taken"))
+    copies = marked.join(each.where("taken > 0"), [*row]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     cut = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), F.lit(1), words.cast("int")), " ")
     return copies.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text"))).select(*COLUMNS, "copy", words.alias("n_words"))

@@ -8,7 +8,6 @@ languages apart; a wrong bit is outvoted by the others.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from curvelab.llm.blocks import byte_column, small_batches, without
 
 SLOTS = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SHARPNESS = 12.0
 
 _folded = np.full(256, 32, np.uint8)
@@ -142,7 +140,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):
-            known = np.array([bool(model.languages) and t.is_valid and bool(_LETTER.search(t.as_py())) for t in batch[text_col]], bool)
+            known = np.array([bool(model.languages) and t.is_valid and any(map(str.isalpha, t.as_py())) for t in batch[text_col]], bool)
             names, score = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():
                 best, belief = model.decode(trigram_shares(*byte_column(batch[text_col])))

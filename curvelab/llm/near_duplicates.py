@@ -138,10 +138,7 @@ def near_duplicate_groups(
     """
     prints = cut_lineage(with_fingerprints(docs, shingle, text_col, (id_col,)))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(id_col).alias("_first")))
-    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits, long_list))
-    labelled = distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_component")
-    )
+    labelled = _with_component(distinct, max_bits, long_list)
     smallest = labelled.groupBy("_component").agg(F.min("_first").alias("component_id"))
     groups = labelled.join(smallest, "_component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
@@ -149,7 +146,37 @@ def near_duplicate_groups(
     )
 
 
-def one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The document of smallest id of each group; of repeated ids one row."""
-    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(f"`{id_col}`").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+def _with_component(distinct: DataFrame, max_bits: int, long_list: int) -> DataFrame:
+    """Distinct fingerprints with the smallest one they can reach."""
+    linked = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits, long_list))
+    return distinct.join(linked, distinct.fingerprint == linked.node, "left").select(
+        *distinct.columns, F.coalesce("component", "fingerprint").alias("_component")
+    )
+
+
+def one_per_group(
+    docs: DataFrame,
+    shingle: int = 3,
+    max_bits: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    long_list: int = LONG_LIST,
+) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that of smallest id,
+    or any one where no row of the group has an id.
+
+    Rows count by id and text together, so texts of different groups stay even
+    if they share an id or have none.  Columns ``_row_hash`` and
+    ``_row_hash2`` of the input are not returned.
+    """
+    # A row is known by 96 bits of hash, which are never NULL.
+    row = {"_row_hash": F.xxhash64(id_col, text_col), "_row_hash2": F.hash(id_col, text_col)}
+    marked = docs.withColumns(row)
+    prints = with_fingerprints(marked, shingle, text_col, (id_col, *row))
+    which = F.struct(*row)
+    pick = lambda value, order: F.coalesce(F.min_by(value, order), F.min(value))
+    distinct = cut_lineage(
+        prints.groupBy("fingerprint").agg(F.min(id_col).alias("_first"), pick(which, F.col(id_col)).alias("_kept"))
+    )
+    kept = _with_component(distinct, max_bits, long_list).groupBy("_component").agg(pick(F.col("_kept"), F.col("_first")).alias("_kept"))
+    return marked.join(kept.select("_kept.*"), [*row], "left_semi").dropDuplicates([*row]).drop(*row)

@@ -109,14 +109,19 @@ def mix_sources(
     own, NULL is a source like any other, and a source that has more weight
     than words gives ``repeats`` times its size.
     """
-    docs = cut_lineage(without(docs, "source_size", "target", "taken"))
+    docs = without(docs, "source_size", "target", "taken")
+    # Other columns travel in one, so their names cannot clash with those below.
+    others = without(docs, "doc_id", "source", "size").columns
+    extra = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("_extra")
+    returned = [F.col(f"_extra.c{others.index(c)}").alias(c) if c in others else F.col(c) for c in docs.columns]
+    docs = cut_lineage(docs.select("doc_id", "source", "size", extra))
     targets = cut_lineage(source_targets(docs, weights, budget, repeats))
     buckets = max(1, docs.count() // 4096)
     # A source can hold a third of all documents: positions are summed inside
     # buckets of its shuffled order, then over the buckets.
     placed = docs.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = placed.withColumn("_hash", F.xxhash64(F.lit(seed), "doc_id")).withColumn("_part", F.pmod("_hash", F.lit(buckets)))
-    order = Window.partitionBy("k", "_part").orderBy("_hash", "doc_id", "size", *[c for c in docs.columns if c not in ("doc_id", "source", "size")])
+    order = Window.partitionBy("k", "_part").orderBy("_hash", "doc_id", "size", "_extra")
     placed = cut_lineage(
         placed.withColumn("_row", F.row_number().over(order))
         .withColumn("_start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
@@ -138,6 +143,6 @@ def mix_sources(
     taken = mixture.groupBy("k", "_part", "_row").agg(F.sum("words").alias("taken"))
     return (
         placed.join(taken, ["k", "_part", "_row"], "left")
-        .select(*docs.columns, "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")),
+        .select(*returned, "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")),
         mixture.select("slot", "doc_id", "first_word", "words"),
     )

@@ -74,8 +74,13 @@ def test_components_of_a_long_path(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    rows = [(5, "a b c d", 1), (2, "a b c d", 2), (2, "a b c d", 2), (None, "q r s t u", 3), (9, "other words in here", 4)]
+    rows = [
+        (5, "a b c d", 1), (2, "a b c d", 2), (2, "a b c d", 2), (None, "a b c d", 3), (None, "q r s t u", 4), (None, "Q r s t u", 4),
+        (None, "v w x y z", 5), (9, "other words in here", 6), (9, "and quite different ones", 7), (10, None, 8), (11, "", 9),
+    ]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint int")
-    kept = one_per_group(docs, near_duplicate_groups(docs)).collect()
-    assert sorted((r.fingerprint, r.text) for r in kept) == [(2, "a b c d"), (3, "q r s t u"), (4, "other words in here")]
+    kept = one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.fingerprint for r in kept.collect()) == [2, 4, 5, 6, 7, 8]
+    assert one_per_group(docs.where("false")).collect() == []
     assert near_duplicate_groups(docs.where("false")).collect() == []

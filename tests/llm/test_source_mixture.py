@@ -59,6 +59,14 @@ def test_empty_and_wordless(spark):
     assert [r.taken for r in docs.collect()] == [0] and mixture.collect() == []
 
 
+def test_other_columns_come_back(spark):
+    rows = [(7, 1, "a", 10, "x", None), (8, 2, "b", 10, "y", 3)]
+    docs = spark.createDataFrame(rows, "k int, doc_id bigint, source string, size bigint, `_row` string, block int")
+    mixed = mix_sources(docs)[0]
+    assert mixed.columns == [*docs.columns, "source_size", "target", "taken"]
+    assert sorted(tuple(r)[:6] for r in mixed.collect()) == rows
+
+
 def test_word_count(spark):
     texts = [(None,), ("",), (" \t\n ",), ("a  b\x0bc\r\nd",), ("no break space",)]
     rows = spark.createDataFrame(texts, "text string").select(word_count("text").alias("n")).collect()
