@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -268,51 +269,40 @@ def _pairs(c):
     return F.expr(f"cast({c} as bigint) * ({c} - 1) div 2")
 
 
-def kendall_tau(
-    bins: DataFrame, target: str = "val_accuracy", column: str = "phdim_0", runs: DataFrame | None = None
-) -> DataFrame:
-    """Kendall's tau-b between the bin means of ``column`` and ``target``,
-    per run, with a two-sided tie-corrected normal-approximation p-value.
+def concordance(y: np.ndarray) -> int:
+    """The sum of sign(y[j] - y[i]) over all i < j, counted in log2(n) steps:
+    in each, the right half of every block looks itself up in the left half."""
+    n, at, total, width = len(y), np.arange(len(y)), 0, 1
+    rank = np.unique(y, return_inverse=True)[1]
+    while width < n:
+        group, right = at // (2 * width), at // width % 2 == 1
+        key = group * n + rank
+        left, asked, first = np.sort(key[~right]), key[right], group[right] * n
+        less, upto, start = (np.searchsorted(left, v, side) for v, side in ((asked, "left"), (asked, "right"), (first, "left")))
+        total += int((less + upto - 2 * start - width).sum())
+        width *= 2
+    return total
+
+
+def _block_concordance(rows: pd.DataFrame) -> pd.DataFrame:
+    y = rows.sort_values("_px")["_y"].to_numpy(np.float64)
+    return pd.DataFrame({"run_name": [rows["run_name"].iloc[0]], "_inside": [concordance(y)]})
+
 
-    ``runs`` lists runs (``run_name``) that get a row even without bins.  The
-    concordance sum is built like a merge-sort inversion count, but as
-    Spark aggregations: bins are numbered by (x, y) order, and at level l
-    each block of 2^(l+1) consecutive bins splits into a left and a right
-    half; every pair of bins meets in exactly one such block.  For a bin in
-    a right half, running counts of the left half's bins in y order give
+def _across_blocks(px: DataFrame, block_bits: int) -> DataFrame:
+    """Concordant less discordant pairs of bins in different blocks, per run.
+
+    At level l each block of 2^(l+1) consecutive bins splits into a left and a
+    right half; every pair of bins meets in exactly one such block.  For a bin
+    in a right half, running counts of the left half's bins in y order give
     how many have a smaller and how many a larger y.  Each level is one
-    bucketed running sum, so no run's bins ever sit in one task; the work
-    is O(n log n) rows per run.  Pairs tied in x were counted by their y
-    order and are taken back out with the tie counts.
+    bucketed running sum; the work is O(n log n) rows per run.
     """
-    xcol, ycol = f"mean_{column}", f"mean_{target}"
-    keys = ["run_name"]
-    pts = bins.select(
-        "run_name",
-        "bin",
-        F.col(xcol).alias("_x"),
-        F.col(ycol).alias("_y"),
-    )
-    # The points feed a dozen branches and two range samplings; they are a
-    # tenth of the log, so they are materialized once instead of re-derived
-    # from the raw lines by each branch.
-    pts = cut_lineage(pts)
-    px = with_position(pts, keys, ["_x", "_y", "bin"], out="_px")
-    both = cut_lineage(with_position(px, keys, ["_y", "_x", "bin"], out="_py"))
-    y_ties = both.groupBy("run_name", "_y").agg(
-        F.min("_py").alias("_ylo"), F.max("_py").alias("_yhi"), F.count(F.lit(1)).alias("_t")
-    )
-    sizes = pts.groupBy("run_name").agg(F.count(F.lit(1)).alias("n_bins"))
-    if runs is not None:
-        sizes = runs.select("run_name").distinct().join(sizes, "run_name", "left").na.fill(0, ["n_bins"])
-
-    levels = F.when(
-        F.col("n_bins") >= 2,
-        F.sequence(F.lit(0), F.length(F.bin(F.col("n_bins") - 1)) - 1),
-    )
+    both = cut_lineage(with_position(px, ["run_name"], ["_y", "_x", "bin"], out="_py"))
+    y_ties = both.groupBy("run_name", "_y").agg(F.min("_py").alias("_ylo"), F.max("_py").alias("_yhi"))
+    levels = F.sequence(F.lit(block_bits), F.length(F.bin(F.col("n_bins") - 1)) - 1)
     per_level = (
-        both.join(y_ties.drop("_t"), ["run_name", "_y"])
-        .join(sizes, "run_name")
+        both.join(y_ties, ["run_name", "_y"])
         .select("run_name", "_px", "_py", "_ylo", "_yhi", F.explode(levels).alias("_lvl"))
         .withColumn("_block", F.expr("shiftright(_px, _lvl + 1)"))
         .withColumn("_half", F.expr("shiftright(_px, _lvl) & 1"))
@@ -339,6 +329,46 @@ def kendall_tau(
         F.sum(1 - F.col("_half")).alias("_l"), F.sum("_half").alias("_r")
     )
     cross = halves.groupBy("run_name").agg(F.sum(F.col("_l") * F.col("_r")).alias("_cross"))
+    return hits.join(cross, "run_name").select("run_name", (F.col("_hits") - F.col("_cross")).alias("_inside"))
+
+
+def kendall_tau(
+    bins: DataFrame, target: str = "val_accuracy", column: str = "phdim_0", runs: DataFrame | None = None, block_bits: int = 16
+) -> DataFrame:
+    """Kendall's tau-b between the bin means of ``column`` and ``target``,
+    per run, with a two-sided tie-corrected normal-approximation p-value.
+
+    ``runs`` lists runs (``run_name``) that get a row even without bins.  Bins
+    are numbered by (x, y) order, and concordant pairs are counted like the
+    inversions of a merge sort.  Pairs inside a block of 2^``block_bits``
+    consecutive bins are counted in one task; :func:`_across_blocks` counts the
+    others, so no run's bins ever sit in one task.  Pairs tied in x were
+    counted by their y order and are taken back out with the tie counts.
+    """
+    xcol, ycol = f"mean_{column}", f"mean_{target}"
+    keys = ["run_name"]
+    pts = bins.select(
+        "run_name",
+        "bin",
+        F.col(xcol).alias("_x"),
+        F.col(ycol).alias("_y"),
+    )
+    # The points feed several branches and a range sampling; they are a
+    # tenth of the log, so they are materialized once instead of re-derived
+    # from the raw lines by each branch.
+    pts = cut_lineage(pts)
+    px = with_position(pts, keys, ["_x", "_y", "bin"], out="_px")
+    sizes = pts.groupBy("run_name").agg(F.count(F.lit(1)).alias("n_bins"))
+    counted = (
+        px.withColumn("_block", F.shiftright("_px", block_bits)).select("run_name", "_block", "_px", "_y")
+        .groupBy("run_name", "_block").applyInPandas(_block_concordance, "run_name string, _inside bigint")
+    )
+    long_runs = sizes.filter(F.col("n_bins") > 1 << block_bits)
+    if not long_runs.isEmpty():
+        counted = counted.union(_across_blocks(px.join(long_runs, "run_name"), block_bits))
+    pairs = counted.groupBy("run_name").agg(F.sum("_inside").alias("_signs"))
+    if runs is not None:
+        sizes = runs.select("run_name").distinct().join(sizes, "run_name", "left").na.fill(0, ["n_bins"])
 
     def tie_terms(groups: DataFrame, t: str, tag: str) -> DataFrame:
         td = F.col(t).cast("double")
@@ -349,19 +379,19 @@ def kendall_tau(
             F.sum(td * (td - 1) * (td - 2)).alias(f"_b{tag}"),
         )
 
+    y_ties = pts.groupBy("run_name", "_y").agg(F.count(F.lit(1)).alias("_t"))
     x_ties = pts.groupBy("run_name", "_x").agg(F.count(F.lit(1)).alias("_t"))
     xy_ties = pts.groupBy("run_name", "_x", "_y").agg(F.count(F.lit(1)).alias("_t"))
     stats = (
         sizes.join(tie_terms(x_ties, "_t", "x"), "run_name", "left")
         .join(tie_terms(y_ties, "_t", "y"), "run_name", "left")
         .join(xy_ties.groupBy("run_name").agg(F.sum(_pairs("_t")).alias("_nxy")), "run_name", "left")
-        .join(hits, "run_name", "left")
-        .join(cross, "run_name", "left")
+        .join(pairs, "run_name", "left")
         .na.fill(0)
     )
     n = F.col("n_bins").cast("double")
     n0 = _pairs("n_bins")
-    s = F.col("_hits") - F.col("_cross") - (F.col("_nx") - F.col("_nxy"))
+    s = F.col("_signs") - (F.col("_nx") - F.col("_nxy"))
     fx, fy = n0 - F.col("_nx"), n0 - F.col("_ny")
     defined = (F.col("n_bins") >= 2) & (fx > 0) & (fy > 0)
     tau = F.when(defined, s / F.sqrt(fx.cast("double") * fy.cast("double")))

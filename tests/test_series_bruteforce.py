@@ -207,7 +207,8 @@ def brute_tau_p(x, y):
     return s / math.sqrt((n0 - n1) * (n0 - n2)), math.erfc(abs(s) / math.sqrt(2 * var))
 
 
-def test_kendall_tau_many_levels_and_runs(spark):
+@pytest.mark.parametrize("block_bits", [0, 3, 16])
+def test_kendall_tau_many_levels_and_runs(spark, block_bits):
     rng = np.random.default_rng(11)
     runs = {
         "long": (rng.integers(0, 40, 301).astype(float), None),
@@ -226,7 +227,7 @@ def test_kendall_tau_many_levels_and_runs(spark):
         "run_name string, bin int, n_rows int, first_epoch bigint, last_epoch bigint, "
         "mean_phdim_0 double, mean_val_accuracy double",
     )
-    got = {r["run_name"]: r for r in series.kendall_tau(bins).collect()}
+    got = {r["run_name"]: r for r in series.kendall_tau(bins, block_bits=block_bits).collect()}
     for name in ("long", "tied"):
         tau, p = brute_tau_p(*expect[name])
         assert got[name]["n_bins"] == len(expect[name][0])
