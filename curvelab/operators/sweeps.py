@@ -316,7 +316,7 @@ def latest_validation(clean: DataFrame, span: int = 1 << 16) -> DataFrame:
     )
 
 
-def epoch_grid(name: str, limit: int = 1 << 40) -> list[int]:
+def epoch_grid(name: str, limit: int = (1 << 63) - 1) -> list[int]:
     """The epochs of a named sampling grid, up to ``limit``."""
     if name == "geometric":
         out, n = [], 0
@@ -345,7 +345,7 @@ def epoch_grid(name: str, limit: int = 1 << 40) -> list[int]:
 
 def sample_epochs(clean: DataFrame, grid: str = "geometric") -> DataFrame:
     """Clean rows whose epoch lies on a named grid (a broadcast of fewer than
-    two thousand epochs)."""
+    three thousand epochs)."""
     spark = clean.sparkSession
     epochs = spark.createDataFrame([(e,) for e in epoch_grid(grid)], "epoch bigint")
     return clean.join(F.broadcast(epochs), "epoch", "left_semi").select(
