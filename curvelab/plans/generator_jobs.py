@@ -178,6 +178,6 @@ def sweep_training_sets(
     """
     out = out or scratch_path(spark, "training_sets")
     runs = configs(spark, data_dir)
-    unusable = runs.withColumn("reason", training_sets.unusable_reason()).filter(F.col("reason").isNotNull())
+    unusable = runs.withColumn("reason", training_sets.unusable_reason(p)).filter(F.col("reason").isNotNull())
     unusable.write.mode("overwrite").parquet(f"{out}/quarantine")
     return training_sets.training_sets(runs, seed, p, degree)
