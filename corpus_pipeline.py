@@ -51,16 +51,23 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mixture takes, once for each time: ``copy``
     counts from 1, and the last copy of a source's last document may be cut.
+    Rows are in the order of the mixture, by the ``slot`` where a copy begins.
     Equal rows share evenly what is taken of them."""
     # A document is known by 96 bits of hash, as ids may be missing or repeat.
-    row = {"_row_hash": F.xxhash64("doc_id", "source", "text"), "_row_hash2": F.hash("doc_id", "source", "text")}
-    marked = docs.select(*COLUMNS).withColumns(row)
-    sized = marked.select("doc_id", "source", *row, source_mixture.word_count(F.col("text")).alias("size"))
-    each = source_mixture.mix_sources(sized)[0].groupBy(*row).agg(F.max("size").alias("size"), F.floor(F.avg("taken")).alias("taken"))
-    copies = marked.join(each.where("taken > 0"), [*row]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    row = F.struct(F.xxhash64("doc_id", "source", "text").alias("a"), F.hash("doc_id", "source", "text").alias("b"))
+    marked = docs.select(*COLUMNS).withColumn("_row", row)
+    sized = marked.select(F.col("_row").alias("doc_id"), "source", source_mixture.word_count(F.col("text")).alias("size"))
+    documents, mixture = source_mixture.mix_sources(sized, repeats=2)
+    each = documents.groupBy("doc_id").agg(F.max("size").alias("size"), F.floor(F.avg("taken")).alias("taken")).where("taken > 0")
+    # A document comes twice at most: its copies begin at the first and last of these slots.
+    begins = mixture.where("first_word = 0").groupBy("doc_id").agg(F.min("slot").alias("_first"), F.max("slot").alias("_last"))
+    each = each.join(begins, "doc_id").withColumnRenamed("doc_id", "_row")
+    copies = marked.join(each, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     cut = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"), F.lit(1), words.cast("int")), " ")
-    return copies.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text"))).select(*COLUMNS, "copy", words.alias("n_words"))
+    slot = F.when(F.col("copy") == 1, F.col("_first")).otherwise(F.col("_last")).alias("slot")
+    mixed = copies.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text"))).select(*COLUMNS, "copy", words.alias("n_words"), slot)
+    return mixed.repartitionByRange("slot", "doc_id").sortWithinPartitions("slot", "doc_id")
 
 
 STAGES = [

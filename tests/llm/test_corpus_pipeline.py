@@ -21,6 +21,17 @@ def test_mixture_takes_whole_documents_whatever_their_ids(spark, tmp_dir):
     assert words["a"] == 200 and 165 <= words["b"] <= 167 and 82 <= words[None] <= 84
 
 
+def test_mixture_is_written_in_its_order(spark, tmp_dir):
+    # made-up documents of one block each; source a is wanted most and comes twice
+    rows = [(i, " ".join(f"{name}{i}" for _ in range(4096)), "en", name, 1) for name in "abc" for i in range(8)]
+    corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), tmp_dir).write.parquet(f"{tmp_dir}/mixed")
+    mixed = spark.read.parquet(f"{tmp_dir}/mixed").orderBy("slot").collect()
+    assert [r.slot for r in mixed] == list(range(len(mixed))) and len(mixed) >= 35
+    assert all({r.source for r in mixed[i:i + 12]} == {"a", "b", "c"} for i in (0, 12, 24))
+    begins = {(r.source, r.doc_id, r.copy): r.slot for r in mixed}
+    assert all(begins["a", i, 1] < begins["a", i, 2] for i in range(8))
+
+
 def test_whole_pipeline_keeps_one_of_each_clean_text(spark, tmp_dir):
     names = ["river", "stone", "market", "garden", "winter", "teacher", "bridge", "window", "harbour", "letter", "forest", "kitchen"]
     text = lambda k: ". ".join(" ".join(names[(k * 7 + i * j + j) % 12] + str((k * i + j) % 89) for j in range(1, 9)) for i in range(1, 15)) + "."
