@@ -36,11 +36,13 @@ _NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is never text of the page.
-_UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "object", "math"}
+_UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "select", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "annotation", "annotation-xml", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow",
+    "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics",
 }
 #: A new one of these ends an open one, as browsers do.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,6 +50,26 @@ _ENDS_P = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
+#: Drawings and formula sources; if one is not closed, a block-level tag ends it,
+#: but not inside the parts of a closed drawing that may hold such tags.
+_FOREIGN = {"svg": {"svg"}, "annotation": {"annotation", "math"}, "annotation-xml": {"annotation-xml", "math"}}
+_HOLDS_BLOCKS = {"foreignobject", "desc", "title"}
+_FOREIGN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_ENDS_P | _HOLDS_BLOCKS | set(_FOREIGN) | {'math', 'body', 'li', 'dt', 'dd', 'td', 'th'}, reverse=True))})(?=[\s/>])", re.I)
+
+
+def _foreign_end(page: str, at: int, name: str) -> int:
+    """Where the text goes on after a drawing or formula source that begins at ``at``."""
+    closed = name == "svg" and max(page.rfind("</svg"), page.rfind("</SVG")) > at
+    held = False
+    for tag in _FOREIGN_TAG.finditer(page, at):
+        closes, other = bool(tag[1]), tag[2].lower()
+        if closes and other in _FOREIGN[name]:
+            return page.find(">", tag.end()) + 1 or len(page)
+        if other in _HOLDS_BLOCKS:
+            held = closed and not closes
+        elif not held and other not in _FOREIGN and other != "math":
+            return tag.start()
+    return len(page)
 
 
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
@@ -98,6 +120,9 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                     break
             continue
         rest = tag["rest"] or tag["rest2"] or ""
+        if name in _FOREIGN and not rest.endswith("/"):
+            at = _foreign_end(page, at, name)
+            continue
         if name in _UNSEEN and not rest.endswith("/"):
             end = re.compile(rf"</{name}\s*[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

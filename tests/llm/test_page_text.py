@@ -26,11 +26,22 @@ def test_main_text(spark):
 
 
 def test_broken_markup_ends():
-    for page in ("<", "<p", "a < b", "<!--", "<script>x", "<a href='", "<p class=\"x>y</p>", "</p></p>", "<" * 20_000, "<a '" * 5000, "&#xD800; &#0; &bogus;", "\x00<p>\x01"):
+    for page in ("<", "<p", "a < b", "<!--", "<script>x", "<a href='", "<p class=\"x>y</p>", "</p></p>", "<" * 20_000, "<a '" * 5000, "<svg><title><p>" * 5000, "&#xD800; &#0; &bogus;", "\x00<p>\x01"):
         page_blocks(page)
     assert [b[1] for b in page_blocks("a < b<p>c<!-- x")] == ["a < b", "c"]
 
 
+def test_formulas_and_unclosed_drawings():
+    texts = lambda page: [b[1] for b in page_blocks(page)]
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert texts(f"<p>So {formula} holds.</p><p>Next</p>") == ["So x=2 holds.", "Next"]
+    assert texts("<p>a <math><mi>x</mi><p>b</p>") == ["a x", "b"]
+    assert texts("<svg><path d='M0'><text>no</text><p>One</p><svg><text>no</text></svg><p>Two</p>") == ["One", "Two"]
+    assert texts("<p>a <svg><title>no</title><foreignObject><div>no</div></foreignObject><text>no</text></svg> b</p>") == ["a", "b"]
+    assert texts("<svg><foreignObject><p>One</p>") == ["One"]
+    assert texts("<p>a <math><annotation>no<p>b</p>") == ["a", "b"]
+
+
 def test_unseen_layouts():
     rng = np.random.default_rng(77)
     pages = [layout(rng) for _ in range(150)]
