@@ -110,7 +110,8 @@ def k_permutation_of_rank(rank: Column, m: int, k: int) -> Column:
     parts = []
     for i in range(k):
         rem = r if i == 0 else F.pmod(r, F.lit(weights[i - 1]))
-        parts.append(F.floor(rem / F.lit(weights[i])).cast("int"))
+        # Ranks beyond 2**53 have no exact double, so the division is integral.
+        parts.append(F.call_function("div", rem, F.lit(weights[i])).cast("int"))
     if k <= SHORT_LIST:
         # The d-th smallest unused value: start at d and step past every
         # used value at or below it, taking used values in ascending order.

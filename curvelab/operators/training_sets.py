@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-import random
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curvelab.functions import algebra
 from curvelab.functions.catalog import LIST_TOKENS, MIX_TOKEN, MODULAR_TOKENS, OPERATORS, PARITY_TOKENS, POLYNOMIAL_TOKENS, POWER_TOKENS
 from curvelab.operators import generators as G
 from curvelab.operators.datasets import HASH_SPAN
@@ -21,10 +14,6 @@ from curvelab.session import cut_lineage
 TWO_OPERAND_TOKENS = [op for op in OPERATORS if op not in LIST_TOKENS]
 #: Equations that are sent to every task; more are joined by shuffle.
 BROADCAST_ROWS = 500_000
-#: Lengths of the lists of a run that names none.
-LIST_SIZES = (2, 3)
-#: Lists are numbered by 64-bit integers.
-MAX_LISTS = 1 << 62
 
 
 def two_operand_equations(spark: SparkSession, p: int = 97, degree: int = 5) -> DataFrame:
@@ -48,102 +37,14 @@ def two_operand_equations(spark: SparkSession, p: int = 97, degree: int = 5) ->
     return out
 
 
-def unusable_reason(p: int = 97) -> Column:
+def unusable_reason() -> Column:
     """Why a run's configuration gives no training set; NULL if it does."""
     share = F.col("train_data_pct")
-    is_list = F.col("math_operator").isin(LIST_TOKENS)
-    length = F.coalesce("operand_length", F.lit(max(LIST_SIZES)))
-    longest = sum(1 for _ in itertools.takewhile(lambda k: math.perm(p, k) <= MAX_LISTS, range(1, p + 1)))
     return (
         F.when(~F.col("valid"), F.lit("no usable configuration"))
         .when(~((share > 0) & (share < 100)), F.lit("train share outside 0 to 100"))
         .when(~F.col("math_operator").isin(list(OPERATORS)), F.lit("unknown operator"))
-        .when(is_list & ~length.between(1, p), F.lit("no lists of this length"))
-        .when(is_list & (length > longest), F.lit("more lists than can be numbered"))
-    )
-
-
-def shuffled_places(ids: np.ndarray, n: int, seed: int | str) -> np.ndarray:
-    """The place of each of ``ids`` in a shuffled order of 0 to n - 1.
-
-    A Feistel network permutes the numbers of an even count of bits; one that
-    lands at n or beyond goes through it again.  No sort is needed, so an order
-    of billions costs no more a row than one of a hundred.
-    """
-    half = np.uint64(max(1, ((n - 1).bit_length() + 1) // 2))
-    mask = (np.uint64(1) << half) - np.uint64(1)
-    draw = random.Random(seed)
-    keys = [np.uint64(draw.getrandbits(64)) for _ in range(8)]
-    places = ids.astype(np.uint64)
-    todo = np.arange(len(places))
-    while len(todo):
-        left, right = places[todo] >> half, places[todo] & mask
-        for key in keys:
-            mixed = (right ^ key) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            left, right = right, left ^ ((mixed ^ (mixed >> np.uint64(32))) & mask)
-        places[todo] = (left << half) | right
-        todo = todo[places[todo] >= n]
-    return places.astype(np.int64)
-
-
-def numbered_lists(numbers: np.ndarray, p: int, sizes: tuple[int, ...]) -> np.ndarray:
-    """The lists of distinct values below ``p`` that ``numbers`` stand for:
-    those of the first size come first, each size in lexicographic order."""
-    lists, first = np.empty(len(numbers), object), 0
-    for k in sizes:
-        here = np.flatnonzero((numbers >= first) & (numbers < first + math.perm(p, k)))
-        rest, chosen = numbers[here] - first, np.empty((k, len(here)), np.int64)
-        for i in range(k):
-            value, rest = np.divmod(rest, math.perm(p - i - 1, k - i - 1))
-            for used in np.sort(chosen[:i], axis=0):
-                value = value + (used <= value)
-            chosen[i] = value
-        lists[here] = pd.Series(list(chosen.T.astype(np.int32)), dtype=object).to_numpy()
-        first += math.perm(p, k)
-    return lists
-
-
-def _with_lists(runs: DataFrame, length: int | None, noisy: int, seed: int, p: int) -> DataFrame:
-    """``runs`` on lists of one length, each with every equation of its operator.
-
-    Lists can be billions, so they, their order and the lists whose answers the
-    first ``noisy`` get are computed from their numbers, with no shuffle.
-    """
-    sizes = LIST_SIZES if length is None else (length,)
-    n = sum(math.perm(p, k) for k in sizes)
-
-    def made(frames):
-        for frame in frames:
-            ids = frame["id"].to_numpy()
-            rank = shuffled_places(ids, n, f"{seed}")
-            drawn, few = np.full(len(ids), None, object), np.flatnonzero(rank < noisy)
-            drawn[few] = numbered_lists(shuffled_places(rank[few], n, f"{seed} donor"), p, sizes)
-            yield pd.DataFrame({"eq_id": ids, "rank": rank, "values": numbered_lists(ids, p, sizes), "drawn": drawn})
-
-    lists = runs.sparkSession.range(n).mapInPandas(made, "eq_id bigint, rank bigint, values array<int>, drawn array<int>")
-
-    def answer(values: str) -> Column:
-        solved = F.when(F.col("op") == LIST_TOKENS[0], algebra.list_answer(LIST_TOKENS[0], F.col(values)))
-        for op in LIST_TOKENS[1:]:
-            solved = solved.when(F.col("op") == op, algebra.list_answer(op, F.col(values)))
-        return G.spaced(solved)
-
-    return lists.crossJoin(F.broadcast(runs)).select(
-        "run_id", "train_data_pct", "_noisy", "eq_id", "rank", F.lit(n).cast("bigint").alias("_n"),
-        F.concat_ws(" ", "op", G.spaced(F.col("values"))).alias("question"), answer("values").alias("answer"), answer("drawn").alias("_drawn"),
-    )
-
-
-def _split(rows: DataFrame) -> DataFrame:
-    """Rows of runs and their equations as training and validation equations."""
-    noisy = F.col("rank") < F.col("_noisy")
-    n_train = F.bround(F.col("_n") * F.col("train_data_pct") / 100, 0)
-    return rows.select(
-        "run_id", "eq_id", "question", F.col("answer").alias("true_answer"),
-        F.when(noisy, F.col("_drawn")).otherwise(F.col("answer")).alias("answer"),
-        noisy.alias("noisy"), F.col("rank").cast("bigint").alias("rank"),
-        F.when(F.col("rank") < n_train, "train").otherwise("val").alias("split"),
+        .when(F.col("math_operator").isin(LIST_TOKENS), F.lit("operator on lists, not on two operands"))
     )
 
 
@@ -153,14 +54,10 @@ def training_sets(configs: DataFrame, seed: int = 0, p: int = 97, degree: int =
     All runs of an operator share one shuffled order, so a run with a larger
     train share trains on all that one with a smaller share does.  The first
     ``noise_count`` equations get the answer of a random one.
-
-    Runs on lists get the lists of their ``operand_length``, which are 7.7
-    billion for length 5.  They are made when rows are read, and not for runs
-    that a filter on ``run_id`` leaves out.
     """
     spark = configs.sparkSession
-    usable = configs.filter(unusable_reason(p).isNull()).select(
-        "run_id", F.col("math_operator").alias("op"), "train_data_pct", F.coalesce("noise_count", F.lit(0)).alias("_noisy"), "operand_length"
+    usable = configs.filter(unusable_reason().isNull()).select(
+        "run_id", F.col("math_operator").alias("op"), "train_data_pct", F.coalesce("noise_count", F.lit(0)).alias("_noisy")
     )
     known = G.keep_named(two_operand_equations(spark, p, degree), configs, TWO_OPERAND_TOKENS)
     keyed = known.withColumn("_h", F.xxhash64(F.lit(int(seed)), "op", "eq_id"))
@@ -173,9 +70,11 @@ def training_sets(configs: DataFrame, seed: int = 0, p: int = 97, degree: int =
         equations = F.broadcast(equations)
     # A run is a short row that gives thousands: spread runs before the join.
     spread = usable.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id")
-    out = _split(spread.join(equations, "op"))
-    on_lists = usable.where(F.col("op").isin(LIST_TOKENS))
-    for length, noisy in on_lists.groupBy("operand_length").agg(F.max("_noisy")).collect():
-        runs = on_lists.where(F.col("operand_length").eqNullSafe(F.lit(length).cast("int")))
-        out = out.unionByName(_split(_with_lists(runs, length, noisy, int(seed), p)))
-    return out
+    rank, noisy = F.col("rank"), F.col("rank") < F.col("_noisy")
+    n_train = F.bround(F.col("_n") * F.col("train_data_pct") / 100, 0)
+    return spread.join(equations, "op").select(
+        "run_id", "eq_id", "question", F.col("answer").alias("true_answer"),
+        F.when(noisy, F.col("_drawn")).otherwise(F.col("answer")).alias("answer"),
+        noisy.alias("noisy"), rank.cast("bigint").alias("rank"),
+        F.when(rank < n_train, "train").otherwise("val").alias("split"),
+    )

@@ -173,11 +173,11 @@ def sweep_training_sets(
 ) -> DataFrame:
     """The training and validation equations of every run of the sweep.
 
-    Runs whose configuration gives none go to ``{out}/quarantine`` with the
-    reason.
+    Runs whose configuration gives none, and runs on lists, go to
+    ``{out}/quarantine`` with the reason.
     """
     out = out or scratch_path(spark, "training_sets")
     runs = configs(spark, data_dir)
-    unusable = runs.withColumn("reason", training_sets.unusable_reason(p)).filter(F.col("reason").isNotNull())
+    unusable = runs.withColumn("reason", training_sets.unusable_reason()).filter(F.col("reason").isNotNull())
     unusable.write.mode("overwrite").parquet(f"{out}/quarantine")
     return training_sets.training_sets(runs, seed, p, degree)

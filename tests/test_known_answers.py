@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curvelab.functions import catalog
+from curvelab.functions import algebra, catalog
 from curvelab.operators import evaluation, generators, series, weights
 from curvelab.operators.datasets import prepare_examples, training_pairs
 from curvelab.operators.sweeps import epoch_grid
@@ -71,6 +71,13 @@ def test_permutations(spark):
     assert ident == 0
 
 
+@pytest.mark.parametrize("k", [1, 4, 8, 9])
+def test_first_and_last_list_of_any_length(spark, k):
+    ranks = spark.createDataFrame([(0,), (math.perm(97, k) - 1,)], "rank bigint")
+    first, last = (r[0] for r in ranks.orderBy("rank").select(algebra.k_permutation_of_rank(F.col("rank"), 97, k)).collect())
+    assert first == list(range(k)) and last == list(range(96, 96 - k, -1))
+
+
 def test_k_permutations_and_lists(spark):
     k = generators.k_permutations(spark, 97, (2, 3))
     assert k.filter(F.col("k") == 2).count() == 9312

@@ -2,7 +2,6 @@
 
 import datetime
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,10 +43,10 @@ def test_training_sets(spark):
     ])
     configs = parse_run_configs(runs)
     reasons = {r.run_id: r.reason for r in configs.select("run_id", training_sets.unusable_reason().alias("reason")).collect()}
-    assert [i for i, reason in sorted(reasons.items()) if reason] == [4, 6, 7]
+    assert [i for i, reason in sorted(reasons.items()) if reason] == [4, 5, 6, 7] and "lists" in reasons[5]
     rows = training_sets.training_sets(configs).cache()
     sizes = {(r.run_id, r.split): r["count"] for r in rows.groupBy("run_id", "split").count().collect()}
-    assert sizes == {(1, "train"): 2823, (1, "val"): 6586, (2, "train"): 5222, (2, "val"): 4187, (3, "train"): 7200, (3, "val"): 7200, (5, "train"): 446976, (5, "val"): 446976, (8, "train"): 931, (8, "val"): 8381}
+    assert sizes == {(1, "train"): 2823, (1, "val"): 6586, (2, "train"): 5222, (2, "val"): 4187, (3, "train"): 7200, (3, "val"): 7200, (8, "train"): 931, (8, "val"): 8381}
     plus = [r for r in rows.where("run_id in (1, 2)").collect()]
     for r in plus:
         a, op, b = r.question.split(" ")
@@ -58,49 +57,6 @@ def test_training_sets(spark):
     assert small < large
 
 
-def test_training_sets_of_lists(spark):
-    runs = run_table(spark, [
-        (1, 30, "sort", ""), (2, 60, "sort_noisy_40", "operand_length: null"), (3, 50, "reverse", "operand_length: 4"), (4, 50, "copy", "operand_length: 5"),
-        (5, 50, "copy", "operand_length: 6"), (6, 50, "copy", "operand_length: 0"), (7, 50, "swap", ""), (8, 50, "+", "operand_length: 6"),
-    ])
-    configs = parse_run_configs(runs)
-    reasons = configs.select("run_id", training_sets.unusable_reason(5).alias("reason")).where("reason is not null").collect()
-    assert sorted(map(tuple, reasons)) == [(5, "no lists of this length"), (6, "no lists of this length"), (7, "unknown operator")]
-    sets = {}
-    for r in training_sets.training_sets(configs, p=5).collect():
-        sets.setdefault(r.run_id, []).append(r)
-    assert {i: len(rows) for i, rows in sets.items()} == {1: 80, 2: 80, 3: 120, 4: 120, 8: 25}
-    solve = {"sort": sorted, "reverse": lambda v: v[::-1], "copy": list}
-    for i in (1, 2, 3, 4):
-        lists = []
-        for r in sorted(sets[i], key=lambda r: r.eq_id):
-            op, *values = r.question.split(" ")
-            lists.append((len(values), values))
-            assert r.true_answer.split(" ") == solve[op](values)
-            assert r.noisy == (i == 2 and r["rank"] < 40) and (r.noisy or r.answer == r.true_answer)
-        assert lists == sorted(lists) and len({tuple(v) for _, v in lists}) == len(lists)
-        assert sorted(r.eq_id for r in sets[i]) == sorted(r["rank"] for r in sets[i]) == list(range(len(lists)))
-    assert sum(r.answer != r.true_answer for r in sets[2]) > 20 and {r.answer for r in sets[2]} <= {r.true_answer for r in sets[1]}
-    small, large = ({r.eq_id for r in sets[i] if r.split == "train"} for i in (1, 2))
-    assert len(small) == 24 and len(large) == 48 and small < large
-
-
-def test_billions_of_lists_do_not_hold_up_other_runs(spark):
-    configs = parse_run_configs(run_table(spark, [(1, 50, "reverse", "operand_length: 5"), (2, 50, "+", "")]))
-    rows = training_sets.training_sets(configs)
-    assert rows.where("run_id = 2").count() == 9409
-    for r in rows.where("run_id = 1").take(3):
-        assert r.question == "reverse " + " ".join(reversed(r.true_answer.split(" "))) and 0 <= r["rank"] < 7_733_522_880
-
-
-def test_shuffled_places():
-    for n in (1, 2, 97, 5000):
-        places = training_sets.shuffled_places(np.arange(n), n, 3)
-        assert sorted(places) == list(range(n))
-    assert abs(np.corrcoef(places, np.arange(n))[0, 1]) < 0.05 and (np.diff(places) == 1).sum() < 10
-    assert (places != training_sets.shuffled_places(np.arange(n), n, 4)).mean() > 0.99
-
-
 def test_sweep_status_and_setting_effects(spark):
     runs = run_table(spark, [
         (1, 30, "+", "max_steps: 500\nanneal: TRUE"), (2, 30, "+", "max_epochs: 10\nanneal: true"), (3, 30, "+", "max_epochs: ten\nnote: null"),
