@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvelab.llm import benchmark_overlap, chat_format, language, near_duplicates, page_text, quality
-from curvelab.llm import repeated_passages, source_mixture, vector_search, web_archive
+from curvelab.llm import repeated_passages, source_mixture, vector_search, web_archive, whitening
 from curvelab.session import scratch_path
 from curvelab.sources.tables import read_table
 
@@ -79,6 +79,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, every: int
     return vector_search.top_vectors(vectors, vectors.where(F.col("id") % every == 0), k)
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """The first principal components of every embedding, each of variance one."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whitening.fixed_point(F.col("embedding")).alias("x"))
+    return whitening.whiten(vectors, components).withColumnRenamed("id", "vec_id")
+
+
 def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a fifth of them is held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
