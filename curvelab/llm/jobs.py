@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvelab.llm import benchmark_overlap, chat_format, language, near_duplicates, page_text, quality
-from curvelab.llm import repeated_passages, source_mixture, vector_search, web_archive, whitening
+from curvelab.llm import repeated_passages, source_mixture, tokens, vector_search, web_archive, whitening
 from curvelab.session import scratch_path
 from curvelab.sources.tables import read_table
 
@@ -94,6 +96,19 @@ def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def tokenize_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document, and the text that they decode to, as digests.
+
+    ``vocabulary`` is the path of a rank file; by default ``byte_bpe_50k.tiktoken``
+    in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    ranks = tokens.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = tokens.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks, keep_text=False)
+    return tokens.decode_tokens(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def describe_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations and describe what the formatted text holds: its
     turns, read back from it, and the text under the loss mask."""
