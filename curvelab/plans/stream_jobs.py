@@ -52,7 +52,7 @@ def stream_run_monitor(
     store = store or scratch_path(spark, "run_monitor")
     checkpoint = checkpoint or f"{store}/_checkpoint"
     _run(monitor.monitor_stream(table_stream(spark, data_dir, "train_log"), store, checkpoint))
-    return monitor.monitor_table(metric_store.current_table(spark, store))
+    return monitor.run_table(spark, store)
 
 
 def stream_trajectory_topology(

@@ -2,33 +2,22 @@
 
 Each micro-batch is reduced to one partial row per (run_id, epoch, side):
 the row count and, for every column, the value of the latest-logged row as
-a (logged_at, value) pair.  The partial rows of batch ``b`` are written to
-``<store>/batches/batch_id=b`` with overwrite, so a micro-batch replayed
-after a restart replaces its own earlier output instead of adding to it.
-The clean table is the merge of all partial rows: counts add up and the
-pairs take their maximum, which is exactly the batch cleaning rule because
-both operations are associative.
-
-Every ``FOLD`` batches, the partial rows of all earlier batches are folded into
-``<store>/base/upto=b`` before batch ``b`` is written.  So once batch ``b`` is
-there its base is complete, a replay need not write it again, and readers
-take one base and fewer than ``FOLD`` + 1 batches, however long the stream runs.
+a (logged_at, value) pair.  The partial rows go to a
+:mod:`curvelab.streaming.batch_store`.  The clean table is the merge of all
+partial rows: counts add up and the pairs take their maximum, which is exactly
+the batch cleaning rule because both operations are associative.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curvelab.sources.train_log import CLEAN_SCHEMA, SIDE_COLUMNS, explode_sides
+from curvelab.streaming import batch_store
 
 KEY = ["run_id", "epoch", "side"]
 _VALUES = ["step", *SIDE_COLUMNS]
-#: Batches between two folds.
-FOLD = 16
 
 
 def partial_rows(raw: DataFrame) -> DataFrame:
@@ -64,46 +53,16 @@ def merge_partials(parts: DataFrame) -> DataFrame:
 
 
 def write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write one micro-batch's partial rows, replacing a replay of the same batch.
-
-    Batch ids count up from 0 without gaps, as a streaming query numbers them.
-    """
-    spark, batch_id = batch.sparkSession, int(batch_id)
-    if batch_id and batch_id % FOLD == 0 and _last_batch(spark, store) < batch_id:
-        earlier = fold_partials(read_partials(spark, store))
-        # By run, so that a reader of few runs skips most of the files.
-        earlier.repartitionByRange("run_id", "epoch").write.mode("overwrite").parquet(f"{store}/base/upto={batch_id}")
-    partial_rows(batch).write.mode("overwrite").parquet(f"{store}/batches/batch_id={batch_id}")
-
-
-def _last_batch(spark: SparkSession, store: str) -> int:
-    """The id of the last stored batch, from the file listing; -1 without any."""
-    try:
-        files = spark.read.parquet(f"{store}/batches").inputFiles()
-    except AnalysisException:
-        return -1
-    return max((int(x) for f in files for x in re.findall(r"/batch_id=(\d+)/", f)), default=-1)
-
-
-def read_partials(spark: SparkSession, store: str) -> DataFrame | None:
-    """Partial rows of all stored batches, or None when there are none."""
-    last = _last_batch(spark, store)
-    if last < 0:
-        return None
-    base = last - last % FOLD
-    recent = [f"{store}/batches/batch_id={k}" for k in range(base, last + 1)]
-    return spark.read.parquet(*recent, *([f"{store}/base/upto={base}"] if base else []))
+    """Write one micro-batch's partial rows, replacing a replay of the same batch."""
+    batch_store.write_batch(partial_rows(batch), batch_id, store, fold_partials, ["run_id", "epoch"])
 
 
 def current_table(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
     """The clean metrics table as of the last stored micro-batch, whole or of
     the ``run_id`` values in ``runs``."""
-    parts = read_partials(spark, store)
+    parts = batch_store.read_rows(spark, store, runs)
     if parts is None:
         return spark.createDataFrame([], CLEAN_SCHEMA)
-    if runs is not None:
-        low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
-        parts = parts.filter(F.col("run_id").between(low, high)).join(runs, "run_id", "left_semi")
     return merge_partials(parts).select(*CLEAN_SCHEMA.names)
 
 

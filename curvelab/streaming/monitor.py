@@ -1,23 +1,41 @@
 """Live monitoring of runs from the streamed metric log.
 
-The stream is upserted into the clean metrics store
-(:mod:`curvelab.streaming.metric_store`).  After each micro-batch the runs
-it touched are re-evaluated from the store, and runs that have reached a
-stopping point and have no stop event yet get one.  Events are written
-under the micro-batch id, so a replayed batch rewrites the same events.
+The epochs of a run are cut into blocks.  The stream keeps, as keyed state, the
+current validation accuracy of every epoch of a block, so a micro-batch reads
+and writes only the blocks it has rows for, however long a run has been
+logged, and late or logged-again rows correct their own block.  A block that
+changes gives one summary row: its epochs and its record highs.  Counts, best
+epochs and stopping points of a run follow from the summaries of its blocks.
+
+Runs that have reached a stopping point and have no stop event yet get one.
+Summaries and events are written under the micro-batch id, so a replayed batch
+rewrites the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curvelab.operators.series import stopping_point
-from curvelab.sources.train_log import VAL
-from curvelab.streaming import metric_store
+from curvelab.sources.train_log import VAL, null_nan
+from curvelab.streaming import batch_store
 
+#: Epochs of one run that share a state entry.
+BLOCK_EPOCHS = 1024
 EVENT_SCHEMA = "run_id bigint, stop_epoch bigint, stop_reason string, batch_id bigint"
+BLOCK_SCHEMA = (
+    "run_id bigint, block bigint, n_rows bigint, latest_epoch bigint, latest_accuracy double, "
+    "epochs array<bigint>, record_places array<int>, record_accuracy array<double>"
+)
+#: One epoch in the state of a block; NaN stands for no accuracy.
+_EPOCH = np.dtype([("epoch", "<i8"), ("logged_at", "<i8"), ("accuracy", "<f8")])
 
 
 def monitor_table(clean: DataFrame, threshold: float = 98.0, patience: int = 50000) -> DataFrame:
@@ -53,6 +71,97 @@ def monitor_table(clean: DataFrame, threshold: float = 98.0, patience: int = 500
     )
 
 
+def _update_block(key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put new validation rows into the state of a block and describe the block.
+
+    The row logged last counts for an epoch, and of rows logged at the same time
+    the largest accuracy.
+    """
+    held = [np.frombuffer(state.get[0], _EPOCH)] if state.exists else []
+    new = [np.rec.fromarrays([f["epoch"], f["logged_at"], f["accuracy"].astype(float)], dtype=_EPOCH) for f in frames]
+    rows = np.concatenate([*held, *new])
+    known = np.where(np.isnan(rows["accuracy"]), -np.inf, rows["accuracy"])
+    rows = rows[np.lexsort((known, rows["logged_at"], rows["epoch"]))]
+    rows = rows[np.append(rows["epoch"][1:] != rows["epoch"][:-1], True)]
+    state.update((rows.tobytes(),))
+
+    checks = rows[~np.isnan(rows["accuracy"])]
+    accuracy = checks["accuracy"]
+    before = np.append(-np.inf, np.maximum.accumulate(accuracy))[:-1] if len(accuracy) else accuracy
+    records = np.flatnonzero(accuracy > before)
+    latest = rows[-1]
+    yield pd.DataFrame({
+        "run_id": [key[0]], "block": [key[1]], "n_rows": [len(rows)], "latest_epoch": [latest["epoch"]],
+        "latest_accuracy": [None if np.isnan(latest["accuracy"]) else latest["accuracy"]],
+        "epochs": [checks["epoch"]], "record_places": [records.astype(np.int32)], "record_accuracy": [accuracy[records]],
+    })
+
+
+def block_updates(stream: DataFrame) -> DataFrame:
+    """A summary of every block of epochs that the streamed log changes."""
+    accuracy = F.col("val_accuracy") if "val_accuracy" in stream.columns else F.lit(None).cast("double")
+    checks = stream.where(null_nan(F.col("val_loss")).isNotNull() & F.col("epoch").isNotNull()).select(
+        "run_id", F.expr(f"epoch div {BLOCK_EPOCHS}").alias("block"), "epoch",
+        F.coalesce(F.unix_micros(F.col("logged_at").cast("timestamp")), F.lit(-(1 << 62))).alias("logged_at"), null_nan(accuracy).alias("accuracy"),
+    )
+    return checks.groupBy("run_id", "block").applyInPandasWithState(
+        _update_block, BLOCK_SCHEMA, "epochs binary", "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _latest_blocks(rows: DataFrame) -> DataFrame:
+    """The last summary of each block."""
+    newest = rows.groupBy("run_id", "block").agg(F.max_by(F.struct(*rows.columns), "version").alias("s"))
+    return newest.select("s.*")
+
+
+def summarize_runs(blocks: DataFrame, threshold: float = 98.0, patience: int = 50000) -> DataFrame:
+    """:func:`monitor_table` from the summaries of all blocks of the runs.
+
+    A run has few blocks, so windows over them are short.  A record high of a
+    block is one of the run if it exceeds all blocks before.
+    """
+    before = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    checks = F.size("epochs").cast("bigint")
+    placed = blocks.withColumn("_start", F.coalesce(F.sum(checks).over(before), F.lit(0))).withColumn(
+        "_best", F.max(F.try_element_at("record_accuracy", F.lit(-1))).over(before)
+    )
+    per_run = blocks.groupBy("run_id").agg(
+        F.sum("n_rows").alias("n_val_rows"), F.max(F.struct("latest_epoch", "latest_accuracy")).alias("_latest"), F.sum(checks).alias("_checks")
+    )
+    record_epochs = F.transform("record_places", lambda place: F.get("epochs", place))
+    records = placed.select(
+        "run_id", "_start", "_best", F.explode(F.arrays_zip("record_places", record_epochs.alias("epoch"), "record_accuracy")).alias("r")
+    ).select(
+        "run_id", "_best", (F.col("_start") + F.col("r.record_places")).alias("pos"), F.col("r.epoch").alias("epoch"),
+        F.col("r.record_accuracy").alias("accuracy"),
+    ).where(F.col("_best").isNull() | (F.col("accuracy") > F.col("_best")))
+    following = F.lead("pos").over(Window.partitionBy("run_id").orderBy("pos"))
+    waits = records.withColumn("_next", following).join(per_run.select("run_id", "_checks"), "run_id")
+    ended = F.col("pos") + patience < F.coalesce("_next", "_checks")
+    highs = waits.groupBy("run_id").agg(
+        F.max("accuracy").alias("best_val_accuracy"), F.max("epoch").alias("best_epoch"),
+        F.min(F.when(F.col("accuracy") > threshold, F.col("epoch"))).alias("_reached"),
+        F.min(F.when(ended, F.col("pos") + patience)).alias("_pos"),
+    )
+    at = F.col("_pos") - F.col("_start")
+    gave_up = placed.join(highs.where("_pos is not null").select("run_id", "_pos"), "run_id").where((at >= 0) & (at < checks)).select(
+        "run_id", F.get("epochs", at.cast("int")).alias("_gave_up")
+    )
+    return per_run.join(highs, "run_id", "left").join(gave_up, "run_id", "left").select(
+        "run_id", "n_val_rows", F.col("_latest.latest_epoch").alias("latest_epoch"),
+        F.col("_latest.latest_accuracy").alias("latest_val_accuracy"), "best_val_accuracy", "best_epoch",
+        F.coalesce("_reached", "_gave_up").alias("stop_epoch"),
+        F.when(F.col("_reached").isNotNull(), "threshold").when(F.col("_gave_up").isNotNull(), "patience").alias("stop_reason"),
+    )
+
+
+def run_table(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
+    """:func:`monitor_table` as of the last micro-batch, of all runs or of ``runs``."""
+    rows = batch_store.read_rows(spark, store, runs)
+    return summarize_runs(spark.createDataFrame([], BLOCK_SCHEMA) if rows is None else _latest_blocks(rows))
+
+
 def _events(spark: SparkSession, store: str, skip_batch: int) -> DataFrame:
     try:
         ev = spark.read.parquet(f"{store}/events")
@@ -61,22 +170,23 @@ def _events(spark: SparkSession, store: str, skip_batch: int) -> DataFrame:
     return ev.filter(F.col("batch_id") != skip_batch)
 
 
-def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Upsert one micro-batch, then emit stop events of newly stopped runs."""
-    spark = batch.sparkSession
-    metric_store.write_batch(batch, batch_id, store)
-    touched = batch.select("run_id").distinct()
-    clean = metric_store.current_table(spark, store, touched)
-    stopped = monitor_table(clean).filter(F.col("stop_epoch").isNotNull())
-    seen = _events(spark, store, batch_id).select("run_id")
-    new = stopped.join(seen, "run_id", "left_anti").select(
-        "run_id", "stop_epoch", "stop_reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+def process_batch(updates: DataFrame, batch_id: int, store: str) -> None:
+    """Store the changed blocks of one micro-batch, then emit stop events of
+    newly stopped runs."""
+    spark, batch_id = updates.sparkSession, int(batch_id)
+    batch_store.write_batch(updates.withColumn("version", F.lit(batch_id)), batch_id, store, _latest_blocks, ["run_id", "block"])
+    # What was written is read again: the updates themselves would run the stream's state twice.
+    touched = spark.read.parquet(f"{store}/batches/batch_id={batch_id}").select("run_id").distinct()
+    stopped = run_table(spark, store, touched).where("stop_epoch is not null")
+    new = stopped.join(_events(spark, store, batch_id).select("run_id"), "run_id", "left_anti").select(
+        "run_id", "stop_epoch", "stop_reason", F.lit(batch_id).cast("bigint").alias("batch_id")
     )
-    new.write.mode("overwrite").parquet(f"{store}/events/batch_id={int(batch_id)}")
+    new.write.mode("overwrite").parquet(f"{store}/events/batch_id={batch_id}")
 
 
 def monitor_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(
+    """Start monitoring a raw metric-log stream; see :func:`run_table`."""
+    writer = block_updates(stream).writeStream.outputMode("update").foreachBatch(
         lambda df, bid: process_batch(df, bid, store)
     ).option("checkpointLocation", checkpoint)
     if available_now:

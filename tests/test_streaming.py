@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch twins across several micro-batches and
 a stop and restart."""
 
+import datetime
 import os
 
 import pyspark.sql.functions as F
@@ -8,7 +9,7 @@ import pyspark.sql.functions as F
 from curvelab.operators import topology
 from curvelab.plans import stream_jobs
 from curvelab.sources.train_log import clean_train_log
-from curvelab.streaming import metric_store, monitor
+from curvelab.streaming import batch_store, metric_store, monitor
 from curvelab.streaming import topology as stream_topology
 from tests.compare import spark_rows
 
@@ -58,10 +59,39 @@ def test_monitor_emits_one_event_per_run(spark, sf001, tmp_dir):
     events = monitor.stop_events(spark, store)
     assert events.count() == events.select("run_id").distinct().count()
     table = monitor.monitor_table(clean_train_log(raw))
+    assert spark_rows(monitor.run_table(spark, store)) == spark_rows(table)
     stopped = table.filter(F.col("stop_epoch").isNotNull()).select("run_id")
     assert spark_rows(events.select("run_id")) == spark_rows(stopped)
 
 
+def test_monitor_resumes_and_touches_only_changed_blocks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(monitor, "BLOCK_EPOCHS", 10)
+    monkeypatch.setattr(batch_store, "FOLD", 2)
+    nan = float("nan")
+    # (run, epoch, logged_at in seconds, accuracy); run 1 is corrected late, run 2 stays without an accuracy
+    files = [
+        [(1, e, e, 50.0 + e % 7) for e in range(40)] + [(2, e, e, nan) for e in range(3)],
+        [(1, 40, 100, 99.0), (1, 5, 101, 60.0), (1, 5, 101, 61.0), (3, 0, 9, 98.0)],
+        [(1, 40, 102, 10.0), (1, 6, 7, 99.9), (1, 12, 50, None), (3, 700, 11, 98.5)],
+    ]
+    schema = "run_id bigint, epoch bigint, logged_at timestamp, val_loss double, val_accuracy double"
+    rows = [[(r, e, datetime.datetime.fromtimestamp(t), 0.5, a) for r, e, t, a in f] + [(1, 90, datetime.datetime.fromtimestamp(1), nan, 99.0)] for f in files]
+    src, store, ckpt = (os.path.join(tmp_dir, name) for name in ("src", "store", "ckpt"))
+    for k, part in enumerate(rows):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(src, f"part{k}"))
+        frame = spark.createDataFrame(part, schema)
+        monitor.monitor_stream(_stream(spark, src, "train_log", frame.schema), store, ckpt).awaitTermination()
+    blocks = [{(r.run_id, r.block) for r in spark.read.parquet(f"{store}/batches/batch_id={k}").collect()} for k in range(3)]
+    assert blocks[1:] == [{(1, 4), (1, 0), (3, 0)}, {(1, 4), (1, 0), (1, 1), (3, 70)}]
+    raw = spark.createDataFrame([r for part in rows for r in part], schema).withColumns({"step": F.lit(1), "train_loss": F.lit(None).cast("double")})
+    clean = clean_train_log(raw)
+    for threshold, patience in ((98.0, 50000), (98.0, 8), (60.5, 3), (99.0, 20), (99.0, 35), (99.0, 34)):
+        got = monitor.summarize_runs(monitor._latest_blocks(batch_store.read_rows(spark, store)), threshold, patience)
+        assert spark_rows(got) == spark_rows(monitor.monitor_table(clean, threshold, patience)), (threshold, patience)
+    events = {r.run_id: (r.stop_epoch, r.batch_id) for r in monitor.stop_events(spark, store).collect()}
+    assert events == {1: (40, 1), 3: (700, 2)}
+
+
 def test_topology_stream_equals_batch(spark, sf001, tmp_dir):
     snaps = spark.read.parquet(os.path.join(sf001, "snapshots.parquet"))
     src = os.path.join(tmp_dir, "src")
@@ -104,13 +134,13 @@ def test_windows_of_full_chunks_and_after_a_gap(spark, tmp_dir):
 
 
 def test_store_folds_old_batches(spark, sf001, tmp_dir, monkeypatch):
-    monkeypatch.setattr(metric_store, "FOLD", 2)
+    monkeypatch.setattr(batch_store, "FOLD", 2)
     raw = spark.read.parquet(os.path.join(sf001, "train_log.parquet"))
     store = os.path.join(tmp_dir, "store")
     part = lambda k: raw.filter(F.pmod(F.xxhash64("run_id", "epoch", "logged_at"), F.lit(5)) == k)
     for k in (0, 1, 2, 3, 4, 4):  # the last batch comes twice, as after a restart
         metric_store.write_batch(part(k), k, store)
-    files = metric_store.read_partials(spark, store).inputFiles()
+    files = batch_store.read_rows(spark, store).inputFiles()
     assert {f.split("/")[-2] for f in files} == {"batch_id=4", "upto=4"}
     want = clean_train_log(raw)
     got = metric_store.current_table(spark, store)
