@@ -350,6 +350,23 @@ def test_project_trajectories_match_numpy_pca(spark):
         assert gx == pytest.approx(ex - 2.0) and gy is None
 
 
+def test_project_trajectories_over_many_epochs(spark):
+    from curvelab.operators import projection
+
+    # Two groups of unlike size, one with more epochs than trial axes.
+    rng, shapes = np.random.default_rng(9), {(1, "train"): (60, 45), (2, "val"): (4, 3)}
+    data = {g: rng.gamma(2.0, size=(n, 1)) * np.exp(-np.arange(m) / (5 + rng.random((n, 1)) * 20)) + rng.normal(0, 0.05, (n, m)) for g, (n, m) in shapes.items()}
+    rows = [(r, e * 3, s, i, float(x)) for (r, s), mat in data.items() for i, row in enumerate(mat) for e, x in enumerate(row)]
+    scores = spark.createDataFrame(rows, "run_id bigint, epoch bigint, split string, example_id bigint, loss double")
+    got = {(r.run_id, r.split, r.example_id): (r.x, r.y) for r in projection.project_trajectories(scores).collect()}
+    for (run, split), mat in data.items():
+        centred = mat - mat.mean(axis=0)
+        _, _, axes = np.linalg.svd(centred, full_matrices=False)
+        signs = [np.sign(v[np.argmax(np.abs(v))]) for v in axes[:2]]
+        for i, want in enumerate(centred @ axes[:2].T * signs):
+            assert got[run, split, i] == pytest.approx(tuple(want), abs=1e-8)
+
+
 def _weight_rows(mats: dict):
     rows = []
     for (run, step), layers in mats.items():
