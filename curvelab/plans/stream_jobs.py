@@ -55,18 +55,25 @@ def stream_run_monitor(
     return monitor.run_table(spark, store)
 
 
-def stream_trajectory_topology(
-    spark: SparkSession,
-    data_dir: str,
-    w: int = 50,
-    alpha: float = 1.0,
-    store: str | None = None,
-    checkpoint: str | None = None,
-) -> DataFrame:
-    """Lifetime sum of each trailing window of streamed snapshots, once each."""
+def _stream_windows(spark: SparkSession, data_dir: str, w: int, alpha: float, store: str | None, checkpoint: str | None, dimension: bool) -> DataFrame:
     store = store or scratch_path(spark, "trajectory_topology")
     checkpoint = checkpoint or f"{store}/_checkpoint"
     stream = table_stream(spark, data_dir, "snapshots")
-    _run(topology.topology_stream(stream, store, checkpoint, w, alpha))
-    topology.finish_windows(spark, store, w, alpha)
+    _run(topology.topology_stream(stream, store, checkpoint, w, alpha, dimension=dimension))
+    topology.finish_windows(spark, store, w, alpha, dimension)
     return topology.emitted_windows(spark, store)
+
+
+def stream_trajectory_topology(
+    spark: SparkSession, data_dir: str, w: int = 50, alpha: float = 1.0, store: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Lifetime sum of each trailing window of streamed snapshots, once each."""
+    return _stream_windows(spark, data_dir, w, alpha, store, checkpoint, False).select("run_id", "end_snap", "n_points", "e_alpha")
+
+
+def stream_trajectory_dimension(
+    spark: SparkSession, data_dir: str, w: int = 50, alpha: float = 1.0, store: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Persistent-homology dimension and lifetime sum of each trailing window of
+    streamed snapshots, once each, to follow how complex a live run's path is."""
+    return _stream_windows(spark, data_dir, w, alpha, store, checkpoint, True).select("run_id", "end_snap", "e_alpha", "n_sizes", "dimension")

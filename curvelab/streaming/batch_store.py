@@ -44,10 +44,16 @@ def last_batch(spark: SparkSession, store: str) -> int:
     return max((int(x) for f in files for x in re.findall(r"/batch_id=(\d+)/", f)), default=-1)
 
 
-def read_rows(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame | None:
-    """The rows of all stored batches, or of the ``run_id`` values in ``runs``;
-    None when there are no batches."""
+def read_rows(spark: SparkSession, store: str, runs: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+    """The rows of all stored batches, or of those ``before`` one; of all runs
+    or of the ``run_id`` values in ``runs``.  None when there are no batches.
+
+    A batch that is written again must not read what it replaces, so it reads
+    the rows ``before`` itself.
+    """
     last = last_batch(spark, store)
+    if before is not None:
+        last = min(last, before - 1)
     if last < 0:
         return None
     base = last - last % FOLD

@@ -100,10 +100,31 @@ def test_topology_stream_equals_batch(spark, sf001, tmp_dir):
     store, ckpt = os.path.join(tmp_dir, "store"), os.path.join(tmp_dir, "ckpt")
     w = 20
     stream_topology.topology_stream(_stream(spark, src, "snapshots", snaps.schema), store, ckpt, w).awaitTermination()
-    got = stream_topology.emitted_windows(spark, store)
+    measures = stream_topology.emitted_windows(spark, store)
+    got = measures.drop("n_sizes", "dimension")
     want = topology.lifetime_sum(snaps, w)
     assert got.count() == got.select("run_id", "end_snap").distinct().count()
     assert spark_rows(got, digits=8) == spark_rows(want.select(*got.columns), digits=8)
+    want = topology.ph_dimension(snaps, w)
+    assert spark_rows(measures.select(*want.columns), digits=6) == spark_rows(want, digits=6)
+
+
+def test_old_chunks_are_not_read_again(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(batch_store, "FOLD", 2)
+    vals = lambda r, s: [float((r * 5 + s * s * 3 + k) % 13) for k in range(3)]
+    snaps = spark.createDataFrame([(r, s, 0, vals(r, s)) for r in (1, 2) for s in range(16)], "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
+    store, read = os.path.join(tmp_dir, "store"), []
+    stored = stream_topology.stored_chunks
+    monkeypatch.setattr(stream_topology, "stored_chunks", lambda spark, store, index, wanted: read.append(stored(spark, store, index, wanted)) or read[-1])
+    for batch_id in (0, 1, 2, 3, 3):  # one batch comes twice, as after a restart
+        stream_topology.process_batch(snaps.filter(F.col("snap_idx").between(batch_id * 4, batch_id * 4 + 3)), batch_id, store, 4, 1.0)
+    got = stream_topology.emitted_windows(spark, store)
+    want = topology.lifetime_sum(snaps, 4)
+    assert spark_rows(got.select(*want.columns), digits=8) == spark_rows(want, digits=8)
+    # the new snapshots and the three before them
+    assert [sorted({r.snap_idx for r in chunks.collect()}) for chunks in read[-2:]] == [list(range(9, 16))] * 2
+    distances = batch_store.read_rows(spark, f"{store}/distances")
+    assert distances.count() == distances.select("run_id", "snap_i", "snap_j").distinct().count() == 2 * (3 * 16 - 6)
 
 
 def test_jobs_read_tables_stored_as_folders(spark, sf001, tmp_dir):
@@ -156,6 +177,6 @@ def test_a_late_snapshot_corrects_emitted_windows(spark, tmp_dir):
     store = os.path.join(tmp_dir, "store")
     for batch_id, (low, high) in enumerate([(0, 6), (12, 18), (6, 12)]):
         stream_topology.process_batch(snaps.filter(F.col("snap_idx").between(low, high - 1)), batch_id, store, 5, 1.0)
-    got = stream_topology.emitted_windows(spark, store)
+    got = stream_topology.emitted_windows(spark, store).drop("n_sizes", "dimension")
     assert got.count() == 14
     assert spark_rows(got, digits=8) == spark_rows(topology.lifetime_sum(snaps, 5).select(*got.columns), digits=8)
