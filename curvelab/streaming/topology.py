@@ -110,6 +110,11 @@ def _emit(
     made_of = ["run_id", "end_snap", "members_hash"]
     windows = trailing_windows(ready, w, pos=pos).withColumn("members_hash", F.xxhash64("members"))
     pending = cut_lineage(windows.join(emitted.select(*made_of), made_of, "left_anti"))
+    out = f"{store}/windows/batch_id={batch_id}"
+    if batch_id == FINAL and pending.isEmpty():
+        # Nothing is left, and what an earlier end of the input left is outdated.
+        spark.createDataFrame([], OUT_SCHEMA).drop("batch_id").write.mode("overwrite").parquet(out)
+        return
     # The members of pending windows lie in one stretch of each run, whose
     # snapshots are numbered anew.
     members = pending.select("run_id", F.explode("members").alias("snap_idx")).join(pos, SNAPSHOT)
@@ -136,7 +141,7 @@ def _emit(
     edges = known.unionByName(fresh.select(*known.columns)).join(at("i"), ["run_id", "snap_i"]).join(at("j"), ["run_id", "snap_j"])
     measured = measure_windows(edges.filter(F.col("pos_j") - F.col("pos_i") < w), stretch, w, alpha, dimension=dimension)
     new = measured.join(pending.select(*made_of), ["run_id", "end_snap"])
-    new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{store}/windows/batch_id={batch_id}")
+    new.write.mode("overwrite").parquet(out)
 
 
 def topology_stream(

@@ -115,14 +115,20 @@ def test_old_chunks_are_not_read_again(spark, tmp_dir, monkeypatch):
     snaps = spark.createDataFrame([(r, s, 0, vals(r, s)) for r in (1, 2) for s in range(16)], "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
     store, read = os.path.join(tmp_dir, "store"), []
     stored = stream_topology.stored_chunks
-    monkeypatch.setattr(stream_topology, "stored_chunks", lambda spark, store, index, wanted: read.append(stored(spark, store, index, wanted)) or read[-1])
+
+    def watched(*args):
+        chunks = stored(*args)
+        read.append(sorted({r.snap_idx for r in chunks.collect()}))
+        return chunks
+
+    monkeypatch.setattr(stream_topology, "stored_chunks", watched)
     for batch_id in (0, 1, 2, 3, 3):  # one batch comes twice, as after a restart
         stream_topology.process_batch(snaps.filter(F.col("snap_idx").between(batch_id * 4, batch_id * 4 + 3)), batch_id, store, 4, 1.0)
     got = stream_topology.emitted_windows(spark, store)
     want = topology.lifetime_sum(snaps, 4)
     assert spark_rows(got.select(*want.columns), digits=8) == spark_rows(want, digits=8)
     # the new snapshots and the three before them
-    assert [sorted({r.snap_idx for r in chunks.collect()}) for chunks in read[-2:]] == [list(range(9, 16))] * 2
+    assert read[-2:] == [list(range(9, 16))] * 2
     distances = batch_store.read_rows(spark, f"{store}/distances")
     assert distances.count() == distances.select("run_id", "snap_i", "snap_j").distinct().count() == 2 * (3 * 16 - 6)
 
