@@ -2,8 +2,9 @@
 
 A page becomes a sequence of blocks: runs of text between block-level tags.
 Each block is described by the tags, classes and ids above it and by its words,
-both hashed into vectors.  An LSTM that reads the sequence in both directions
-says for each block whether it belongs to the article.
+which are hashed.  Names that the labeller has not learned all look alike to it, so
+the choice of an unfamiliar class name changes nothing.  An LSTM that reads the
+sequence in both directions says for each block whether it belongs to the article.
 
 The labeller learns from page layouts that :func:`layout` puts together from
 conventional names of page regions, so it needs no labelled pages.
@@ -21,10 +22,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from curvelab.llm.blocks import without
+from curvelab.llm.blocks import byte_column, without
 
-PATH_SLOTS, WORD_SLOTS, HIDDEN = 384, 24, 16
+WORD_SLOTS, HIDDEN = 24, 16
 _FACTS = 3
+#: Blocks that are labelled together; a longer page is labelled alone.
+BLOCKS_AT_ONCE = 1 << 15
 
 _TAG = re.compile(
     r"<!--(?:.*?-->|.*+)|<[!?][^>]*+>?"
@@ -37,6 +40,8 @@ _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is never text of the page.
 _UNSEEN = {"script", "style", "template", "noscript", "title", "textarea", "iframe", "select", "object"}
+#: Of these, the ones that a block-level tag ends if they are not closed before.
+_ENDED_BY_BLOCKS = {"select", "object", "template", "noscript"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -57,6 +62,9 @@ _HOLDS_BLOCKS = {"foreignobject", "desc", "title"}
 _FOREIGN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_ENDS_P | _HOLDS_BLOCKS | set(_FOREIGN) | {'math', 'body', 'li', 'dt', 'dd', 'td', 'th'}, reverse=True))})(?=[\s/>])", re.I)
 
 
+_BLOCK_TAG = re.compile(rf"</?({'|'.join(sorted(_ENDS_P - {'hr'}, reverse=True))})(?=[\s/>])", re.I)
+
+
 def _foreign_end(page: str, at: int, name: str) -> int:
     """Where the text goes on after a drawing or formula source that begins at ``at``."""
     closed = name == "svg" and max(page.rfind("</svg"), page.rfind("</SVG")) > at
@@ -72,6 +80,20 @@ def _foreign_end(page: str, at: int, name: str) -> int:
     return len(page)
 
 
+def _unseen_end(page: str, at: int, name: str) -> int:
+    """Where the text goes on after an element without text that begins at ``at``."""
+    end = re.compile(rf"</{name}\s*[^>]*>", re.I).search(page, at)
+    if name in _ENDED_BY_BLOCKS:
+        again = re.compile(rf"<{name}(?=[\s/>])", re.I).search(page, at)
+        # A list of choices holds no blocks; the others may, if they are closed.
+        if not end or name == "select" or (again and again.start() < end.start() and name != "object"):
+            tag = _BLOCK_TAG.search(page, at)
+            stops = [m.start() for m in (tag, again if name == "select" else None) if m]
+            if stops and (not end or min(stops) < end.start()):
+                return min(stops)
+    return end.end() if end else len(page)
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """(names above the block, text, share of linked text) of each block."""
     blocks, open_, at, parts, linked = [], [], 0, [], 0
@@ -124,8 +146,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             at = _foreign_end(page, at, name)
             continue
         if name in _UNSEEN and not rest.endswith("/"):
-            end = re.compile(rf"</{name}\s*[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = _unseen_end(page, at, name)
             continue
         if name in _VOID:
             continue
@@ -144,13 +165,44 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     return blocks
 
 
+#: Names of containers around an article, and of what surrounds or interrupts it.
+ARTICLE = (
+    "article", "main", "div .content", "div .article .body", "div .post .content", "div .entry .content", "div .story .text", "section .post",
+    "div .main .content", "div .page .content", "section .article", "div .text", "div .body", "div .markdown", "div .blog .post", "div .news .detail",
+)
+AROUND = (
+    "nav", "nav .menu", "header", "header .site .header", "footer", "footer .site .footer", "aside", "aside .sidebar", "div .nav", "div .navigation", "div .menu",
+    "div .sidebar", "div .side .bar", "div .widget", "div .ad", "div .ads", "div .advert", "div .advertisement", "div .banner", "div .sponsored", "div .sponsor", "div .promo",
+    "div .promotion", "div .cookie", "div .cookie .notice", "div .consent", "div .notice", "div .alert", "div .gdpr", "div .popup", "div .modal", "form", "form .search", "form .newsletter",
+    "div .subscribe", "div .signup", "div .login", "div .comments", "section .comments", "ul .comment .list", "div .comment", "ol .comments", "div .disqus", "div .respond", "div .replies",
+    "div .related", "div .recommended", "div .more", "div .share", "div .social", "div .breadcrumb", "div .breadcrumbs", "div .pagination", "div .tags", "div .footer", "div .header", "div .copyright",
+    "div .legal", "div .disclaimer", "div .toolbar", "div .top .bar", "div .author .bio", "div .popular", "div .trending", "div .adsbygoogle", "div .outbrain", "div .reader .comments", "section .feedback",
+)
+_FRAMES = ("", "div .wrapper", "div .container", "div .page", "div .site", "div .row", "div .layout", "div")
+
+
+#: Elements inside a page region, as training layouts use them.
+_INNER_ARTICLE = (
+    ("p",), ("p",), ("p",), ("p",), ("p",), ("h2",), ("h3",), ("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("table", "tr", "td"), ("pre",), ("div",), ("section", "p"),
+    ("figure", "figcaption"), (),
+)
+_INNER_AROUND = (("ul", "li"), ("p",), (), ("div",), ("h3",), ("span",), ("div", "p"), ("ul", "li"))
+#: Stands for every name that no training layout holds.
+_UNKNOWN = ".?"
+_KNOWN = {name: slot for slot, name in enumerate(sorted(
+    {n for place in (*ARTICLE, *AROUND, *_FRAMES) for n in place.split()} | {n for inner in (*_INNER_ARTICLE, *_INNER_AROUND) for n in inner}
+    | {"html", "body", "h1", "in header", "in h1", "in h2", _UNKNOWN}
+))}
+PATH_SLOTS = len(_KNOWN)
+
+
 @functools.lru_cache(1 << 16)
 def _path_slots(path: tuple[str, ...]) -> tuple[int, ...]:
     """Slots of the names above a block; a block inside an article has its own
-    for header and footer, which mean something else there."""
+    for header and headings, which mean something else there."""
     inside, slots = "", set()
     for name in path:
-        slots.add(zlib.crc32(f"{inside}{name}".encode() if name in ("header", "h1", "h2") else name.encode()) % PATH_SLOTS)
+        slots.add(_KNOWN.get(f"{inside}{name}" if name in ("header", "h1", "h2") else name, _KNOWN[_UNKNOWN]))
         if name in ("article", "main"):
             inside = "in "
     return tuple(slots)
@@ -187,12 +239,15 @@ class BlockLabeller:
         self.weights = {"x0": draw(n, 4 * HIDDEN), "x1": draw(n, 4 * HIDDEN), "h0": draw(HIDDEN, 4 * HIDDEN), "h1": draw(HIDDEN, 4 * HIDDEN)}
         self.weights |= {"b0": np.zeros(4 * HIDDEN, np.float32), "b1": np.zeros(4 * HIDDEN, np.float32), "out": draw(2 * HIDDEN, 1), "bias": np.zeros(1, np.float32)}
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, side: int, keep: list | None = None) -> np.ndarray:
-        """Hidden states of one direction; x is (page, block, feature)."""
-        w, steps = self.weights, range(x.shape[1])
-        gates = x @ w[f"x{side}"] + w[f"b{side}"]
-        h = c = np.zeros((len(x), HIDDEN), np.float32)
-        out = np.zeros((*x.shape[:2], HIDDEN), np.float32)
+    def _gates(self, x: np.ndarray, side: int) -> np.ndarray:
+        """What blocks add to the gates of one direction; x ends in features."""
+        return x @ self.weights[f"x{side}"] + self.weights[f"b{side}"]
+
+    def _read(self, gates: np.ndarray, mask: np.ndarray, side: int, keep: list | None = None) -> np.ndarray:
+        """Hidden states of one direction; ``gates`` is (page, block, gate)."""
+        w, steps = self.weights, range(gates.shape[1])
+        h = c = np.zeros((len(gates), HIDDEN), np.float32)
+        out = np.zeros((*gates.shape[:2], HIDDEN), np.float32)
         for t in reversed(steps) if side else steps:
             z = gates[:, t] + h @ w[f"h{side}"]
             i, f, o = (1 / (1 + np.exp(-z[:, k * HIDDEN : (k + 1) * HIDDEN])) for k in range(3))
@@ -206,14 +261,17 @@ class BlockLabeller:
                 keep.append((t, i, f, o, g, c, m, *before))
         return out
 
-    def logits(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        both = np.concatenate([self._read(x, mask, 0), self._read(x, mask, 1)], axis=2)
+    def _score(self, gates: list[np.ndarray], mask: np.ndarray) -> np.ndarray:
+        both = np.concatenate([self._read(gates[side], mask, side) for side in (0, 1)], axis=2)
         return (both @ self.weights["out"])[..., 0] + self.weights["bias"]
 
+    def logits(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        return self._score([self._gates(x, side) for side in (0, 1)], mask)
+
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy, by back-propagation."""
         w, kept = self.weights, ([], [])
-        both = np.concatenate([self._read(x, mask, s, kept[s]) for s in (0, 1)], axis=2)
+        both = np.concatenate([self._read(self._gates(x, s), mask, s, kept[s]) for s in (0, 1)], axis=2)
         p = 1 / (1 + np.exp(-((both @ w["out"])[..., 0] + w["bias"])))
         error = ((p - y) * mask / mask.sum())[..., None].astype(np.float32)
         out = {"out": np.einsum("pbh,pbo->ho", both, error), "bias": error.sum((0, 1))}
@@ -237,36 +295,34 @@ class BlockLabeller:
         result: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k]))
         while order:
-            some: list[int] = []
-            while order and len(some) < 64 and (not some or len(pages[order[0]]) <= 1.3 * len(pages[some[0]]) + 8):
+            some = [order.pop(0)]
+            while order and (len(some) + 1) * (longest := len(pages[order[0]])) <= BLOCKS_AT_ONCE and longest <= 1.3 * len(pages[some[0]]) + 8:
                 some.append(order.pop(0))
-            logits = self.logits(*_padded([pages[k] for k in some])[:2])
+            longest = len(pages[some[-1]])
+            gates = [np.zeros((len(some), longest, 4 * HIDDEN), np.float32) for _ in (0, 1)]
+            mask = np.zeros((len(some), longest), np.float32)
+            for row, k in enumerate(some):
+                mask[row, : len(pages[k])] = 1
+                # Vectors are wide, so those of a long page are not held at once.
+                for a in range(0, len(pages[k]), 4096):
+                    x = block_vectors(pages[k][a : a + 4096])
+                    for side in (0, 1):
+                        gates[side][row, a : a + len(x)] = self._gates(x, side)
+            logits = self._score(gates, mask)
             for row, k in enumerate(some):
                 result[k] = logits[row, : len(pages[k])] > 0
         return result
 
 
-#: Names of containers around an article, and of what surrounds or interrupts it.
-ARTICLE = (
-    "article", "main", "div .content", "div .article .body", "div .post .content", "div .entry .content", "div .story .text", "section .post",
-    "div .main .content", "div .page .content", "section .article", "div .text", "div .body", "div .markdown", "div .blog .post", "div .news .detail",
-)
-AROUND = (
-    "nav", "nav .menu", "header", "header .site .header", "footer", "footer .site .footer", "aside", "aside .sidebar", "div .nav", "div .navigation", "div .menu",
-    "div .sidebar", "div .side .bar", "div .widget", "div .ad", "div .ads", "div .advert", "div .advertisement", "div .banner", "div .sponsored", "div .sponsor", "div .promo",
-    "div .promotion", "div .cookie", "div .cookie .notice", "div .consent", "div .notice", "div .alert", "div .gdpr", "div .popup", "div .modal", "form", "form .search", "form .newsletter",
-    "div .subscribe", "div .signup", "div .login", "div .comments", "section .comments", "ul .comment .list", "div .comment", "ol .comments", "div .disqus", "div .respond", "div .replies",
-    "div .related", "div .recommended", "div .more", "div .share", "div .social", "div .breadcrumb", "div .breadcrumbs", "div .pagination", "div .tags", "div .footer", "div .header", "div .copyright",
-    "div .legal", "div .disclaimer", "div .toolbar", "div .top .bar", "div .author .bio", "div .popular", "div .trending", "div .adsbygoogle", "div .outbrain", "div .reader .comments", "section .feedback",
-)
-_FRAMES = ("", "div .wrapper", "div .container", "div .page", "div .site", "div .row", "div .layout", "div")
-
-
 def layout(rng: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str, float]], list[int]]:
-    """Blocks of a page made up for training, and 1 for those of its article."""
+    """Blocks of a page made up for training, and 1 for those of its article.
+
+    Many containers have a name that is not known, and what surrounds such an
+    article then only shows in the text, the links and the other blocks.
+    """
     blocks, labels = [], []
-    pick = lambda names: tuple(str(rng.choice(names)).split())
-    frame = ("html", "body", *pick(_FRAMES))
+    pick = lambda names, unknown=0.0: ("div", _UNKNOWN) if rng.random() < unknown else tuple(str(rng.choice(names)).split())
+    frame = ("html", "body", *pick(_FRAMES, 0.2))
 
     def add(path: tuple[str, ...], label: int, longest: int, linked: float) -> None:
         ends = np.cumsum(rng.integers(1, 9, rng.integers(1, longest))).tolist()
@@ -276,14 +332,19 @@ def layout(rng: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str, f
         labels.append(label)
 
     def around(path: tuple[str, ...]) -> None:
-        own = (*path, *pick(AROUND))
+        own = (*path, *pick(AROUND, 0.1))
+        if own[-1] == _UNKNOWN:
+            # Only lists of links can be told from an article without a name.
+            for _ in range(rng.integers(2, 8)):
+                add((*own, "ul", "li"), 0, 6, 1.0)
+            return
         for _ in range(rng.integers(1, 8)):
-            inner = (("ul", "li"), ("p",), (), ("div",), ("h3",), ("span",), ("div", "p"), ("ul", "li"))[rng.integers(8)]
+            inner = _INNER_AROUND[rng.integers(len(_INNER_AROUND))]
             add((*own, *inner), 0, int(rng.choice([6, 12, 60, 120])), float(rng.choice([0, 0, 1])))
 
     for _ in range(rng.integers(0, 4)):
         around(frame)
-    article = frame + pick(ARTICLE) + (pick(ARTICLE) if rng.random() < 0.3 else ())
+    article = frame + pick(ARTICLE, 0.35) + (pick(ARTICLE, 0.35) if rng.random() < 0.3 else ())
     if rng.random() < 0.1:
         article = frame
     heading = (article if rng.random() < 0.8 else (*article, "header"))
@@ -292,7 +353,8 @@ def layout(rng: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str, f
     for _ in range(rng.integers(1, 14)):
         if rng.random() < 0.12:
             around(article)
-        inner = (("p",), ("p",), ("p",), ("p",), ("p",), ("h2",), ("h3",), ("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("table", "tr", "td"), ("pre",), ("div",), ("section", "p"), ("figure", "figcaption"), ())[rng.integers(16)]
+        inner = _INNER_ARTICLE[rng.integers(len(_INNER_ARTICLE))]
+        inner = (*inner, _UNKNOWN) if rng.random() < 0.1 else inner
         add((*article, *inner), 1, int(rng.choice([4, 14, 60, 200])), float(rng.choice([0, 0, 0, 0.2, 1])))
     for _ in range(rng.integers(0, 5)):
         around(frame if rng.random() < 0.8 else article)
@@ -333,7 +395,8 @@ def main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
         for batch in batches:
             texts = []
             for at in range(0, batch.num_rows, 256):
-                found = [page_blocks(x.as_py() or "") for x in batch[html_col][at : at + 256]]
+                data, ends = byte_column(batch[html_col].slice(at, 256))
+                found = [page_blocks(data[a:b].tobytes().decode("utf-8", "replace")) for a, b in zip(ends, ends[1:])]
                 texts += ["\n".join(b[1] for b, k in zip(blocks, keep) if k) for blocks, keep in zip(found, model.keep(found))]
             yield pa.record_batch([*[batch[c] for c in kept], pa.array(texts, pa.string())], names=[*kept, "text"])
 

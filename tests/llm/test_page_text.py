@@ -1,6 +1,11 @@
 """Main text of pages made up for the test."""
 
+import os
+import random
+import re
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from curvelab.llm.page_text import BlockLabeller, PATH_SLOTS, WORD_SLOTS, layout, main_text, page_blocks, trained_labeller
 
@@ -42,6 +47,34 @@ def test_formulas_and_unclosed_drawings():
     assert texts("<p>a <math><annotation>no<p>b</p>") == ["a", "b"]
 
 
+def test_choices_and_objects_that_are_not_closed():
+    texts = lambda page: [b[1] for b in page_blocks(page)]
+    for name in ("object", "select", "template", "noscript"):
+        assert texts(f"<p>One</p><{name}>no</{name}><p>Two</p><{name}>no<p>Three</p>") == ["One", "Two", "Three"]
+    assert texts("<select><option>no<p>One</p><p>Two</p><select><option>no</select><p>Three") == ["One", "Two", "Three"]
+    assert texts("<object><p>no</p></object><p>One</p><noscript><div>no</div></noscript><p>Two") == ["One", "Two"]
+
+
+def test_unfamiliar_class_names_change_nothing(spark, sf001):
+    rng = random.Random(6)
+    name = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(3, 9)))
+    swap = lambda page: re.sub("<article[^>]*>", lambda _: f'<div class="{name()} {name()}" id={name()}>', page).replace("</article>", "</div>")
+    pages = [p.html for p in spark.read.parquet(os.path.join(sf001, "pages.parquet")).where("html like '%<article%'").select("html").collect()]
+    made = [PAGE, *pages]
+    rows = [(i, page) for i, page in enumerate(made)] + [(-1 - i, swap(page)) for i, page in enumerate(made)]
+    text = {r.id: r.text for r in main_text(spark.createDataFrame(rows, "id int, html string")).collect()}
+    assert text[0] == TEXT and all(text[i] and text[i] == text[-1 - i] for i in range(len(made)))
+
+
+def test_bytes_that_are_not_utf8_and_long_pages(spark):
+    paragraph = "<p>A sentence of the article that goes on for some words.</p>"
+    rows = [(1, b"<article><h1>Title</h1><p>Ends \xff badly.</p></article>"), (2, f"<article>{paragraph * 40_000}</article>".encode())]
+    pages = spark.createDataFrame([(i, bytearray(b)) for i, b in rows], "id int, html binary").select("id", F.col("html").cast("string").alias("html"))
+    text = {r.id: r.text for r in main_text(pages).collect()}
+    assert text[1] == "Title\nEnds \ufffd badly." and text[2].count("\n") == 39_999
+    assert main_text(pages.where("false")).collect() == []
+
+
 def test_unseen_layouts():
     rng = np.random.default_rng(77)
     pages = [layout(rng) for _ in range(150)]
