@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curvelab.session import scratch_path
+
 #: Queries scored in one pass; the driver and each task hold this many vectors.
 QUERY_BLOCK = 4096
 BINS = 2048
@@ -97,29 +99,38 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     rows if there are fewer than ``k``.  Rows with the id of a query are not
     among its results, repeated rows each take a rank, vectors of another
     length are not compared, and a query id that repeats is asked once.
+
+    Queries and results are written below the checkpoint folder, one part per
+    block of queries, so the driver holds the vectors of one block at a time.
     """
     spark = vectors.sparkSession
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + F.floor(x * scale).cast("double") * F.floor(x * scale)))
     reach = vectors.agg(F.max(length)).first()[0] or 0.0
-    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
-    blocks = max(1, -(-queries.count() // (query_block * 3 // 4)))
-    result = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
+    asked_at, found_at = scratch_path(spark, "queries"), scratch_path(spark, "best_vectors")
+    blocks = max(1, -(-queries.select("id").distinct().count() // (query_block * 3 // 4)))
+    queries = queries.groupBy("id").agg(F.min("v").alias("v")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    queries.repartition("block").write.partitionBy("block").parquet(asked_at)
+    result = "query_id bigint, vec_id bigint, score bigint"
+    spark.createDataFrame([], result).write.parquet(f"{found_at}/block=-1")
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()
-        if not rows:
-            continue
-        asked = Queries(rows, scale, k, reach)
-        while True:
-            order = Window.partitionBy("query").orderBy(F.col("bin").desc())
-            counts = vectors.mapInArrow(asked.histogram, "query int, bin int, n bigint").groupBy("query", "bin").agg(F.sum("n").alias("n"))
-            reached = counts.withColumn("above", F.sum("n").over(order) - F.col("n")).where(F.col("above") < k)
-            found = reached.groupBy("query").agg(F.min("bin").alias("bin")).collect()
-            for r in found:
-                # scores above the interval lie in the last bin and stay there
-                asked.low[r.query] += min(r.bin, BINS - 1) * asked.width
-            if asked.width == 1:
-                break
-            asked.width = -(-asked.width // BINS)
-        result = result.union(vectors.mapInArrow(asked.best, "query_id bigint, vec_id bigint, score bigint"))
+        rows = spark.read.schema("id bigint, v array<double>, block bigint").parquet(asked_at).where(F.col("block") == block).orderBy("id").collect()
+        if rows:
+            _search(vectors, Queries(rows, scale, k, reach)).write.parquet(f"{found_at}/block={block}")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = spark.read.schema(result).parquet(found_at)
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(vectors: DataFrame, asked: Queries) -> DataFrame:
+    """Narrow the interval of every query's k-th score to one value, and find
+    what reaches it."""
+    while True:
+        order = Window.partitionBy("query").orderBy(F.col("bin").desc())
+        counts = vectors.mapInArrow(asked.histogram, "query int, bin int, n bigint").groupBy("query", "bin").agg(F.sum("n").alias("n"))
+        reached = counts.withColumn("above", F.sum("n").over(order) - F.col("n")).where(F.col("above") < asked.k)
+        for r in reached.groupBy("query").agg(F.min("bin").alias("bin")).collect():
+            # scores above the interval lie in the last bin and stay there
+            asked.low[r.query] += min(r.bin, BINS - 1) * asked.width
+        if asked.width == 1:
+            return vectors.mapInArrow(asked.best, "query_id bigint, vec_id bigint, score bigint")
+        asked.width = -(-asked.width // BINS)
