@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from curvelab.llm.blocks import block_count, byte_column, small_batches, without
 from curvelab.llm.words import HASH_FACTOR, word_hashes
-from curvelab.session import cut_lineage
+from curvelab.session import scratch_path
 
 #: Bytes of benchmark text that one search holds in memory.
 BENCHMARK_BYTES = 4 << 20
@@ -139,22 +139,36 @@ def find_benchmark_text(
     Input columns named like an added one are replaced.
 
     Benchmarks of any size work: items are searched for in groups of about
-    ``benchmark_bytes``, each in its own pass over the documents.
+    ``benchmark_bytes``, each in its own pass over the documents.  Between passes
+    only what was found is written, by the digest of the text it was found in.
     """
     docs = without(docs, "n_words", "n_hit", "hit_words", "item_ids")
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     added = "n_words bigint, n_hit bigint, hit_words array<bigint>, item_ids array<string>"
     groups = block_count(items, F.octet_length(item_text), benchmark_bytes)
-    found = docs.select("*", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in added.split(", ")])
-    for group in range(groups):
-        rows = (
-            items.where(F.pmod(F.xxhash64(item_text), F.lit(groups)) == group)
-            .select(F.col(item_id).cast("string"), F.col(item_text).cast("string")).collect()
-        )
-        found = found.mapInArrow(_searched([r[0] for r in rows], Benchmark([r[1] for r in rows], window), text_col), f"{schema}, {added}")
-        if group + 1 < groups:
-            found = cut_lineage(found)
-    return found
+    names, kinds = zip(*(c.split() for c in added.split(", ")))
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in zip(names, kinds)]
+
+    def search(rows: DataFrame, group: int, columns: str) -> DataFrame:
+        """Add what the items of one group hit to what the rows already hold."""
+        asked = items.where(F.pmod(F.xxhash64(item_text), F.lit(groups)) == group).select(
+            F.col(item_id).cast("string"), F.col(item_text).cast("string")
+        ).collect()
+        benchmark = Benchmark([r[1] for r in asked], window)
+        return rows.mapInArrow(_searched([r[0] for r in asked], benchmark, text_col), f"{columns}, {added}")
+
+    if groups == 1:
+        return search(docs.select("*", *nothing), 0, schema)
+    folder, digest = scratch_path(docs.sparkSession, "benchmark_hits"), F.sha2(F.col(text_col).cast("binary"), 256).alias("_digest")
+    texts = docs.select(text_col, digest, *nothing)
+    for group in range(groups - 1):
+        hits = search(texts, group, f"`{text_col}` string, _digest string").where("n_hit > 0")
+        hits.select("_digest", "hit_words", "item_ids").write.parquet(f"{folder}/group={group}")
+    # A text that repeats was searched each time, with the same result.
+    once = docs.sparkSession.read.parquet(folder).dropDuplicates(["_digest", "group"])
+    known = once.groupBy("_digest").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hit_words", "item_ids")])
+    joined = docs.select("*", digest).join(known, "_digest", "left")
+    return search(joined.select(*[F.col(f"`{c}`") for c in docs.columns], *nothing[:2], "hit_words", "item_ids"), groups - 1, schema)
 
 
 def _searched(ids: list[str | None], benchmark: Benchmark, text_col: str):
