@@ -140,10 +140,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col):
-            known = np.array([bool(model.languages) and t.is_valid and any(map(str.isalpha, t.as_py())) for t in batch[text_col]], bool)
+            data, ends = byte_column(batch[text_col])
+            letters = (any(map(str.isalpha, data[a:b].tobytes().decode("utf-8", "replace"))) for a, b in zip(ends, ends[1:]))
+            known = np.fromiter(letters, bool, len(ends) - 1) & bool(model.languages)
             names, score = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():
-                best, belief = model.decode(trigram_shares(*byte_column(batch[text_col])))
+                best, belief = model.decode(trigram_shares(data, ends))
                 names[known] = np.array(model.languages, object)[best[known]]
                 score[known] = belief[known]
             yield pa.record_batch(

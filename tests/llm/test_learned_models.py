@@ -25,6 +25,9 @@ def test_languages(spark):
     odd = [(None, "und"), ("", "und"), ("12 ... !", "und"), ("THE AND THAT WITH " * 5000, "en")]
     found = predict_language(spark.createDataFrame(fresh + odd, "text string, want string"), model).collect()
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in found)
+    broken = spark.createDataFrame([(bytearray(("THE AND THAT WITH " * 50).encode() + b"\xff\xe9"),), (bytearray(b"\xff 12"),)], "text binary")
+    found = predict_language(broken.selectExpr("cast(text as string) as text"), model, keep_text=False).collect()
+    assert [r.lang_pred for r in found] == ["en", "und"]
     nothing = learn_languages(docs.where("false"))
     assert {r.lang_pred for r in predict_language(docs, nothing).collect()} == {"und"}
     one = learn_languages(docs.where("lang = 'de'"))
