@@ -5,6 +5,11 @@ keep one document of each group of near duplicates, cut passages that an
 earlier document holds, drop documents with benchmark text, and mix the sources
 in their target proportions.  Between stages the documents are Parquet files in
 the shared checkpoint folder.
+
+Stages read and keep the columns in ``COLUMNS``; other columns of the documents,
+whatever they are called, are left out.  A document without text counts as one
+with an empty text.  One without an id or source is treated like any other.  Of
+repeated rows the near-duplicate stage keeps one.  An empty table stays empty.
 """
 
 from __future__ import annotations
