@@ -2,11 +2,13 @@
 
 The rows of batch ``b`` go to ``<store>/batches/batch_id=b`` with overwrite, so
 a micro-batch replayed after a restart replaces its own earlier output instead
-of adding to it.  Every ``FOLD`` batches, the rows of all earlier batches are
-folded into ``<store>/base/upto=b`` before batch ``b`` is written.  So once
-batch ``b`` is there its base is complete, a replay need not write it again, and
-readers take one base and fewer than ``FOLD`` + 1 batches, however long the
-stream runs.
+of adding to it.  Every ``FOLD`` batches, the rows of the last ``FOLD`` batches
+are folded into one table, every ``FOLD`` such tables into a larger one, and so
+on: ``<store>/base/from=a/upto=b`` holds the batches from a to b - 1.  So a row is
+written again once per level, not at every fold, and readers take fewer than
+``FOLD`` tables of each level, however long the stream runs.  A fold is written
+before the batch that it ends at, so it is complete once that batch is there, and
+a replay need not write it again.
 """
 
 from __future__ import annotations
@@ -31,10 +33,33 @@ def write_batch(rows: DataFrame, batch_id: int, store: str, fold: Callable[[Data
     """
     spark, batch_id = rows.sparkSession, int(batch_id)
     if batch_id and batch_id % FOLD == 0 and last_batch(spark, store) < batch_id:
-        fold(read_rows(spark, store)).repartitionByRange(*order).write.mode("overwrite").parquet(f"{store}/base/upto={batch_id}")
+        start = batch_id - _span(batch_id)
+        parts = spark.read.parquet(*_parts(store, start, batch_id))
+        fold(parts).repartitionByRange(*order).write.mode("overwrite").parquet(f"{store}/base/from={start}/upto={batch_id}")
     rows.write.mode("overwrite").parquet(f"{store}/batches/batch_id={batch_id}")
 
 
+def _span(batch_id: int) -> int:
+    """How many batches the fold that ends at ``batch_id`` takes together."""
+    span = FOLD
+    while batch_id % (span * FOLD) == 0:
+        span *= FOLD
+    return span
+
+
+def _parts(store: str, start: int, end: int) -> list[str]:
+    """The folders that together hold the batches from ``start`` to ``end`` - 1,
+    of those that are there before batch ``end`` is written."""
+    folded = end - 1 - (end - 1) % FOLD
+    recent = [f"{store}/batches/batch_id={k}" for k in range(max(start, folded), end)]
+    parts = []
+    while folded > start:
+        before = folded - _span(folded)
+        parts.append(f"{store}/base/from={before}/upto={folded}")
+        folded = before
+    return parts[::-1] + recent
+
+
 def last_batch(spark: SparkSession, store: str) -> int:
     """The id of the last stored batch, from the file listing; -1 without any."""
     try:
@@ -56,9 +81,7 @@ def read_rows(spark: SparkSession, store: str, runs: DataFrame | None = None, be
         last = min(last, before - 1)
     if last < 0:
         return None
-    base = last - last % FOLD
-    recent = [f"{store}/batches/batch_id={k}" for k in range(base, last + 1)]
-    rows = spark.read.parquet(*recent, *([f"{store}/base/upto={base}"] if base else []))
+    rows = spark.read.parquet(*_parts(store, 0, last + 1))
     if runs is not None:
         low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
         rows = rows.filter(F.col("run_id").between(low, high)).join(runs, "run_id", "left_semi")

@@ -177,6 +177,18 @@ def test_store_folds_old_batches(spark, sf001, tmp_dir, monkeypatch):
     assert spark_rows(got) == spark_rows(want.join(some, "run_id", "left_semi").select(*got.columns))
 
 
+def test_a_row_is_folded_once_per_level(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(batch_store, "FOLD", 2)
+    store = os.path.join(tmp_dir, "store")
+    for k in range(11):
+        batch_store.write_batch(spark.createDataFrame([(k,)], "run_id bigint").coalesce(1), k, store, lambda rows: rows, ["run_id"])
+        assert sorted(r.run_id for r in batch_store.read_rows(spark, store).collect()) == list(range(k + 1))
+    folds = spark.read.option("recursiveFileLookup", "true").parquet(f"{store}/base")
+    written = {r.run_id: r["count"] for r in folds.groupBy("run_id").count().collect()}
+    # Folds end at 2, 4, 6, 8 and 10 and take 2, 4, 2, 8 and 2 batches.
+    assert written == {0: 3, 1: 3, 2: 2, 3: 2, 4: 2, 5: 2, 6: 1, 7: 1, 8: 1, 9: 1}
+
+
 def test_a_late_snapshot_corrects_emitted_windows(spark, tmp_dir):
     rows = [(1, s, 0, [float((s * s) % 17), float(s % 5)]) for s in range(18)]
     snaps = spark.createDataFrame(rows, "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
