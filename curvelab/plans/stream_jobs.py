@@ -16,7 +16,12 @@ from curvelab.sources.tables import table_path
 from curvelab.streaming import metric_store, monitor, topology
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Size of the files that one micro-batch takes.  Every batch starts several Spark
+#: jobs, so batches follow the amount of data, not the number of files.
+BATCH_BYTES = 128 << 20
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, one file or a folder of files,
     as a file stream.  A missing table fails here."""
     path = table_path(data_dir, name)
@@ -24,7 +29,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     # A pattern, because a stream takes a plain path for a folder.
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 

@@ -198,3 +198,14 @@ def test_a_late_snapshot_corrects_emitted_windows(spark, tmp_dir):
     got = stream_topology.emitted_windows(spark, store).drop("n_sizes", "dimension")
     assert got.count() == 14
     assert spark_rows(got, digits=8) == spark_rows(topology.lifetime_sum(snaps, 5).select(*got.columns), digits=8)
+
+
+def test_batches_follow_the_amount_of_data(spark, sf001, tmp_dir, monkeypatch):
+    raw = spark.read.parquet(os.path.join(sf001, "train_log.parquet"))
+    raw.repartitionByRange(4, "logged_at").write.parquet(os.path.join(tmp_dir, "train_log.parquet"))
+    want = spark_rows(monitor.monitor_table(clean_train_log(raw)))
+    for size, batches in ((stream_jobs.BATCH_BYTES, 1), (1, 4)):
+        monkeypatch.setattr(stream_jobs, "BATCH_BYTES", size)
+        store = os.path.join(tmp_dir, f"store{size}")
+        assert spark_rows(stream_jobs.stream_run_monitor(spark, tmp_dir, store)) == want
+        assert batch_store.last_batch(spark, store) + 1 == batches
