@@ -107,6 +107,8 @@ def _emit(
     # plans built on them stay small.
     pos = cut_lineage(snapshot_positions(ready))
     emitted = _read_windows(spark, store).filter(F.col("batch_id") != batch_id)
+    if touched is not None:
+        emitted = emitted.join(touched, "run_id", "left_semi")
     made_of = ["run_id", "end_snap", "members_hash"]
     windows = trailing_windows(ready, w, pos=pos).withColumn("members_hash", F.xxhash64("members"))
     pending = cut_lineage(windows.join(emitted.select(*made_of), made_of, "left_anti"))
