@@ -209,3 +209,16 @@ def test_batches_follow_the_amount_of_data(spark, sf001, tmp_dir, monkeypatch):
         store = os.path.join(tmp_dir, f"store{size}")
         assert spark_rows(stream_jobs.stream_run_monitor(spark, tmp_dir, store)) == want
         assert batch_store.last_batch(spark, store) + 1 == batches
+
+
+def test_snapshots_in_many_files_take_one_batch(spark, tmp_dir):
+    vals = lambda r, s: [float((r * 5 + s * s * 3 + k) % 13) for k in range(3)]
+    snaps = spark.createDataFrame([(r, s, 0, vals(r, s)) for r in (1, 2) for s in range(8)], "run_id bigint, snap_idx bigint, chunk int, vals array<float>")
+    snaps.repartitionByRange(4, "snap_idx").write.parquet(os.path.join(tmp_dir, "snapshots.parquet"))
+    jobs = ((stream_jobs.stream_trajectory_topology, topology.lifetime_sum), (stream_jobs.stream_trajectory_dimension, topology.ph_dimension))
+    for job, batch_job in jobs:
+        store = os.path.join(tmp_dir, job.__name__)
+        got, want = job(spark, tmp_dir, 4, store=store), batch_job(snaps, 4)
+        both = [c for c in want.columns if c in got.columns]
+        assert got.count() == 10 and spark_rows(got.select(*both), digits=6) == spark_rows(want.select(*both), digits=6)
+        assert batch_store.last_batch(spark, f"{store}/index") == 0
