@@ -200,6 +200,21 @@ def _from_low_bytes(raw: bytes) -> np.ndarray:
     return wide.reshape(-1).view("<u8")
 
 
+def repeated_digits(digit: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """The digits of each block that occur more than once among those of all
+    blocks; ``size`` tells how many of ``digit`` are of each block.
+
+    All blocks share one sort, so the time follows the number of digits, however
+    many blocks they come from.
+    """
+    order = np.argsort(digit, kind="stable")
+    same = digit[order[1:]] == digit[order[:-1]]
+    several = np.zeros(len(digit), bool)
+    several[order[1:][same]] = several[order[:-1][same]] = True
+    ends = np.cumsum(size)
+    return [digit[a:b][several[a:b]] for a, b in zip((ends - size).tolist(), ends.tolist())]
+
+
 def drop_repeated_passages(
     docs: DataFrame,
     window: int = 50,
@@ -236,11 +251,9 @@ def drop_repeated_passages(
         return _rows(("_bucket", "digits"), [(b, _low_bytes(digit[at])) for b, at in _by_bucket(digit, blocks)], key[0].as_py())
 
     def in_several_blocks(table):
-        each = [_from_low_bytes(x) for x in table["digits"].to_pylist()]
-        digit = np.sort(np.concatenate(each))
-        several = np.unique(digit[1:][digit[1:] == digit[:-1]])
-        rows = zip(table["_block"].to_pylist(), (x[np.isin(x, several)] for x in each))
-        return _rows(("_block", "digits"), [(b, _low_bytes(x)) for b, x in rows if len(x)])
+        raw = table["digits"].to_pylist()
+        kept = repeated_digits(_from_low_bytes(b"".join(raw)), np.fromiter((len(x) // 6 for x in raw), np.int64, len(raw)))
+        return _rows(("_block", "digits"), [(b, _low_bytes(x)) for b, x in zip(table["_block"].to_pylist(), kept) if len(x)])
 
     def shared_runs(key, left, right):
         rows = []

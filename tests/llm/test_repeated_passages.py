@@ -1,10 +1,12 @@
 """Removed passages against a byte-by-byte count, on texts made up for the test."""
 
 import random
+import time
 
+import numpy as np
 import pytest
 
-from curvelab.llm.repeated_passages import drop_repeated_passages
+from curvelab.llm.repeated_passages import drop_repeated_passages, repeated_digits
 
 
 def expected(rows, window):
@@ -54,3 +56,14 @@ def test_other_columns_and_whole_characters(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+@pytest.mark.parametrize("blocks", [3, 20_000])
+def test_repeated_digits_take_no_longer_from_many_blocks(blocks):
+    rng = np.random.default_rng(blocks)
+    digit, size = rng.integers(0, 300_000, 200_000).astype(np.uint64), np.bincount(rng.integers(0, blocks, 200_000), minlength=blocks)
+    began = time.process_time()
+    got = repeated_digits(digit, size)
+    assert time.process_time() - began < 2  # a lookup in all digits for each of 20,000 blocks takes minutes
+    several = np.bincount(digit.astype(np.int64))[digit.astype(np.int64)] > 1
+    assert [x.tolist() for x in got] == [d[s].tolist() for d, s in zip(np.split(digit, np.cumsum(size)[:-1]), np.split(several, np.cumsum(size)[:-1]))]
