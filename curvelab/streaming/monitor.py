stream_run_monitor: update blocks of epochs with Spark's own operators

Symptom: Following the metric log took about 1,250 CPU seconds per GB, most of them in Python workers.
Evidence: One stage called a pandas function with keyed state for each of 26,891 blocks of epochs, 66 of the run's task seconds for 452,119 rows; Python used 1,038 CPU seconds per GB.
Fix: A micro-batch is reduced by one shuffle, an aggregation and a window; the checks of a block are kept in the stored block row instead of streaming state, and only touched blocks are merged with what is stored. A store and checkpoint begun by the earlier version cannot be continued and must be started anew.
Effect: at 1 GB of input CPU 1791 -> 580 s, shuffle 0.47 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 1.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 372 -> 375 MB; at 6 GB of input CPU 8917 -> 2526 s, shuffle 4.47 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 22.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 543 -> 418 MB; with hot keys, at 1 GB of input CPU 1746 -> 520 s, shuffle 0.41 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 1.89 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 376 -> 376 MB.

@@ -1,11 +1,11 @@
 """Live monitoring of runs from the streamed metric log.
 
-The epochs of a run are cut into blocks.  The stream keeps, as keyed state, the
-current validation accuracy of every epoch of a block, so a micro-batch reads
-and writes only the blocks it has rows for, however long a run has been
-logged, and late or logged-again rows correct their own block.  A block that
-changes gives one summary row: its epochs and its record highs.  Counts, best
-epochs and stopping points of a run follow from the summaries of its blocks.
+The epochs of a run are cut into blocks.  A stored block holds the current
+validation accuracy of each of its epochs and a summary: its epochs and its
+record highs.  A micro-batch puts its rows into the blocks they belong to and
+writes only those, however long a run has been logged, and late or logged-again
+rows correct their own block.  Counts, best epochs and stopping points of a run
+follow from the summaries of its blocks.
 
 Runs that have reached a stopping point and have no stop event yet get one.
 Summaries and events are written under the micro-batch id, so a replayed batch
@@ -14,28 +14,21 @@ rewrites the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curvelab.operators.series import stopping_point
 from curvelab.sources.train_log import VAL, null_nan
 from curvelab.streaming import batch_store
 
-#: Epochs of one run that share a state entry.
+#: Epochs of one run that share a stored row.
 BLOCK_EPOCHS = 1024
 EVENT_SCHEMA = "run_id bigint, stop_epoch bigint, stop_reason string, batch_id bigint"
-BLOCK_SCHEMA = (
+SUMMARY_SCHEMA = (
     "run_id bigint, block bigint, n_rows bigint, latest_epoch bigint, latest_accuracy double, "
-    "epochs array<bigint>, record_places array<int>, record_accuracy array<double>"
+    "epochs array<bigint>, records array<struct<place: bigint, epoch: bigint, accuracy: double>>"
 )
-#: One epoch in the state of a block; NaN stands for no accuracy.
-_EPOCH = np.dtype([("epoch", "<i8"), ("logged_at", "<i8"), ("accuracy", "<f8")])
 
 
 def monitor_table(clean: DataFrame, threshold: float = 98.0, patience: int = 50000) -> DataFrame:
@@ -71,42 +64,52 @@ def monitor_table(clean: DataFrame, threshold: float = 98.0, patience: int = 500
     )
 
 
-def _update_block(key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put new validation rows into the state of a block and describe the block.
+def validation_checks(batch: DataFrame) -> DataFrame:
+    """The validation rows of a raw log, with the block that each belongs to."""
+    accuracy = F.col("val_accuracy") if "val_accuracy" in batch.columns else F.lit(None)
+    return batch.where(null_nan(F.col("val_loss")).isNotNull() & F.col("epoch").isNotNull()).select(
+        "run_id", F.expr(f"epoch div {BLOCK_EPOCHS}").alias("block"), F.col("epoch").cast("bigint").alias("epoch"),
+        F.coalesce(F.unix_micros(F.col("logged_at").cast("timestamp")), F.lit(-(1 << 62))).alias("logged_at"),
+        null_nan(accuracy.cast("double")).alias("accuracy"),
+    )
+
+
+def block_updates(checks: DataFrame) -> DataFrame:
+    """One row per block of ``checks``: its current checks and their summary.
 
     The row logged last counts for an epoch, and of rows logged at the same time
     the largest accuracy.
     """
-    held = [np.frombuffer(state.get[0], _EPOCH)] if state.exists else []
-    new = [np.rec.fromarrays([f["epoch"], f["logged_at"], f["accuracy"].astype(float)], dtype=_EPOCH) for f in frames]
-    rows = np.concatenate([*held, *new])
-    known = np.where(np.isnan(rows["accuracy"]), -np.inf, rows["accuracy"])
-    rows = rows[np.lexsort((known, rows["logged_at"], rows["epoch"]))]
-    rows = rows[np.append(rows["epoch"][1:] != rows["epoch"][:-1], True)]
-    state.update((rows.tobytes(),))
-
-    checks = rows[~np.isnan(rows["accuracy"])]
-    accuracy = checks["accuracy"]
-    before = np.append(-np.inf, np.maximum.accumulate(accuracy))[:-1] if len(accuracy) else accuracy
-    records = np.flatnonzero(accuracy > before)
-    latest = rows[-1]
-    yield pd.DataFrame({
-        "run_id": [key[0]], "block": [key[1]], "n_rows": [len(rows)], "latest_epoch": [latest["epoch"]],
-        "latest_accuracy": [None if np.isnan(latest["accuracy"]) else latest["accuracy"]],
-        "epochs": [checks["epoch"]], "record_places": [records.astype(np.int32)], "record_accuracy": [accuracy[records]],
+    # Dealt by block, so that the epochs, the records and the blocks need no further shuffle.
+    current = checks.repartition("run_id", "block").groupBy("run_id", "block", "epoch").agg(
+        F.max(F.struct("logged_at", "accuracy")).alias("last")
+    ).select("run_id", "block", "epoch", "last.*")
+    before = Window.partitionBy("run_id", "block").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    placed = current.withColumns({
+        "place": F.count("accuracy").over(before),
+        "best": F.coalesce(F.max("accuracy").over(before), F.lit(float("-inf"))),
     })
+    checked, record = F.col("accuracy").isNotNull(), F.col("accuracy") > F.col("best")
+    return placed.groupBy("run_id", "block").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max("epoch").alias("latest_epoch"),
+        F.max_by("accuracy", "epoch").alias("latest_accuracy"),
+        F.sort_array(F.collect_list(F.when(checked, F.col("epoch")))).alias("epochs"),
+        F.sort_array(F.collect_list(F.when(record, F.struct("place", "epoch", "accuracy")))).alias("records"),
+        F.collect_list(F.struct("epoch", "logged_at", "accuracy")).alias("checks"),
+    )
 
 
-def block_updates(stream: DataFrame) -> DataFrame:
-    """A summary of every block of epochs that the streamed log changes."""
-    accuracy = F.col("val_accuracy") if "val_accuracy" in stream.columns else F.lit(None).cast("double")
-    checks = stream.where(null_nan(F.col("val_loss")).isNotNull() & F.col("epoch").isNotNull()).select(
-        "run_id", F.expr(f"epoch div {BLOCK_EPOCHS}").alias("block"), "epoch",
-        F.coalesce(F.unix_micros(F.col("logged_at").cast("timestamp")), F.lit(-(1 << 62))).alias("logged_at"), null_nan(accuracy).alias("accuracy"),
-    )
-    return checks.groupBy("run_id", "block").applyInPandasWithState(
-        _update_block, BLOCK_SCHEMA, "epochs binary", "update", GroupStateTimeout.NoTimeout
-    )
+def _stored_checks(spark: SparkSession, store: str, new: DataFrame, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` stored of the blocks that ``new`` has rows for."""
+    rows = batch_store.read_rows(spark, store, before=batch_id)
+    if rows is None:
+        return None
+    touched = new.select("run_id", "block").distinct()
+    low, high = touched.agg(F.min("run_id"), F.max("run_id")).first()
+    near = rows.select("run_id", "block", "version", "checks").where(F.col("run_id").between(low, high) | F.col("run_id").isNull())
+    same_block = near["run_id"].eqNullSafe(touched["run_id"]) & (near["block"] == touched["block"])
+    return _latest_blocks(near.join(touched, same_block, "left_semi")).select("run_id", "block", F.inline("checks"))
 
 
 def _latest_blocks(rows: DataFrame) -> DataFrame:
@@ -124,17 +127,13 @@ def summarize_runs(blocks: DataFrame, threshold: float = 98.0, patience: int = 5
     before = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     checks = F.size("epochs").cast("bigint")
     placed = blocks.withColumn("_start", F.coalesce(F.sum(checks).over(before), F.lit(0))).withColumn(
-        "_best", F.max(F.try_element_at("record_accuracy", F.lit(-1))).over(before)
+        "_best", F.max(F.try_element_at("records", F.lit(-1))["accuracy"]).over(before)
     )
     per_run = blocks.groupBy("run_id").agg(
         F.sum("n_rows").alias("n_val_rows"), F.max(F.struct("latest_epoch", "latest_accuracy")).alias("_latest"), F.sum(checks).alias("_checks")
     )
-    record_epochs = F.transform("record_places", lambda place: F.get("epochs", place))
-    records = placed.select(
-        "run_id", "_start", "_best", F.explode(F.arrays_zip("record_places", record_epochs.alias("epoch"), "record_accuracy")).alias("r")
-    ).select(
-        "run_id", "_best", (F.col("_start") + F.col("r.record_places")).alias("pos"), F.col("r.epoch").alias("epoch"),
-        F.col("r.record_accuracy").alias("accuracy"),
+    records = placed.select("run_id", "_start", "_best", F.inline("records")).select(
+        "run_id", "_best", (F.col("_start") + F.col("place")).alias("pos"), "epoch", "accuracy"
     ).where(F.col("_best").isNull() | (F.col("accuracy") > F.col("_best")))
     following = F.lead("pos").over(Window.partitionBy("run_id").orderBy("pos"))
     waits = records.withColumn("_next", following).join(per_run.select("run_id", "_checks"), "run_id")
@@ -159,7 +158,7 @@ def summarize_runs(blocks: DataFrame, threshold: float = 98.0, patience: int = 5
 def run_table(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
     """:func:`monitor_table` as of the last micro-batch, of all runs or of ``runs``."""
     rows = batch_store.read_rows(spark, store, runs)
-    return summarize_runs(spark.createDataFrame([], BLOCK_SCHEMA) if rows is None else _latest_blocks(rows))
+    return summarize_runs(spark.createDataFrame([], SUMMARY_SCHEMA) if rows is None else _latest_blocks(rows.drop("checks")))
 
 
 def _events(spark: SparkSession, store: str, skip_batch: int) -> DataFrame:
@@ -170,12 +169,15 @@ def _events(spark: SparkSession, store: str, skip_batch: int) -> DataFrame:
     return ev.filter(F.col("batch_id") != skip_batch)
 
 
-def process_batch(updates: DataFrame, batch_id: int, store: str) -> None:
-    """Store the changed blocks of one micro-batch, then emit stop events of
-    newly stopped runs."""
-    spark, batch_id = updates.sparkSession, int(batch_id)
+def process_batch(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Store the blocks that one micro-batch of the raw log changes, then emit
+    stop events of newly stopped runs."""
+    spark, batch_id = batch.sparkSession, int(batch_id)
+    checks = validation_checks(batch)
+    stored = _stored_checks(spark, store, checks, batch_id)
+    updates = block_updates(checks if stored is None else checks.unionByName(stored))
     batch_store.write_batch(updates.withColumn("version", F.lit(batch_id)), batch_id, store, _latest_blocks, ["run_id", "block"])
-    # What was written is read again: the updates themselves would run the stream's state twice.
+    # What was written is read again: the updates themselves would be computed twice.
     touched = spark.read.parquet(f"{store}/batches/batch_id={batch_id}").select("run_id").distinct()
     stopped = run_table(spark, store, touched).where("stop_epoch is not null")
     new = stopped.join(_events(spark, store, batch_id).select("run_id"), "run_id", "left_anti").select(
@@ -186,9 +188,7 @@ def process_batch(updates: DataFrame, batch_id: int, store: str) -> None:
 
 def monitor_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Start monitoring a raw metric-log stream; see :func:`run_table`."""
-    writer = block_updates(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: process_batch(df, bid, store)
-    ).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, store)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

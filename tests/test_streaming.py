@@ -92,6 +92,33 @@ def test_monitor_resumes_and_touches_only_changed_blocks(spark, tmp_dir, monkeyp
     assert events == {1: (40, 1), 3: (700, 2)}
 
 
+def test_monitor_keeps_the_newest_check_of_every_epoch(spark, tmp_dir):
+    nan, at = float("nan"), datetime.datetime.fromtimestamp
+    schema = "run_id bigint, epoch bigint, logged_at timestamp, val_loss double, val_accuracy double"
+    batches = [
+        [(None, 0, at(5), 1.0, 10.0), (None, 1, None, 1.0, 20.0), (1, 3, at(5), 1.0, 30.0), (1, 3, at(5), 1.0, None), (1, None, at(5), 1.0, 99.0)],
+        [(None, 1, at(1), 1.0, 15.0), (None, 2, at(1), 1.0, nan), (1, 3, at(4), 1.0, 99.0), (1, 4, at(4), nan, 99.0), (2, 7, at(4), 1.0, float("-inf"))],
+        [],
+        [(1, 3, at(6), 1.0, None), (1, 3, at(6), 1.0, None)],
+    ]
+    store = os.path.join(tmp_dir, "store")
+    for batch_id in (0, 1, 1, 2, 3):  # one batch comes twice, as after a restart
+        monitor.process_batch(spark.createDataFrame(batches[batch_id], schema), batch_id, store)
+    blocks = monitor._latest_blocks(batch_store.read_rows(spark, store))
+    got = {r.run_id: (r.n_rows, r.latest_epoch, r.latest_accuracy, r.epochs, [tuple(x) for x in r.records]) for r in blocks.collect()}
+    assert got == {
+        None: (3, 2, None, [0, 1], [(0, 0, 10.0), (1, 1, 15.0)]),
+        1: (1, 3, None, [], []),
+        2: (1, 7, float("-inf"), [7], []),
+    }
+
+
+def test_monitor_updates_blocks_with_one_shuffle_and_no_python(spark, sf001):
+    checks = monitor.validation_checks(spark.read.parquet(os.path.join(sf001, "train_log.parquet")))
+    plan = monitor.block_updates(checks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Pandas" not in plan and "Python" not in plan
+
+
 def test_topology_stream_equals_batch(spark, sf001, tmp_dir):
     snaps = spark.read.parquet(os.path.join(sf001, "snapshots.parquet"))
     src = os.path.join(tmp_dir, "src")
