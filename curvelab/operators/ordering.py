turning_points: take extrema where the rows are, shuffle only their parts

Symptom: Finding turning points wrote 100 MB and read 118 MB of shuffle data for 60 MB of metric log.
Evidence: Every row was shuffled once more to number the stretches, and once more to shorten the last one; the stretches themselves were shuffled by a grouping, two joins and a distinct, about 8 MB each time.
Fix: Stretches are numbered and reduced to their extrema in the bucket of positions that the rows are already dealt to. A window over neighbouring stretches replaces the joins and the distinct. No step relies on a broadcast.
Effect: at 1 GB of input CPU 397 -> 290 s, shuffle 1.05 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 113 -> 101 MB; at 6 GB of input CPU 960 -> 660 s, shuffle 6.26 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 503 MB; with hot keys, at 1 GB of input CPU 354 -> 289 s, shuffle 0.90 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 84 MB.

@@ -127,6 +127,7 @@ def framed(
     after: int,
     columns: dict[str, Callable[[Window], Column]],
     span: int = DEFAULT_SPAN,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Evaluate window expressions whose frames reach at most ``before`` rows
     back and ``after`` rows ahead along a dense 0-based position ``pos_col``.
@@ -135,8 +136,11 @@ def framed(
     the previous bucket and the ``after`` rows that start the next one, so
     every frame is complete inside one bucket.  ``columns`` maps an output
     name to a function of the bucket's ``WindowSpec`` (partitioned and
-    ordered; callers add the frame).  Returns the rows of ``df`` with the new
-    columns.
+    ordered; callers add the frame).  If rows share positions, frames must be
+    ranges of positions.  Returns the rows of ``df`` with the new columns.
+
+    ``bucket`` names a column that keeps the number of the bucket.  The result is
+    dealt out by ``keys`` and bucket, so work per bucket needs no further shuffle.
     """
     keys = list(keys)
     size = max(int(span), 2 * (before + after) + 1)
@@ -155,7 +159,8 @@ def framed(
     spec = Window.partitionBy(*keys, _BUCKET).orderBy(pos_col)
     for name, make in columns.items():
         halo = halo.withColumn(name, make(spec))
-    return halo.filter(F.col("_shift") == 0).drop("_home", "_shift", _BUCKET)
+    rows = halo.filter(F.col("_shift") == 0).drop("_home", "_shift")
+    return rows.withColumnRenamed(_BUCKET, bucket) if bucket else rows.drop(_BUCKET)
 
 
 _PART = "_part"

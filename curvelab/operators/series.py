@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
@@ -83,9 +83,9 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
     extremum between a breakpoint and the one after the next: the first
     minimum if the average falls after the breakpoint, else the first maximum.
 
-    Each stretch between neighbouring breakpoints is reduced to its extrema
-    before two stretches are put together, so a long stretch is never joined
-    row by row.
+    Each stretch between neighbouring breakpoints is reduced to its extrema in
+    every bucket of positions that it crosses, where the rows already are.  Only
+    these parts are shuffled to put two stretches together.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -97,49 +97,46 @@ def turning_points(clean: DataFrame, metric: str = "val_accuracy", k: int = 5) -
             "_next": lambda w: F.signum(ahead(w, k) - F.col("y")),
             "_own": lambda w: F.signum((ahead(w, k - 1) if k > 1 else F.col("y")) - behind(w, 1)),
             "_last": lambda w: F.signum((ahead(w, k - 2) if k > 2 else F.col("y") if k == 2 else behind(w, 1)) - behind(w, 2)),
+            "_more": lambda w: ahead(w, 1).isNotNull(),
         },
+        bucket="bucket",
     )
     change = F.coalesce((F.col("pos") >= 2) & (F.col("_own") != F.col("_last")), F.lit(False))
-    # Written once: the stretches and the shortened last one both start here.
-    placed = cut_lineage(
-        with_prefix(steps, ["run_id"], "pos", change.cast("bigint"), "sum", "seg")
-        .select("run_id", "seg", "pos", "epoch", "y", "_next")
-    )
+    changes = F.sum(change.cast("bigint")).over(Window.partitionBy("run_id", "bucket").orderBy("pos"))
+    # The last position ends the last stretch without belonging to it.
+    inside = lambda *point: F.when(F.col("_more"), F.struct(*point))
+    # Written once: the numbers of the stretches and their extrema both start here.
     parts = cut_lineage(
-        placed.groupBy("run_id", "seg").agg(
-            F.max("pos").alias("_end"),
+        steps.withColumn("part", changes).groupBy("run_id", "bucket", "part").agg(
             F.min_by("_next", "pos").alias("_dir"),
-            F.min(F.struct("y", "pos", "epoch")).alias("_lo"),
-            F.max(F.struct("y", (-F.col("pos")).alias("npos"), "epoch")).alias("_hi"),
-        )
-    )
-    # The last position ends the last stretch without belonging to it.
-    ends = parts.groupBy("run_id").agg(F.max("seg").alias("_segs"), F.max("_end").alias("_n"))
-    tail = (
-        placed.join(ends.withColumnRenamed("_segs", "seg"), ["run_id", "seg"]).filter(F.col("pos") < F.col("_n"))
-        .groupBy("run_id", "seg").agg(
-            F.min(F.struct("y", "pos", "epoch")).alias("_lo"),
-            F.max(F.struct("y", (-F.col("pos")).alias("npos"), "epoch")).alias("_hi"),
+            F.min(inside("y", "pos", "epoch")).alias("_lo"),
+            F.max(inside("y", (-F.col("pos")).alias("npos"), "epoch")).alias("_hi"),
         )
     )
-    inner = parts.join(ends, "run_id").filter(F.col("seg") < F.col("_segs"))
-    after = inner.select("run_id", "seg", "_lo", "_hi").union(tail.select("run_id", "seg", "_lo", "_hi")).select(
-        "run_id", (F.col("seg") - 1).alias("seg"), F.col("_lo").alias("_lo2"), F.col("_hi").alias("_hi2")
+    buckets = parts.groupBy("run_id", "bucket").agg(F.max("part").alias("_n"))
+    earlier = with_prefix(buckets, ["run_id"], "bucket", F.col("_n"), "sum", "_earlier", strict=True).drop("_n")
+    stretches = parts.join(earlier, ["run_id", "bucket"]).select(
+        "run_id", (F.col("_earlier") + F.col("part")).alias("seg"), "_dir", "_lo", "_hi",
+        ((F.col("part") > 0) | (F.col("bucket") == 0)).alias("_starts"),
     )
-    point = F.when(
-        F.col("_dir") < 0, F.struct(F.least("_lo", "_lo2").alias("p"), F.lit("min").alias("kind"))
-    ).otherwise(
-        F.struct(
-            F.greatest("_hi", "_hi2").alias("p").cast("struct<y:double,pos:bigint,epoch:bigint>").alias("p"),
-            F.lit("max").alias("kind"),
+
+    def point(w):
+        """The extremum of a stretch and the next one, where a stretch starts that has a next one."""
+        both = w.rangeBetween(0, 1)
+        low, high = F.min("_lo").over(both), F.max("_hi").over(both)
+        return F.when(
+            F.col("_starts") & (F.max("seg").over(both) > F.col("seg")),
+            F.when(F.col("_dir") < 0, F.struct(low["epoch"].alias("epoch"), low["y"].alias("value"), F.lit("min").alias("kind")))
+            .otherwise(F.struct(high["epoch"].alias("epoch"), high["y"].alias("value"), F.lit("max").alias("kind"))),
         )
+
+    points = framed(
+        stretches, ["run_id"], "seg", 1, 1,
+        {"_point": point, "_previous": lambda w: F.max("_point").over(w.rangeBetween(-1, -1))},
     )
-    return (
-        inner.join(after, ["run_id", "seg"], "left").select("run_id", point.alias("_p"))
-        .select(
-            "run_id", F.lit(metric).alias("metric"), F.col("_p.p.epoch").alias("epoch"),
-            F.col("_p.p.y").alias("value"), F.col("_p.kind").alias("kind"),
-        ).distinct()
+    # A point in the stretch that two neighbours share can be the extremum of both.
+    return points.filter(F.col("_point").isNotNull() & ~F.col("_point").eqNullSafe(F.col("_previous"))).select(
+        "run_id", F.lit(metric).alias("metric"), "_point.*"
     )
 
 

@@ -58,6 +58,21 @@ def test_turning_points(spark, k, scale):
         assert got.get(run, set()) == py_turning_points(y, k), run
 
 
+def test_turning_points_of_runs_in_many_buckets(spark):
+    rng = random.Random(3)
+    noisy = [float(rng.randrange(50)) for _ in range(9000)]
+    runs = {1: noisy, 2: [float(-abs(i - 8500)) for i in range(13000)], 3: [*noisy[:4095], *map(float, range(9000)), *noisy[:200]], 4: [1.0] * 4096 + [2.0, 1.0]}
+    for k in (1, 4):
+        points = series.turning_points(clean_rows(spark, runs), "val_accuracy", k)
+        plan = points._jdf.queryExecution().executedPlan().toString()
+        # Extrema are taken where the rows already are, not again from shuffled rows.
+        assert "SortAggregate" not in plan
+        rows = points.collect()
+        for run, y in runs.items():
+            got = [(r["epoch"] // 3, r["kind"]) for r in rows if r["run_id"] == run]
+            assert len(got) == len(set(got)) and set(got) == py_turning_points(y, k), (run, k)
+
+
 def test_ordinal_and_prefix_cross_buckets(spark):
     rng = random.Random(1)
     rows = [(g, rng.randrange(0, 200), float(rng.random())) for g in range(3) for _ in range(150)]
